@@ -76,6 +76,9 @@ def _norm(v):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     if hasattr(v, "to_pydatetime"):
         v = v.to_pydatetime()
+    import datetime as _dt
+    if isinstance(v, _dt.date) and not isinstance(v, _dt.datetime):
+        v = _dt.datetime(v.year, v.month, v.day)
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
         v = v.replace(tzinfo=None)
     if hasattr(v, "item"):
