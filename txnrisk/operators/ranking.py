@@ -169,6 +169,6 @@ def dense_rank_bucket(df: DataFrame, value: str, modulo: int, out: str) -> DataF
 
 def sequence_ids(df: DataFrame, order_cols: list, prefix: str, out: str, width: int = 7) -> DataFrame:
     """Gap-free, zero-padded ids ``prefix`` + 0-based position in ``order_cols`` order."""
-    ranked = global_row_number(df, order_cols, "_seq")
-    return ranked.withColumn(out, F.concat(F.lit(prefix), F.format_string(f"%0{width}d", F.col("_seq") - 1))) \
-        .drop("_seq")
+    ranked = global_row_number(df, order_cols, "_seq_rank")
+    return ranked.withColumn(out, F.concat(F.lit(prefix), F.format_string(f"%0{width}d", F.col("_seq_rank") - 1))) \
+        .drop("_seq_rank")
