@@ -26,13 +26,13 @@ def nan_to_null(c: Column | str) -> Column:
 
 def clip(c: Column | str, lo: float | None = None, hi: float | None = None) -> Column:
     """Clamp to [lo, hi]; null and NaN stay null."""
-    c = nan_to_null(col_(c).cast("double"))
-    out = c
+    v = F.nanvl(col_(c).cast("double"), F.lit(None).cast("double"))
+    out = F.when(F.lit(False), v)
     if lo is not None:
-        out = F.when(out < F.lit(lo), F.lit(float(lo))).otherwise(out)
+        out = out.when(v < F.lit(lo), F.lit(float(lo)))
     if hi is not None:
-        out = F.when(out > F.lit(hi), F.lit(float(hi))).otherwise(out)
-    return out
+        out = out.when(v > F.lit(hi), F.lit(float(hi)))
+    return out.otherwise(v)
 
 
 def finite_or_null(c: Column) -> Column:

@@ -103,7 +103,8 @@ def exact_quantiles(df: DataFrame, column: str | Column, probs: list[float],
     values in one task: larger inputs are narrowed by approximate brackets first.
     """
     c = F.col(column) if isinstance(column, str) else column
-    values = df.select(c.cast("double").alias("x")).where(F.col("x").isNotNull() & ~F.isnan("x"))
+    # One reference to the value in the filter, so pushing it below the projection stays small.
+    values = df.select(c.cast("double").alias("x")).where(F.nanvl("x", F.lit(None).cast("double")).isNotNull())
     values = values.persist()
     n = values.count()
     if n == 0:

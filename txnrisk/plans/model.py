@@ -219,8 +219,10 @@ class RiskModel:
         neighbours = D.nearest_trades(requests, self.state.history)
         scored = FE.with_cross_lender_reuse(scored, self.state.invoices, self.state.invoice_lenders)
         scored = D.with_duplicate_score(scored, neighbours)
-        fused = X.fused_score(F.col("classifier_raw"), F.col("anomaly_raw_score"), F.col("duplicate_score_raw"),
-                              F.col("graph_rule_score"))
+        scored = scored.withColumn("_fused", X.fused_score(
+            F.col("classifier_raw"), F.col("anomaly_raw_score"), F.col("duplicate_score_raw"),
+            F.col("graph_rule_score")))
+        fused = F.col("_fused")
         signals = X.rule_signals(F.col("loan_to_invoice_ratio"), F.col("pair_transaction_count"),
                                  F.col("duplicate_invoice_hint"), F.col("graph_rule_score"))
         out = scored.select(
