@@ -7,6 +7,9 @@ import os
 import sys
 import tempfile
 
+import os
+import sys
+
 import pytest
 
 ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))

@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.functions.scalar import clip, round_exact_tenth, round_half_even, round_to_tens
-from txnrisk.operators.ranking import global_row_number
 from txnrisk.session import scratch_path
 
 TEXT_FIELDS = ["buyer_id", "supplier_id", "lender_id", "product_id", "invoice_id", "channel", "currency"]
@@ -88,26 +87,40 @@ def _cells(prefix: str, width: float) -> list:
             for i, c in enumerate(GRID_FIELDS)]
 
 
-def _top_k(cands: DataFrame, k: int) -> DataFrame:
-    """Best k candidates per request; only (request, similarity, tie position) are sorted."""
-    narrow = cands.select("request_id", "similarity", "h_tie")
-    w = Window.partitionBy("request_id").orderBy(F.desc("similarity"), "h_tie")
-    return narrow.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+def _top_k(cands: DataFrame, hist: DataFrame, k: int) -> DataFrame:
+    """Best k candidates per request, ties broken by (transaction id, lender, invoice, fraud type).
 
-
-def _output(ranked: DataFrame, hist: DataFrame, *extra: str) -> DataFrame:
-    """Attach the history row's ids to ranked (request, h_tie) pairs."""
-    ids = hist.select("h_tie", F.col("h_transaction_id").alias("transaction_id"),
-                      F.col("h_invoice_id").alias("invoice_id"), F.col("h_lender_id").alias("lender_id"),
-                      F.col("h_fraud_type").alias("fraud_type"))
-    return ranked.join(ids, "h_tie").select(
-        "request_id", F.col("rank").cast("int").alias("rank"), "transaction_id", "invoice_id", "lender_id",
-        "fraud_type", "similarity", *extra)
-
-
-def nearest_trades(requests: DataFrame, history: DataFrame, k: int = 3, start_width: float = 4e-3,
-                   growth: float = 4.0, exact: bool = True,
-                   full_scan_pairs: int = 2_000_000) -> DataFrame:
+    The per-request sort runs on narrow (request, similarity, history index) rows and keeps
+    rows tied with the k-th similarity; only those few rows fetch the tie-break fields.
+    """
+    narrow = cands.select("request_id", "similarity", "h_idx")
+    # Lower bound on each request's k-th best without sorting: the maxima of k disjoint
+    # slices of its candidates are k distinct candidates, so their minimum is at most the
+    # k-th best.  A hash aggregate computes it; rows below it are dropped before the sort.
+    slices = (narrow.groupBy("request_id", F.pmod(F.col("h_idx"), F.lit(k)).alias("_slice"))
+              .agg(F.max("similarity").alias("_m"))
+              .groupBy("request_id").agg(F.min("_m").alias("_floor"), F.count(F.lit(1)).alias("_slices")))
+    narrow = (narrow.join(slices, "request_id")
+              .where((F.col("_slices") < k) | (F.col("similarity") >= F.col("_floor")))
+              .select("request_id", "similarity", "h_idx"))
+    by_sim = Window.partitionBy("request_id").orderBy(F.desc("similarity"))
+    tied = narrow.withColumn("_r", F.rank().over(by_sim)).where(F.col("_r") <= k).drop("_r")
+    fields = hist.select("h_idx", *TIE_ORDER)
+    full = tied.join(fields, "h_idx")
+    exact = Window.partitionBy("request_id").orderBy(F.desc("similarity"), *TIE_ORDER)
+    return full.withColumn("rank", F.row_number().over(exact)).where(F.col("rank") <= k)
+
+
+def _output(ranked: DataFrame, *extra: str) -> DataFrame:
+    return ranked.select(
+        "request_id", F.col("rank").cast("int").alias("rank"), F.col("h_transaction_id").alias("transaction_id"),
+        F.col("h_invoice_id").alias("invoice_id"), F.col("h_lender_id").alias("lender_id"),
+        F.col("h_fraud_type").alias("fraud_type"), "similarity", *extra)
+
+
+def nearest_trades(requests: DataFrame, history: DataFrame, k: int = 3, start_width: float = 2e-3,
+                   growth: float = 2.0, exact: bool = True,
+                   full_scan_pairs: int = 20_000_000) -> DataFrame:
     """The k most similar history trades per request, best first (ties: transaction id,
     lender, invoice, fraud type).  ``exact=False`` accepts the first round that finds k
     candidates, which may miss better neighbours but needs fewer rounds.
@@ -118,8 +131,8 @@ def nearest_trades(requests: DataFrame, history: DataFrame, k: int = 3, start_wi
     """
     spark = requests.sparkSession
     folder = scratch_path(spark, "nearest_trades")
-    # Position of every history row in tie order, so top-k sorts a number, not five strings.
-    hist = global_row_number(history_identities(history), TIE_ORDER, "h_tie")
+    # A compact index per history row, so the per-request sort carries a number, not strings.
+    hist = history_identities(history).withColumn("h_idx", F.monotonically_increasing_id())
     hist_path = f"{folder}/history"
     hist.write.mode("overwrite").parquet(hist_path)
     hist = spark.read.parquet(hist_path)
@@ -129,6 +142,9 @@ def nearest_trades(requests: DataFrame, history: DataFrame, k: int = 3, start_wi
                                       "lender_id string, fraud_type string, similarity double")
     if k == 0:
         return empty
+    if _DEBUG:
+        import time as _time
+        print(f"{_time.strftime('%X')} history ready", flush=True)
     req = request_identities(requests, vocabulary(history))
     req_path = f"{folder}/requests_0"
     req.write.mode("overwrite").parquet(req_path)
@@ -140,51 +156,78 @@ def nearest_trades(requests: DataFrame, history: DataFrame, k: int = 3, start_wi
         first = hist.orderBy(*TIE_ORDER).limit(k)
         ranked_zero = (zero.select("request_id").join(F.broadcast(first), how="cross")
                        .withColumn("similarity", F.lit(0.0)))
-        results.append(_output(_top_k(ranked_zero, k), hist))
-    pending = req.where(F.col("q_norm") > 0)
+        results.append(_output(_top_k(ranked_zero, hist, k)))
+    # Every request carries the grid width it needs next; rounds group requests by width level.
+    pending = (req.where(F.col("q_norm") > 0).withColumn("_need", F.lit(float(start_width)))
+               .withColumn("_kth", F.lit(None).cast("double")))
     offsets = [F.struct(*[F.lit(d).alias(f"d{i}") for i, d in enumerate(ds)])
                for ds in itertools.product((-1, 0, 1), repeat=len(GRID_FIELDS))]
-    width = start_width
+    cell_keys = [f"cell_{i}" for i in range(len(GRID_FIELDS))]
     rnd = 0
+    full_scan = False
     while True:
         rnd += 1
-        last = width >= 2.0
-        h_cells = hist.select("*", *_cells("h_", width))
-        q_cells = (pending.select("*", *_cells("q_", width))
-                   .select("*", F.explode(F.array(*offsets)).alias("off"))
-                   .select(*[c for c in pending.columns],
-                           *[(F.col(f"cell_{i}") + F.col(f"off.d{i}")).alias(f"cell_{i}")
-                             for i in range(len(GRID_FIELDS))]))
-        cell_keys = [f"cell_{i}" for i in range(len(GRID_FIELDS))]
-        if last:
+        level = F.greatest(F.ceil(F.log2(F.col("_need") / F.lit(start_width)) - F.lit(1e-9)), F.lit(0)).cast("int")
+        width_of = lambda lv: F.least(F.lit(start_width) * F.pow(F.lit(2.0), lv), F.lit(2.0))
+        pending = pending.withColumn("_level", level).withColumn("_width", width_of(F.col("_level")))
+        if full_scan:
             # Few unfinished requests remain (bounded by full_scan_pairs / history rows):
             # broadcast them and scan the history once, in parallel over its partitions.
+            pending = pending.withColumn("_width", F.lit(2.0))
             cands = hist.join(F.broadcast(pending), how="cross")
         else:
-            cands = q_cells.join(h_cells, cell_keys)
-        cands = cands.withColumn("similarity", _similarity())
+            levels = [r[0] for r in pending.select("_level").distinct().collect()]
+            h_cells = None
+            for lv in levels:
+                w = min(start_width * 2.0 ** lv, 2.0)
+                part = hist.select("*", F.lit(lv).alias("_level"), *_cells("h_", w))
+                h_cells = part if h_cells is None else h_cells.unionByName(part)
+            q_cells = (pending.select("*", *[F.floor(F.col(f"q_{c}") / F.col("q_norm") / F.col("_width"))
+                                            .cast("long").alias(f"cell_{i}") for i, c in enumerate(GRID_FIELDS)])
+                       .select("*", F.explode(F.array(*offsets)).alias("off"))
+                       .select(*pending.columns,
+                               *[(F.col(f"cell_{i}") + F.col(f"off.d{i}")).alias(f"cell_{i}")
+                                 for i in range(len(GRID_FIELDS))]))
+            cands = q_cells.join(h_cells, ["_level", *cell_keys])
+        # The k-th best similarity already found bounds the answer from below: candidates under
+        # it cannot enter the top k, so they are dropped before the per-request sort.
+        cands = cands.withColumn("similarity", _similarity()).where(
+            F.col("_kth").isNull() | (F.col("similarity") >= F.col("_kth") - F.lit(1e-12)))
         per_req = Window.partitionBy("request_id")
-        ranked = (_top_k(cands, k)
+        ranked = (_top_k(cands, hist, k)
                   .withColumn("found", F.count(F.lit(1)).over(per_req))
                   .withColumn("kth", F.min("similarity").over(per_req)))
         ranked_path = f"{folder}/ranked_{rnd}"
-        _output(ranked, hist, "found", "kth").write.mode("overwrite").parquet(ranked_path)
+        _output(ranked, "found", "kth").write.mode("overwrite").parquet(ranked_path)
         ranked = spark.read.parquet(ranked_path)
-        bound = 1.0 - (width * (1 - 1e-9)) ** 2 / 2.0
-        done_cond = (F.col("found") == k) & ((F.col("kth") >= F.lit(bound)) | F.lit(last or not exact))
-        done = ranked.where(done_cond)
-        results.append(done.drop("found", "kth"))
-        if last:
+        status = ranked.select("request_id", "found", "kth").dropDuplicates(["request_id"])
+        judged = pending.select("request_id", "_width").join(status, "request_id", "left")
+        bound = F.lit(1.0) - F.pow(F.col("_width") * F.lit(1 - 1e-9), 2) / F.lit(2.0)
+        final = F.lit(full_scan) | (F.col("_width") >= 2.0)
+        done_cond = (F.col("found") == k) & ((F.col("kth") >= bound) | final | F.lit(not exact))
+        verdict_path = f"{folder}/verdict_{rnd}"
+        judged.withColumn("_done", F.coalesce(done_cond, F.lit(False))).withColumn(
+            "_next", F.when(F.col("found") == k, F.sqrt(F.lit(2.0) * (F.lit(1.0) - F.col("kth"))) * F.lit(1.0001))
+            .otherwise(F.col("_width") * F.lit(growth))).write.mode("overwrite").parquet(verdict_path)
+        verdict = spark.read.parquet(verdict_path)
+        done_ids = verdict.where("_done").select("request_id")
+        results.append(ranked.join(done_ids, "request_id", "left_semi").drop("found", "kth"))
+        if full_scan:
             break
         next_path = f"{folder}/requests_{rnd}"
-        pending.join(done.select("request_id"), "request_id", "left_anti").write.mode("overwrite").parquet(next_path)
+        (pending.drop("_need", "_level", "_width", "_kth")
+         .join(verdict.where(~F.col("_done")).select(
+             "request_id", F.col("_next").alias("_need"),
+             F.when(F.col("found") == k, F.col("kth")).alias("_kth")), "request_id")
+         .write.mode("overwrite").parquet(next_path))
         pending = spark.read.parquet(next_path)
         remaining = pending.count()
         if _DEBUG:
-            print(f"round {rnd} width {width:.3g} remaining {remaining}", flush=True)
+            import time as _time
+            print(f"{_time.strftime('%X')} round {rnd} remaining {remaining}", flush=True)
         if remaining == 0:
             break
-        width = 2.0 if remaining * n_hist <= full_scan_pairs else min(width * growth, 2.0)
+        full_scan = remaining * n_hist <= full_scan_pairs
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)
