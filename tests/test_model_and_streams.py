@@ -112,3 +112,13 @@ def test_scoring_stream_equals_batch_after_restart(spark, sf0001, fitted, tmp_pa
     assert (got.final_score == want.final_score).all() and (got.risk_band == want.risk_band).all()
     logged = spark.read.parquet(log).groupBy("transaction_id").count().where("count > 1")
     assert spark.read.parquet(log).count() == len(got)
+
+
+def test_attributions_add_up_to_the_probability(spark, sf0001):
+    from txnrisk.plans.scoring import explain_attributions
+    out = explain_attributions(spark, sf0001).toPandas()
+    assert (out.model_probability - out.classifier_probability).abs().max() < 1e-9
+    assert out.explanations.map(len).eq(4).all()
+    for attrs in out.attributions:
+        mags = [abs(a["contribution"]) for a in attrs]
+        assert mags == sorted(mags, reverse=True)

@@ -96,6 +96,22 @@ def classifier_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("request_id", round_half_even("classifier_raw", 4).alias("classifier_score"))
 
 
+def explain_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four features with the largest attributions of the forest's fraud probability per request."""
+    from txnrisk.operators.explain import explain_attributions as _explain
+    folder = scratch_path(spark, "explained_classifier")
+    state = HistoryState.fit(load_history(spark, data_dir, with_row_key=True), f"{folder}/state")
+    train = _write(state.features(state.history), f"{folder}/train_features")
+    path = f"{folder}/classifier"
+    model = fit_saved(classifier_pipeline("forest"), _model_inputs(training_weights(train, "forest")), path)
+    names = [f"{t}" for t in model.stages[0].vocabulary] + list(NUMERIC)
+    inputs = _model_inputs(state.features(load_requests(spark, data_dir)))
+    explained = _explain(model, path, inputs, names)
+    probs = classifier_probability(model, state.features(load_requests(spark, data_dir))) \
+        .select("request_id", F.col("classifier_raw").alias("classifier_probability"))
+    return explained.join(probs, "request_id")
+
+
 def _forest(spark: SparkSession, data_dir: str):
     folder = scratch_path(spark, "isolation_forest")
     state = HistoryState.fit(load_history(spark, data_dir, with_row_key=True), f"{folder}/state")
