@@ -118,12 +118,14 @@ def classifier_pipeline(kind: str = "forest", fraud_weight: float = 1.0, vocab_s
         clf = RandomForestClassifier(featuresCol="_features", labelCol="_label", weightCol="_weight",
                                      numTrees=trees or 140, featureSubsetStrategy="sqrt",
                                      minInstancesPerNode=2, maxDepth=max_depth or 12, maxBins=32, seed=seed,
+                                     maxMemoryInMB=2048, cacheNodeIds=True, checkpointInterval=10,
                                      probabilityCol="_probability", rawPredictionCol="_raw",
                                      predictionCol="_prediction")
     elif kind == "boosted":
         clf = GBTClassifier(featuresCol="_features", labelCol="_label", weightCol="_weight",
                             maxIter=trees or 320, maxDepth=max_depth or 6, stepSize=0.05, subsamplingRate=0.9,
                             featureSubsetStrategy="0.85", minInstancesPerNode=1, seed=seed,
+                            maxMemoryInMB=2048, cacheNodeIds=True, checkpointInterval=10,
                             probabilityCol="_probability", rawPredictionCol="_raw", predictionCol="_prediction")
     else:
         raise ValueError(f"unknown classifier kind {kind!r}")
