@@ -87,22 +87,15 @@ def _cells(prefix: str, width: float) -> list:
             for i, c in enumerate(GRID_FIELDS)]
 
 
-def _top_k(cands: DataFrame, hist: DataFrame, k: int) -> DataFrame:
+def _top_k(cands: DataFrame, hist: DataFrame, k: int, prune: bool = False) -> DataFrame:
     """Best k candidates per request, ties broken by (transaction id, lender, invoice, fraud type).
 
     The per-request sort runs on narrow (request, similarity, history index) rows and keeps
     rows tied with the k-th similarity; only those few rows fetch the tie-break fields.
     """
     narrow = cands.select("request_id", "similarity", "h_idx")
-    # Lower bound on each request's k-th best without sorting: the maxima of k disjoint
-    # slices of its candidates are k distinct candidates, so their minimum is at most the
-    # k-th best.  A hash aggregate computes it; rows below it are dropped before the sort.
-    slices = (narrow.groupBy("request_id", F.pmod(F.col("h_idx"), F.lit(k)).alias("_slice"))
-              .agg(F.max("similarity").alias("_m"))
-              .groupBy("request_id").agg(F.min("_m").alias("_floor"), F.count(F.lit(1)).alias("_slices")))
-    narrow = (narrow.join(slices, "request_id")
-              .where((F.col("_slices") < k) | (F.col("similarity") >= F.col("_floor")))
-              .select("request_id", "similarity", "h_idx"))
+    if prune:
+        narrow = _prune_below_kth(narrow, k)
     by_sim = Window.partitionBy("request_id").orderBy(F.desc("similarity"))
     tied = narrow.withColumn("_r", F.rank().over(by_sim)).where(F.col("_r") <= k).drop("_r")
     fields = hist.select("h_idx", *TIE_ORDER)
@@ -111,6 +104,21 @@ def _top_k(cands: DataFrame, hist: DataFrame, k: int) -> DataFrame:
     return full.withColumn("rank", F.row_number().over(exact)).where(F.col("rank") <= k)
 
 
+def _prune_below_kth(narrow: DataFrame, k: int) -> DataFrame:
+    """Drop candidates that cannot be among a request's best k, without sorting.
+
+    The maxima of k disjoint slices of a request's candidates belong to k distinct
+    candidates, so their minimum is at most the k-th best.  A hash aggregate computes it;
+    rows below it are dropped before the per-request sort.
+    """
+    slices = (narrow.groupBy("request_id", F.pmod(F.col("h_idx"), F.lit(k)).alias("_slice"))
+              .agg(F.max("similarity").alias("_m"))
+              .groupBy("request_id").agg(F.min("_m").alias("_floor"), F.count(F.lit(1)).alias("_slices")))
+    return (narrow.join(slices, "request_id")
+            .where((F.col("_slices") < k) | (F.col("similarity") >= F.col("_floor")))
+            .select("request_id", "similarity", "h_idx"))
+
+
 def _output(ranked: DataFrame, *extra: str) -> DataFrame:
     return ranked.select(
         "request_id", F.col("rank").cast("int").alias("rank"), F.col("h_transaction_id").alias("transaction_id"),
@@ -193,8 +201,12 @@ def nearest_trades(requests: DataFrame, history: DataFrame, k: int = 3, start_wi
         # it cannot enter the top k, so they are dropped before the per-request sort.
         cands = cands.withColumn("similarity", _similarity()).where(
             F.col("_kth").isNull() | (F.col("similarity") >= F.col("_kth") - F.lit(1e-12)))
+        if _DEBUG:
+            import time as _time
+            t0 = _time.time()
+            print(f"round {rnd} candidates {cands.count()} in {_time.time() - t0:.1f}s", flush=True)
         per_req = Window.partitionBy("request_id")
-        ranked = (_top_k(cands, hist, k)
+        ranked = (_top_k(cands, hist, k, prune=full_scan)
                   .withColumn("found", F.count(F.lit(1)).over(per_req))
                   .withColumn("kth", F.min("similarity").over(per_req)))
         ranked_path = f"{folder}/ranked_{rnd}"
