@@ -44,12 +44,18 @@ def request_stream(spark: SparkSession, source: str, files_per_trigger: int | No
     return reader.parquet(source)
 
 
+def _path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a folder exists, through the session's Hadoop file system (runs on the driver)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def _existing(spark: SparkSession, path: str, exclude_batch: int) -> DataFrame | None:
-    try:
-        df = spark.read.parquet(path)
-    except Exception:
+    """Output of earlier batches (a retried batch does not see its own first attempt)."""
+    if not _path_exists(spark, path):
         return None
-    return df.where(F.col("batch") != F.lit(exclude_batch))
+    return spark.read.parquet(path).where(F.col("batch") != F.lit(exclude_batch))
 
 
 def run_invoice_reuse_stream(spark: SparkSession, source: str, history: DataFrame, output: str,
