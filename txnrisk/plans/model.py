@@ -126,7 +126,8 @@ def classifier_pipeline(kind: str = "forest", fraud_weight: float = 1.0, vocab_s
                             maxIter=trees or 320, maxDepth=max_depth or 6, stepSize=0.05, subsamplingRate=0.9,
                             featureSubsetStrategy="0.85", minInstancesPerNode=1, seed=seed,
                             maxMemoryInMB=2048, cacheNodeIds=True, checkpointInterval=10,
-                            probabilityCol="_probability", rawPredictionCol="_raw", predictionCol="_prediction")
+                            predictionCol="_prediction")
+        clf = clf.setProbabilityCol("_probability").setRawPredictionCol("_raw")
     else:
         raise ValueError(f"unknown classifier kind {kind!r}")
     return Pipeline(stages=[cv, va, clf])
