@@ -27,7 +27,6 @@ from txnrisk.session import scratch_path
 TEXT_FIELDS = ["buyer_id", "supplier_id", "lender_id", "product_id", "invoice_id", "channel", "currency"]
 NUM_FIELDS = ["n_qty", "n_price", "n_amount", "n_loan", "n_term"]
 GRID_FIELDS = ["n_qty", "n_price", "n_loan", "n_term"]
-_DEBUG = False
 TIE_ORDER = ["h_transaction_id", "h_lender_id", "h_invoice_id", "h_fraud_type", "h_row_key"]
 
 
@@ -150,9 +149,6 @@ def nearest_trades(requests: DataFrame, history: DataFrame, k: int = 3, start_wi
                                       "lender_id string, fraud_type string, similarity double")
     if k == 0:
         return empty
-    if _DEBUG:
-        import time as _time
-        print(f"{_time.strftime('%X')} history ready", flush=True)
     req = request_identities(requests, vocabulary(history))
     req_path = f"{folder}/requests_0"
     req.write.mode("overwrite").parquet(req_path)
@@ -201,10 +197,6 @@ def nearest_trades(requests: DataFrame, history: DataFrame, k: int = 3, start_wi
         # it cannot enter the top k, so they are dropped before the per-request sort.
         cands = cands.withColumn("similarity", _similarity()).where(
             F.col("_kth").isNull() | (F.col("similarity") >= F.col("_kth") - F.lit(1e-12)))
-        if _DEBUG:
-            import time as _time
-            t0 = _time.time()
-            print(f"round {rnd} candidates {cands.count()} in {_time.time() - t0:.1f}s", flush=True)
         per_req = Window.partitionBy("request_id")
         ranked = (_top_k(cands, hist, k, prune=full_scan)
                   .withColumn("found", F.count(F.lit(1)).over(per_req))
@@ -234,9 +226,6 @@ def nearest_trades(requests: DataFrame, history: DataFrame, k: int = 3, start_wi
          .write.mode("overwrite").parquet(next_path))
         pending = spark.read.parquet(next_path)
         remaining = pending.count()
-        if _DEBUG:
-            import time as _time
-            print(f"{_time.strftime('%X')} round {rnd} remaining {remaining}", flush=True)
         if remaining == 0:
             break
         full_scan = remaining * n_hist <= full_scan_pairs
