@@ -19,6 +19,7 @@ CASES = {
     "feature_vocabulary": (history.feature_vocabulary, history.FEATURE_VOCABULARY_SQL),
     "class_weights": (history.class_weights, history.CLASS_WEIGHTS_SQL),
     "normalize_requests": (requests.normalize_requests, requests.NORMALIZE_REQUESTS_SQL),
+    "validate_requests": (requests.validate_requests, requests.VALIDATE_REQUESTS_SQL),
     "clamp_measures": (requests.clamp_measures, requests.CLAMP_MEASURES_SQL),
     "financing_features": (requests.financing_features, requests.FINANCING_FEATURES_SQL),
     "amount_deviation": (requests.amount_deviation, requests.AMOUNT_DEVIATION_SQL),

@@ -298,3 +298,30 @@ LEFT JOIN il ON il.invoice_id = r.invoice_id AND il.lender_id = r.lender_id
 LEFT JOIN b ON r.buyer_id = b.buyer_id
 WHERE il.invoice_id IS NULL
 ORDER BY r.loan_amount DESC NULLS LAST, r.request_id""")
+
+
+def _fails(field: str, rule: str) -> str:
+    n = _NUM.format(c=field)
+    if rule in ("term", "count"):
+        n = f"(CASE WHEN ({n}) = floor({n}) AND abs({n}) < 2147483648 THEN ({n}) END)"
+    cond = {"positive": f"{n} IS NULL OR {n} <= 0", "non_negative": f"{n} IS NULL OR {n} < 0",
+            "unit": f"{n} IS NULL OR {n} < 0 OR {n} > 1", "term": f"{n} IS NULL OR {n} < 1 OR {n} > 365",
+            "count": f"{n} IS NULL OR {n} < 0"}[rule]
+    return f"CASE WHEN {field} IS NOT NULL AND ({cond}) THEN '{field}' END"
+
+
+def _date_fails(field: str) -> str:
+    return f"CASE WHEN {field} IS NOT NULL AND ({_TS.format(c=field)}) IS NULL THEN '{field}' END"
+
+
+# The request rules in DuckDB SQL, fields in canonical order.
+_CHECKS = ", ".join([_fails("quantity", "positive"), _fails("unit_price", "positive"),
+                     _fails("invoice_amount", "positive"), _fails("loan_amount", "positive"),
+                     _date_fails("invoice_date"), _date_fails("due_date"), _fails("payment_term_days", "term"),
+                     _fails("shipment_distance_km", "non_negative"), _fails("buyer_risk_rating", "unit"),
+                     _fails("supplier_risk_rating", "unit"), _fails("historic_late_payments", "count"),
+                     _fails("prior_financing_count", "count")])
+VALIDATE_REQUESTS_SQL = f"""
+WITH d AS (SELECT * FROM incoming_requests QUALIFY row_number() OVER (PARTITION BY request_id, received_at) = 1)
+, f AS (SELECT request_id, received_at, list_filter([{_CHECKS}], lambda x: x IS NOT NULL) AS failed_fields FROM d)
+SELECT request_id, received_at, len(failed_fields) = 0 AS is_valid, failed_fields FROM f"""
