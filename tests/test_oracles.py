@@ -29,6 +29,7 @@ CASES = {
     "calendar_features": (requests.calendar_features, requests.CALENDAR_FEATURES_SQL),
     "cross_lender_reuse": (requests.cross_lender_reuse, requests.CROSS_LENDER_REUSE_SQL),
     "screen_invoice_reuse": (requests.screen_invoice_reuse, requests.SCREEN_INVOICE_REUSE_SQL),
+    "trade_identity": (requests.trade_identity, requests.TRADE_IDENTITY_SQL),
     "entity_edges": (graph.entity_edges, graph.ENTITY_EDGES_SQL),
     "degree_centrality": (graph.degree_centrality, graph.DEGREE_CENTRALITY_SQL),
     "weighted_clustering": (graph.weighted_clustering, graph.WEIGHTED_CLUSTERING_SQL),

@@ -325,3 +325,23 @@ VALIDATE_REQUESTS_SQL = f"""
 WITH d AS (SELECT * FROM incoming_requests QUALIFY row_number() OVER (PARTITION BY request_id, received_at) = 1)
 , f AS (SELECT request_id, received_at, list_filter([{_CHECKS}], lambda x: x IS NOT NULL) AS failed_fields FROM d)
 SELECT request_id, received_at, len(failed_fields) = 0 AS is_valid, failed_fields FROM f"""
+
+
+def _tenth(c: str) -> str:
+    """Round to 0.1 on the exact binary value, half to even (two-sum error of x*8 + x*2)."""
+    a, b = f"({c} * 8.0)", f"({c} * 2.0)"
+    sm = f"({a} + {b})"
+    bb = f"({sm} - {a})"
+    err = f"(({a} - ({sm} - {bb})) + ({b} - {bb}))"
+    fl = f"floor({sm})"
+    return (f"(CASE WHEN {sm} - {fl} = 0.5 AND {err} > 0 THEN {fl} + 1 "
+            f"WHEN {sm} - {fl} = 0.5 AND {err} < 0 THEN {fl} ELSE round_even({sm}, 0) END) / 10.0")
+
+
+TRADE_IDENTITY_SQL = with_requests(f"""
+SELECT request_id, buyer_id, supplier_id, lender_id, product_id, invoice_id, channel, currency,
+  {_tenth('quantity')} AS rounded_quantity, {_tenth('unit_price')} AS rounded_unit_price,
+  round_even(invoice_amount / 10.0, 0) * 10.0 AS rounded_invoice_amount,
+  round_even(loan_amount / 10.0, 0) * 10.0 AS rounded_loan_amount,
+  payment_term_days
+FROM requests""")
