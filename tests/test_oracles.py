@@ -3,7 +3,7 @@
 import pytest
 
 from conftest import assert_same
-from txnrisk.plans import audit, graph, history, requests, sources
+from txnrisk.plans import audit, graph, history, requests, sources, streams
 
 CASES = {
     "conform_history": (history.conform_history, history.CONFORM_HISTORY_SQL),
@@ -30,6 +30,7 @@ CASES = {
     "cross_lender_reuse": (requests.cross_lender_reuse, requests.CROSS_LENDER_REUSE_SQL),
     "screen_invoice_reuse": (requests.screen_invoice_reuse, requests.SCREEN_INVOICE_REUSE_SQL),
     "trade_identity": (requests.trade_identity, requests.TRADE_IDENTITY_SQL),
+    "invoice_reuse_stream": (streams.invoice_reuse_stream, streams.INVOICE_REUSE_STREAM_SQL),
     "entity_edges": (graph.entity_edges, graph.ENTITY_EDGES_SQL),
     "degree_centrality": (graph.degree_centrality, graph.DEGREE_CENTRALITY_SQL),
     "weighted_clustering": (graph.weighted_clustering, graph.WEIGHTED_CLUSTERING_SQL),

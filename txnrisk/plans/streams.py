@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txnrisk.plans.inputs import load_history, table_path
 from txnrisk.plans.model import fit_model
+from txnrisk.plans.requests import with_requests
 from txnrisk.session import scratch_path
 from txnrisk.streaming import requests as ST
 
@@ -28,3 +29,12 @@ def score_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
                               f"{base}/checkpoint", f"{base}/prediction_events", f"{base}/quarantine")
     q.awaitTermination()
     return ST.scoring_view(spark, f"{base}/predictions")
+
+
+INVOICE_REUSE_STREAM_SQL = with_requests("""
+, i AS (SELECT invoice_id, count(DISTINCT lender_id) AS l FROM history GROUP BY 1)
+, il AS (SELECT DISTINCT invoice_id, lender_id FROM history)
+SELECT r.request_id, r.received_at AS first_received_at, r.invoice_id, r.lender_id, i.l AS history_lenders
+FROM requests r JOIN i ON r.invoice_id = i.invoice_id
+LEFT JOIN il ON il.invoice_id = r.invoice_id AND il.lender_id = r.lender_id
+WHERE il.invoice_id IS NULL""")
