@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from txnrisk.session import scratch_path
 
@@ -16,3 +17,14 @@ def saved(spark: SparkSession, frame: DataFrame, name: str) -> DataFrame:
     path = scratch_path(spark, name)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def bounded_sample(frame: DataFrame, key: str, rows: int) -> DataFrame:
+    """About ``rows`` rows, the same for any layout of the table: those whose key hashes lowest."""
+    share = min(1.0, rows / max(1, frame.count()))
+    return frame.where(F.pmod(F.xxhash64(F.lit(3), key), F.lit(1_000_000)) < int(share * 1_000_000))
+
+
+def held_out(key: str, folds: int, fold: int) -> F.Column:
+    """Whether crc32 of the key's text falls into the fold kept from training; a null key does not."""
+    return F.coalesce(F.crc32(F.col(key).cast("string")) % folds == fold, F.lit(False))
