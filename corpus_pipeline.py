@@ -14,7 +14,7 @@ from txnrisk.llm.contamination import find_contamination
 from txnrisk.llm.near_duplicates import near_duplicates
 from txnrisk.llm.quality import judge_quality
 from txnrisk.llm.repeated_lines import remove_repeated_lines
-from txnrisk.llm.tables import read_table, saved
+from txnrisk.llm.tables import join_texts, read_table, saved
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -31,7 +31,7 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def _keep_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """Rows of ``docs`` whose id is in ``ids``, and those without an id."""
-    named = docs.join(ids.select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    named = join_texts(docs, ids.select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
     return named.union(docs.where("doc_id is null"))
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.llm.tables import read_table, saved
+from txnrisk.llm.tables import join_texts, read_table, saved
 
 FANOUT = 4
 MIN_CHARACTERS, MIN_DOCUMENTS = 20, 3
@@ -94,7 +94,7 @@ def remove_repeated_lines(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
         common.alias("r"), (F.col("l.hash") == F.col("r.hash")) & (F.col("l.check") == F.col("r.check"))
         & (F.col("l.doc_id") != F.col("r.last_doc")), "left_anti")
     places = stay.groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_set("place")).alias("places"))
-    joined = split.join(places, ["doc_id", "text_hash"], "left")
+    joined = join_texts(split, places, ["doc_id", "text_hash"], "left")
     kept = F.when(F.col("doc_id").isNull(), F.col("lines")).otherwise(
         F.transform(F.coalesce("places", F.array().cast("array<int>")), lambda i: F.get("lines", i)))
     return joined.withColumn("kept", kept).select(

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from txnrisk.llm.tables import read_table, saved
+from txnrisk.llm.tables import join_texts, read_table, saved
 from txnrisk.llm.words import WORD_BASE, RunHash, blocks, find_words, windows
 
 WINDOW_WORDS, MINIMISER_WORDS = 50, 8
@@ -147,7 +147,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     repeated = seen.groupBy("minimiser").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")) \
         .where("a < b").select("minimiser")
     wanted = seen.join(repeated, "minimiser").groupBy("doc_id").agg(F.collect_set("minimiser").alias("wanted"))
-    runs = docs.join(wanted, "doc_id", "left").where("wanted is not null") \
+    runs = join_texts(docs, wanted, "doc_id", "inner") \
         .select("doc_id", F.explode(_packed_runs("text", "wanted")).alias("r")).select("doc_id", "r.*") \
         .withColumn("hash", F.xxhash64("packed")).withColumn("check", F.xxhash64(F.lit(1), "packed"))
     runs = saved(spark, runs, "passage-runs")
@@ -162,7 +162,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
         F.transform("lost", lambda k: F.struct((place + k).alias("start"), (place + k + WINDOW_WORDS).alias("end"))))
     cuts = runs.join(owners, ["minimiser", "hash", "check"]).select("doc_id", cut.alias("cut")) \
         .where(F.size("cut") > 0).groupBy("doc_id").agg(F.flatten(F.collect_list("cut")).alias("cuts"))
-    return docs.join(cuts, "doc_id", "left").select("doc_id", _without("text", "cuts").alias("k")) \
+    return join_texts(docs, cuts, "doc_id", "left").select("doc_id", _without("text", "cuts").alias("k")) \
         .select("doc_id", "k.*")
 
 

@@ -19,6 +19,11 @@ def saved(spark: SparkSession, frame: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def join_texts(docs: DataFrame, other: DataFrame, on: str | list[str], how: str) -> DataFrame:
+    """Join whole texts with a narrower table: texts are shuffled once and never sorted, at any size."""
+    return docs.join(other.hint("shuffle_hash"), on, how)
+
+
 def bounded_sample(frame: DataFrame, key: str, rows: int) -> DataFrame:
     """About ``rows`` rows, the same for any layout of the table: those whose key hashes lowest."""
     share = min(1.0, rows / max(1, frame.count()))
