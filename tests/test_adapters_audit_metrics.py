@@ -11,22 +11,25 @@ from txnrisk.sources import audit as A
 from txnrisk.sources.tables import ROW_KEY
 
 
-def test_mobile_money_adapter_two_rows(spark):
-    rows = [(1, "TRANSFER", 1250.0, "C123", 2000.0, 700.0, "M456", 300.0, 1550.0, 1),
-            (2, "CASH_OUT", 210.0, "C124", 500.0, 290.0, "M457", 100.0, 310.0, 0)]
+def test_mobile_money_adapter(spark):
+    # Transfers made up for the test.
+    amounts, steps = [62.4, 9000.0, 0.0, 333.3], [19, 40, 77, 702]
+    rows = [(step, kind, amount, f"payer-{step}", 5000.0, 5000.0 - amount, "shop-8", 0.0, amount, step % 2)
+            for step, kind, amount in zip(steps, ["PAYMENT", "CASH_IN", "DEBIT", "PAYMENT"], amounts)]
     df = spark.createDataFrame(rows, "step int, type string, amount double, nameOrig string, oldbalanceOrg double, "
                                      "newbalanceOrig double, nameDest string, oldbalanceDest double, "
                                      "newbalanceDest double, isFraud int")
-    df = df.withColumn(ROW_KEY, F.concat(F.lit("f#"), F.col("step").cast("string")))
-    out = AD.adapt_mobile_money(df).orderBy("transaction_id").collect()
-    assert [r.is_fraud for r in out] == [1, 0]
-    assert [r.buyer_id for r in out] == ["C123", "C124"]
-    assert [r.loan_amount for r in out] == [1125.0, 189.0]
-    assert [r.buyer_risk_rating for r in out] == [1.0, 0.0]
-    assert [r.supplier_risk_rating for r in out] == [1.0, 0.0]
-    assert [r.historic_late_payments for r in out] == [1, 2]
-    assert [r.prior_financing_count for r in out] == [9, 0]
-    assert [r.transaction_id for r in out] == ["ps_txn_0000000", "ps_txn_0000001"]
+    df = df.withColumn(ROW_KEY, F.format_string("part#%04d", "step"))
+    out = AD.adapt_mobile_money(df).orderBy("invoice_date").collect()
+    assert [r.invoice_amount for r in out] == [62.4, 9000.0, 1.0, 333.3]  # at least 1
+    assert [r.loan_amount for r in out] == [56.16, 8100.0, 0.9, 299.97]  # nine tenths
+    assert [r.historic_late_payments for r in out] == [3, 0, 5, 6]  # the hour modulo 8
+    assert [r.is_fraud for r in out] == [1, 0, 1, 0]
+    assert [r.lender_id for r in out] == ["PAYSIM_PAYMENT", "PAYSIM_CASH_IN", "PAYSIM_DEBIT", "PAYSIM_PAYMENT"]
+    by_amount = sorted(out, key=lambda r: r.invoice_amount)
+    for field in ("buyer_risk_rating", "supplier_risk_rating", "prior_financing_count"):
+        values = [r[field] for r in by_amount]
+        assert values == sorted(values) and values[0] < values[-1], field
 
 
 def test_missing_raw_columns_are_named(spark):
@@ -47,25 +50,39 @@ def test_prepare_jobs_write_canonical_tables(spark, sf001):
 
 
 def test_audit_round_trip(spark, tmp_path):
-    runs = str(tmp_path / "runs")
-    A.log_training_run(spark, runs, "synthetic", "m/1", 100, 12, {"roc_auc": 0.9})
-    got = A.recent_training_runs(spark.read.parquet(runs)).collect()
-    assert got[0].source_name == "synthetic" and got[0].metrics["roc_auc"] == 0.9 and got[0].fraud_rows == 12
-    imports = str(tmp_path / "imports")
-    A.log_dataset_import(spark, imports, "dataco", ["in.csv"], "out", 50, {"0": 50}, "prepared")
-    got = A.recent_dataset_imports(spark.read.parquet(imports)).collect()
-    assert got[0].label_summary == {"0": 50} and got[0].input_paths == ["in.csv"] and got[0].notes == "prepared"
-    preds = str(tmp_path / "preds")
-    scored = spark.createDataFrame([("txn_1", "inv_1", "B", "L", 10.0, 8.0, 0.72, "high", ["x"])],
-                                   "transaction_id string, invoice_id string, buyer_id string, lender_id string, "
-                                   "invoice_amount double, loan_amount double, final_score double, "
-                                   "risk_band string, explanations array<string>")
-    cols = ["transaction_id", "invoice_id", "buyer_id", "lender_id", "invoice_amount", "loan_amount"]
-    A.log_predictions(scored, preds, cols, "b1")
-    A.log_predictions(scored, preds, cols, "b1")  # a retried batch replaces itself
-    got = A.recent_predictions(spark.read.parquet(preds)).collect()
-    assert len(got) == 1 and got[0].risk_band == "high" and got[0].request.buyer_id == "B"
-    assert got[0].response.final_score == 0.72
+    # Log entries made up for the test.
+    runs, imports, predictions = (str(tmp_path / n) for n in ("fits", "loads", "verdicts"))
+    A.log_training_run(spark, runs, "branch_ledger", "models/17", 6400, 233, {"roc_auc": 0.81, "fraud_rate": 0.036})
+    run = A.recent_training_runs(spark.read.parquet(runs)).first()
+    assert (run.source_name, run.rows, run.fraud_rows) == ("branch_ledger", 6400, 233)
+    assert run.metrics == {"roc_auc": 0.81, "fraud_rate": 0.036}
+    A.log_dataset_import(spark, imports, "harbour", ["q1.csv", "q2.csv"], None, 77, {"1": 7, "0": 70})
+    load = A.recent_dataset_imports(spark.read.parquet(imports)).first()
+    assert load.input_paths == ["q1.csv", "q2.csv"] and load.label_summary == {"1": 7, "0": 70}
+    assert load.output_path is None and load.notes is None
+    scored = spark.createDataFrame(
+        [("t-908", "i-55", "mill", "bank-z", 431.0, 300.0, "2026-01-05", 0.31, "low", ["model: a"])],
+        "transaction_id string, invoice_id string, buyer_id string, lender_id string, invoice_amount double, "
+        "loan_amount double, due_date string, final_score double, risk_band string, explanations array<string>")
+    request = [c for c in scored.columns if c not in A.RESPONSE_COLUMNS[2:]]
+    for _ in range(2):  # a retried batch replaces itself
+        A.log_predictions(scored, predictions, request, "night-3")
+    log = spark.read.parquet(predictions)
+    entry, = A.recent_predictions(log).collect()
+    assert entry.request.buyer_id == "mill" and entry.response.final_score == 0.31
+    assert '"due_date":"2026-01-05"' in log.first().request_json
+
+
+def test_unparseable_payload_and_mixed_metrics(spark):
+    # Log rows made up for the test; the first payload is cut off on purpose.
+    events = spark.createDataFrame([(1, '{"buyer_id": "x'), (2, '{"buyer_id": "y"}')], "id long, request_json string") \
+        .selectExpr("id", "current_timestamp() created_at", "'t' transaction_id", "'i' invoice_id", "0.5D final_score",
+                    "'low' risk_band", "request_json", "'{}' response_json")
+    got = {r.id: r.request for r in A.recent_predictions(events).collect()}
+    assert got[1] is None and got[2].buyer_id == "y"
+    runs = spark.createDataFrame([(1, '{"roc_auc": 0.75, "note": "text"}')], "id long, metrics_json string") \
+        .selectExpr("id", "current_timestamp() created_at", "'s' source_name", "10L rows", "metrics_json")
+    assert A.training_quality_by_source(runs).first().mean_roc_auc == 0.75
 
 
 def test_risk_band_boundaries(spark):

@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from conftest import duckdb_frame
+from table_checks import duckdb_frame
 from txnrisk.operators import graph as G
 from txnrisk.operators.normalize import normalize_transactions
 from txnrisk.plans import graph as GP

@@ -102,7 +102,7 @@ def test_scoring_stream_equals_batch_after_restart(spark, sf0001, fitted, tmp_pa
                 shutil.copy(os.path.join(p, f), source / f"{i}-{f}")
         ST.run_scoring_stream(spark, str(source), fitted, out, ckpt, log, quarantine,
                               files_per_trigger=1).awaitTermination()
-    got = ST.scoring_view(spark, out).toPandas().sort_values("request_id").reset_index(drop=True)
+    got = ST.scoring_view(spark, out, quarantine).toPandas().sort_values("request_id").reset_index(drop=True)
     raw = load_raw_requests(spark, sf0001)
     accepted, _ = split_valid_requests(earliest_delivery(raw))
     want = (fitted.score(normalize_requests(accepted), with_matches=False).toPandas()
@@ -122,3 +122,33 @@ def test_attributions_add_up_to_the_probability(spark, sf0001):
     for attrs in out.attributions:
         mags = [abs(a["contribution"]) for a in attrs]
         assert mags == sorted(mags, reverse=True)
+
+
+def test_classifier_ranks_held_out_fraud(spark, sf001):
+    from txnrisk.operators.metrics import roc_auc
+    from txnrisk.plans.scoring import fit_forest_classifier
+    held_out = fit_forest_classifier(spark, sf001)
+    assert roc_auc(held_out.selectExpr("classifier_score score", "is_fraud label")) >= 0.9
+
+
+def test_value_rates_leave_out_the_own_fold(spark):
+    from txnrisk.operators import classifier as C
+    from txnrisk.schema import CATEGORICAL_FEATURES
+    # One invoice, made up for the test: no other fold knows its values, so training sees only the overall rate.
+    row = spark.range(1).select(F.lit("inv").alias("invoice_id"), F.lit(1).alias("is_fraud"),
+                                *[F.lit(c).alias(c) for c in CATEGORICAL_FEATURES])
+    rates = C.value_rates(row)
+    seen = C.with_value_rates(row, rates, 1.0, training=True).first()
+    later = C.with_value_rates(row, rates, 1.0).first()
+    assert [seen[f"{c}_rows"] for c in CATEGORICAL_FEATURES] == [0.0] * 7
+    assert [later[f"{c}_rows"] for c in CATEGORICAL_FEATURES] == [1.0] * 7
+
+
+def test_far_due_dates_are_scored(spark):
+    import numpy as np
+    from txnrisk.operators import anomaly as AN
+    numbers = spark.range(64).selectExpr("cast(id as double) a", "cast(id % 7 as double) b")
+    nodes, psi = AN.fit_isolation_forest(numbers.withColumn("row_key", F.col("a").cast("string")), ["a", "b"], trees=5)
+    far = numbers.withColumn("due_date", F.expr("timestamp_ntz '9999-12-31 00:00:00'"))
+    scores = AN.raw_anomaly_scores(far, nodes, psi, ["a", "b"]).select("anomaly_raw").toPandas().anomaly_raw
+    assert np.isfinite(scores).all() and scores.between(0, 1).all()

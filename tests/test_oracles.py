@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import assert_same
+from table_checks import assert_same
 from txnrisk.plans import audit, graph, history, requests, sources, streams
 
 CASES = {

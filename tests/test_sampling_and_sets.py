@@ -63,37 +63,33 @@ def test_oversample_keeps_originals(spark, sf001, sf0001):
         assert (out.Time == t).sum() >= (cards.Time == t).sum()
 
 
-def _rows(spark, prefix, legit, fraud):
-    # Made-up canonical rows in two templates: cheap legit invoices and expensive fraudulent ones.
-    rows = [(f"{prefix}_legit_{i}", f"{prefix}_inv_l_{i}", f"{prefix}_BUY_{i % 3}", f"{prefix}_SUP_{i % 4}",
-             "LENDER_A", "PROD_A", 1.0, 10.0, 10.0, 8.0, 0, "legit") for i in range(legit)]
-    rows += [(f"{prefix}_fraud_{i}", f"{prefix}_inv_f_{i}", f"{prefix}_BUY_{i % 2}", f"{prefix}_SUP_{i % 2}",
-              "LENDER_B", "PROD_B", 1.0, 200.0, 200.0, 198.0, 1, "duplicate_financing") for i in range(fraud)]
-    df = spark.createDataFrame(rows, "transaction_id string, invoice_id string, buyer_id string, "
-                                     "supplier_id string, lender_id string, product_id string, quantity double, "
-                                     "unit_price double, invoice_amount double, loan_amount double, is_fraud int, "
-                                     "fraud_type string")
-    return normalize_transactions(df).withColumn(ROW_KEY, F.col("transaction_id"))
+def _invoices(spark, region, clean, flagged):
+    """Rows made up for the tests: the last ``flagged`` invoices of a region are labelled as fraud."""
+    raw = spark.range(clean + flagged).select(
+        F.format_string(f"{region}-%05d", "id").alias("transaction_id"),
+        F.format_string(f"{region}-bill-%d", F.col("id") * 7).alias("invoice_id"),
+        F.concat(F.lit(f"{region}-shop-"), F.col("id") % 11).alias("buyer_id"),
+        F.concat(F.lit(f"{region}-mill-"), F.col("id") % 5).alias("supplier_id"),
+        F.element_at(F.array(F.lit("bank-x"), F.lit("bank-y")), (F.col("id") % 2 + 1).cast("int")).alias("lender_id"),
+        F.lit("cloth").alias("product_id"), (F.col("id") % 4 + 1.0).alias("quantity"), F.lit(35.5).alias("unit_price"),
+        ((F.col("id") % 4 + 1) * 35.5).alias("invoice_amount"), ((F.col("id") % 4 + 1) * 24.0).alias("loan_amount"),
+        (F.col("id") >= clean).cast("int").alias("is_fraud"),
+        F.when(F.col("id") >= clean, "buyer_supplier_collusion").otherwise("legit").alias("fraud_type"))
+    return normalize_transactions(raw).withColumn(ROW_KEY, F.col("transaction_id"))
 
 
 def test_blend_counts(spark):
-    sources = {"a": _rows(spark, "A", 20, 2), "b": _rows(spark, "B", 18, 1)}
-    out = TS.blend_sources(sources, {"a": 24, "b": 16}, {"a": 0.25, "b": 0.25}, seed=5).toPandas()
-    assert len(out) == 40
+    sources = {"north": _invoices(spark, "north", 31, 3), "south": _invoices(spark, "south", 5, 9)}
+    out = TS.blend_sources(sources, {"north": 30, "south": 10}, {"north": 0.2, "south": 0.3}, seed=71).toPandas()
     got = out.groupby(["source_name", "is_fraud"]).size().to_dict()
-    assert got == {("a", 0): 18, ("a", 1): 6, ("b", 0): 12, ("b", 1): 4}
+    assert got == {("north", 0): 24, ("north", 1): 6, ("south", 0): 7, ("south", 1): 3}
 
 
 def test_hybrid_counts(spark):
-    base = _rows(spark, "H", 200, 0)
-    sizes = AG.hybrid_sizes(300, 0.2, 200)
-    assert (sizes["legit"], sizes["duplicate_financing"], sizes["buyer_supplier_collusion"],
-            sizes["rapid_network_expansion"]) == (200, 45, 30, 25)
-    out = AG.build_hybrid(base, 300, 0.2, seed=9).toPandas()
-    assert len(out) == 300
-    assert out.fraud_type.value_counts().to_dict() == {"legit": 200, "duplicate_financing": 45,
-                                                       "buyer_supplier_collusion": 30,
-                                                       "rapid_network_expansion": 25}
+    out = AG.build_hybrid(_invoices(spark, "west", 95, 0), 120, 0.25, seed=314).toPandas()
+    # A quarter of 120 rows is fraud: 45 and 30 per cent of those, rounded down, and the rest.
+    assert out.fraud_type.value_counts().to_dict() == {"legit": 90, "duplicate_financing": 13,
+                                                       "buyer_supplier_collusion": 9, "rapid_network_expansion": 8}
     assert ((out.is_fraud == 1) == (out.fraud_type != "legit")).all()
 
 

@@ -1,9 +1,9 @@
 """Encoding, class weights and the tree classifiers (MLlib).
 
-Categoricals are one-hot encoded through a ``feature=value`` vocabulary learned
-from the history; values not in the vocabulary encode as all zeros.  The width
-of the vocabulary grows with the data, so it can be capped to the most frequent
-tokens (ties broken by token text).
+A categorical value enters the classifiers as two numbers: how many history rows
+have it, and their fraud rate, smoothed towards the overall rate.  Every value of
+any history counts, and the feature vector keeps its width.  Training rows are
+encoded from the other folds, so no row sees its own label.
 """
 
 from __future__ import annotations
@@ -39,3 +39,44 @@ def class_weights(history: DataFrame) -> DataFrame:
     neg = F.greatest(F.col("n") - pos, F.lit(1)).cast("long")
     return base.select("n", pos.alias("positives"), neg.alias("negatives"),
                        F.greatest(neg / pos, F.lit(1.0)).alias("fraud_weight"))
+
+
+FOLDS, SMOOTHING_ROWS = 5, 20.0
+ENCODED = [f"{c}_{what}" for c in S.CATEGORICAL_FEATURES for what in ("rows", "fraud_rate")]
+
+
+def training_fold() -> F.Column:
+    """Rows of one invoice share a fold, so copies of a row never vouch for each other."""
+    return F.pmod(F.xxhash64("invoice_id"), F.lit(FOLDS)).cast("int")
+
+
+def value_rates(history: DataFrame) -> DataFrame:
+    """``feature, value, fold, rows, fraud_rate, overall`` of every categorical value.
+
+    ``fold`` is the fold left out; -1 leaves none out and serves rows outside the training set.
+    Counts without a fold are scaled up to the size of the whole history.
+    """
+    labelled = history.select(F.explode(categorical_tokens(history)).alias("t"), training_fold().alias("own"),
+                              F.coalesce(F.col("is_fraud"), F.lit(0)).alias("fraud"))
+    overall = history.agg(F.coalesce(F.avg(F.coalesce(F.col("is_fraud"), F.lit(0))), F.lit(0.0)).alias("overall"))
+    by_fold = labelled.groupBy("t.feature", "t.value", "own").agg(F.count("*").alias("n"), F.sum("fraud").alias("f"))
+    left_out = by_fold.select("*", F.explode(F.sequence(F.lit(-1), F.lit(FOLDS - 1))).alias("fold"))
+    others = F.col("own") != F.col("fold")
+    return left_out.groupBy("feature", "value", "fold").agg(
+        F.sum(F.when(others, F.col("n")).otherwise(0)).alias("n"),
+        F.sum(F.when(others, F.col("f")).otherwise(0)).alias("f")).crossJoin(F.broadcast(overall)).select(
+        "feature", "value", "fold",
+        (F.col("n") * F.when(F.col("fold") < 0, 1.0).otherwise(FOLDS / (FOLDS - 1))).alias("rows"),
+        ((F.col("f") + SMOOTHING_ROWS * F.col("overall")) / (F.col("n") + SMOOTHING_ROWS)).alias("fraud_rate"),
+        "overall")
+
+
+def with_value_rates(features: DataFrame, rates: DataFrame, overall: float, training: bool = False) -> DataFrame:
+    """Add the ``ENCODED`` numbers; unseen and null values get no rows and the ``overall`` rate."""
+    out = features.withColumn("_fold", training_fold() if training else F.lit(-1))
+    for c in S.CATEGORICAL_FEATURES:
+        known = rates.where(F.col("feature") == c).select(
+            F.col("value").alias(c), F.col("fold").alias("_fold"), F.col("rows").alias(f"{c}_rows"),
+            F.col("fraud_rate").alias(f"{c}_fraud_rate"))
+        out = out.join(known, [c, "_fold"], "left")
+    return out.drop("_fold").fillna({n: overall if n.endswith("fraud_rate") else 0.0 for n in ENCODED})

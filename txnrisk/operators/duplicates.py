@@ -92,7 +92,8 @@ def _top_k(cands: DataFrame, hist: DataFrame, k: int, prune: bool = False) -> Da
     The per-request sort runs on narrow (request, similarity, history index) rows and keeps
     rows tied with the k-th similarity; only those few rows fetch the tie-break fields.
     """
-    narrow = cands.select("request_id", "similarity", "h_idx")
+    # Similarities closer than 1e-12 are ties.
+    narrow = cands.select("request_id", F.round("similarity", 12).alias("similarity"), "h_idx")
     if prune:
         narrow = _prune_below_kth(narrow, k)
     by_sim = Window.partitionBy("request_id").orderBy(F.desc("similarity"))

@@ -15,7 +15,7 @@ from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,12 +23,13 @@ from pyspark.sql import functions as F
 from txnrisk import schema as S
 from txnrisk.functions.scalar import clip, pair_key, round_half_even
 from txnrisk.operators import anomaly as AN
+from txnrisk.operators import classifier as C
 from txnrisk.operators import decision as X
 from txnrisk.operators import duplicates as D
 from txnrisk.operators import features as FE
 from txnrisk.operators import graph as G
 from txnrisk.operators import profiles as P
-from txnrisk.session import ensure_local_dir, scratch_path
+from txnrisk.session import scratch_path
 
 
 def _write(df: DataFrame, path: str) -> DataFrame:
@@ -103,21 +104,17 @@ class HistoryState:
 NUMERIC = S.MODEL_NUMERIC_FEATURES
 
 
-def _model_inputs(features: DataFrame) -> DataFrame:
-    """Categorical tokens and null-free numeric features for the MLlib pipeline."""
-    tokens = F.array(*[F.concat(F.lit(f"{c}="), F.col(c)) for c in S.CATEGORICAL_FEATURES])
-    return features.withColumn("_tokens", tokens).fillna(0.0, subset=NUMERIC)
+MODEL_INPUTS = [*C.ENCODED, *NUMERIC]
 
 
-def classifier_pipeline(kind: str = "forest", fraud_weight: float = 1.0, vocab_size: int = 512,
-                        seed: int = 42, trees: int | None = None, max_depth: int | None = None) -> Pipeline:
-    """One-hot tokens (capped vocabulary, binary) + numbers -> forest or boosted trees."""
-    cv = CountVectorizer(inputCol="_tokens", outputCol="_onehot", binary=True, vocabSize=vocab_size, minDF=1.0)
-    va = VectorAssembler(inputCols=["_onehot", *NUMERIC], outputCol="_features", handleInvalid="keep")
+def classifier_pipeline(kind: str = "forest", seed: int = 42, trees: int | None = None,
+                        max_depth: int | None = None) -> Pipeline:
+    """Encoded categoricals and numbers -> forest or boosted trees; 30 is the deepest tree MLlib grows."""
+    va = VectorAssembler(inputCols=MODEL_INPUTS, outputCol="_features", handleInvalid="keep")
     if kind == "forest":
         clf = RandomForestClassifier(featuresCol="_features", labelCol="_label", weightCol="_weight",
                                      numTrees=trees or 140, featureSubsetStrategy="sqrt",
-                                     minInstancesPerNode=2, maxDepth=max_depth or 12, maxBins=32, seed=seed,
+                                     minInstancesPerNode=2, maxDepth=max_depth or 30, maxBins=32, seed=seed,
                                      maxMemoryInMB=2048, cacheNodeIds=True, checkpointInterval=10,
                                      probabilityCol="_probability", rawPredictionCol="_raw",
                                      predictionCol="_prediction")
@@ -130,7 +127,7 @@ def classifier_pipeline(kind: str = "forest", fraud_weight: float = 1.0, vocab_s
         clf = clf.setProbabilityCol("_probability").setRawPredictionCol("_raw")
     else:
         raise ValueError(f"unknown classifier kind {kind!r}")
-    return Pipeline(stages=[cv, va, clf])
+    return Pipeline(stages=[va, clf])
 
 
 def training_weights(train: DataFrame, kind: str) -> DataFrame:
@@ -148,38 +145,53 @@ def training_weights(train: DataFrame, kind: str) -> DataFrame:
     return labelled.withColumn("_weight", F.when(F.col("is_fraud") == 1, F.lit(wf)).otherwise(F.lit(wl)))
 
 
-def fit_saved(pipeline: Pipeline, train: DataFrame, path: str) -> PipelineModel:
-    """Fit, save and reload: the reloaded model carries no training summary, only the trees."""
-    pipeline.fit(train).write().overwrite().save(path)
-    return PipelineModel.load(path)
+class Classifier:
+    """A fitted tree classifier together with the value rates that encode its categoricals."""
 
+    def __init__(self, model: PipelineModel, rates: DataFrame, path: str):
+        self.model, self.rates, self.path = model, rates, path
+        first = rates.select("overall").first()
+        self.overall = float(first[0]) if first else 0.0
 
-def classifier_probability(model: PipelineModel, features: DataFrame, out: str = "classifier_raw") -> DataFrame:
-    scored = model.transform(_model_inputs(features))
-    return scored.withColumn(out, vector_to_array("_probability")[1]).drop(
-        "_tokens", "_onehot", "_features", "_probability", "_raw", "_prediction")
+    @classmethod
+    def fit(cls, train: DataFrame, path: str, kind: str = "forest", **settings) -> "Classifier":
+        """Fit on labelled feature rows and save under ``path``; the reloaded model carries only the trees."""
+        rates = _write(C.value_rates(train), f"{path}/value_rates")
+        fitted = cls(None, rates, path)
+        rows = fitted.inputs(training_weights(train, kind), training=True)
+        classifier_pipeline(kind, **settings).fit(rows).write().overwrite().save(f"{path}/trees")
+        return cls.load(train.sparkSession, path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Classifier":
+        return cls(PipelineModel.load(f"{path}/trees"), spark.read.parquet(f"{path}/value_rates"), path)
+
+    def inputs(self, features: DataFrame, training: bool = False) -> DataFrame:
+        return C.with_value_rates(features, self.rates, self.overall, training).fillna(0.0, subset=NUMERIC)
+
+    def probability(self, features: DataFrame, out: str = "classifier_raw") -> DataFrame:
+        scored = self.model.transform(self.inputs(features))
+        return scored.withColumn(out, vector_to_array("_probability")[1]).drop(
+            *C.ENCODED, "_features", "_probability", "_raw", "_prediction")
 
 
 class RiskModel:
     """Everything needed to score requests, fitted from one history table."""
 
-    def __init__(self, path: str, state: HistoryState, classifier: PipelineModel, forest_nodes,
+    def __init__(self, path: str, state: HistoryState, classifier: Classifier, forest_nodes,
                  psi: int, lo: float, hi: float, meta: dict):
         self.path, self.state, self.classifier = path, state, classifier
         self.forest_nodes, self.psi, self.lo, self.hi, self.meta = forest_nodes, psi, lo, hi, meta
 
     @classmethod
     def fit(cls, history: DataFrame, path: str, classifier: str = "forest", seed: int = 42,
-            trees: int | None = None, max_depth: int | None = None, vocab_size: int = 512,
+            trees: int | None = None, max_depth: int | None = None,
             forest_trees: int = 250) -> "RiskModel":
         """Fit state, classifier and isolation forest; ``history`` needs a ``row_key``."""
         spark = history.sparkSession
-        ensure_local_dir(path)
         state = HistoryState.fit(history, f"{path}/state")
         train = _write(state.features(state.history), f"{path}/train_features")
-        pipeline = classifier_pipeline(classifier, vocab_size=vocab_size, seed=seed, trees=trees,
-                                       max_depth=max_depth)
-        clf = fit_saved(pipeline, _model_inputs(training_weights(train, classifier)), f"{path}/classifier")
+        clf = Classifier.fit(train, f"{path}/classifier", classifier, seed=seed, trees=trees, max_depth=max_depth)
         legit = train.where(F.col("is_fraud") == 0)
         forest_rows = legit if legit.count() >= 20 else train
         nodes, psi = AN.fit_isolation_forest(forest_rows, NUMERIC, trees=forest_trees, seed=seed)
@@ -210,13 +222,13 @@ class RiskModel:
             raise FileNotFoundError(f"no fitted risk model at {path}") from exc
         state = HistoryState.load(spark, f"{path}/state", meta["scalars"])
         nodes = spark.read.parquet(f"{path}/isolation_forest").toPandas()
-        return cls(path, state, PipelineModel.load(f"{path}/classifier"), nodes, meta["psi"], meta["lo"],
+        return cls(path, state, Classifier.load(spark, f"{path}/classifier"), nodes, meta["psi"], meta["lo"],
                    meta["hi"], meta)
 
     def score(self, requests: DataFrame, with_matches: bool = True) -> DataFrame:
         """One prediction per request (``requests`` has one row per ``request_id``)."""
         feats = self.state.features(requests)
-        scored = classifier_probability(self.classifier, feats)
+        scored = self.classifier.probability(feats)
         scored = AN.raw_anomaly_scores(scored, self.forest_nodes, self.psi, NUMERIC)
         scored = scored.withColumn("anomaly_raw_score", AN.calibrated(F.col("anomaly_raw"), self.lo, self.hi))
         neighbours = D.nearest_trades(requests, self.state.history)

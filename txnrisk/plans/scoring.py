@@ -16,9 +16,8 @@ from txnrisk.operators import metrics as M
 from txnrisk.operators.normalize import earliest_delivery, normalize_requests, split_valid_requests
 from txnrisk.operators.sampling import stratified_split
 from txnrisk.plans.inputs import load_history, load_raw_requests, load_requests
-from txnrisk.plans.model import (NUMERIC, PREDICTION_COLUMNS, HistoryState, RiskModel, _model_inputs, _write,
-                                 classifier_pipeline, classifier_probability, fit_model, fit_saved,
-                                 training_weights)
+from txnrisk.plans.model import (MODEL_INPUTS, NUMERIC, PREDICTION_COLUMNS, Classifier, HistoryState, RiskModel,
+                                 _write, fit_model)
 from txnrisk.session import scratch_path
 from txnrisk.sources import audit as A
 
@@ -68,9 +67,7 @@ def _fit_classifier_on_split(spark: SparkSession, data_dir: str, kind: str, **kw
     folder = scratch_path(spark, f"{kind}_classifier")
     state = HistoryState.fit(train, f"{folder}/state")
     train_feats = _write(state.features(state.history), f"{folder}/train_features")
-    model = fit_saved(classifier_pipeline(kind, seed=42, **kwargs),
-                      _model_inputs(training_weights(train_feats, kind)), f"{folder}/classifier")
-    scored = classifier_probability(model, state.features(test))
+    scored = Classifier.fit(train_feats, f"{folder}/classifier", kind, **kwargs).probability(state.features(test))
     return scored.select("transaction_id", F.col("is_fraud").cast("int").alias("is_fraud"),
                          F.col("classifier_raw").alias("classifier_score"))
 
@@ -90,9 +87,7 @@ def classifier_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_path(spark, "classifier")
     state = HistoryState.fit(load_history(spark, data_dir, with_row_key=True), f"{folder}/state")
     train = _write(state.features(state.history), f"{folder}/train_features")
-    model = fit_saved(classifier_pipeline("forest"), _model_inputs(training_weights(train, "forest")),
-                      f"{folder}/classifier")
-    scored = classifier_probability(model, state.features(load_requests(spark, data_dir)))
+    scored = Classifier.fit(train, f"{folder}/classifier").probability(state.features(load_requests(spark, data_dir)))
     return scored.select("request_id", round_half_even("classifier_raw", 4).alias("classifier_score"))
 
 
@@ -102,12 +97,10 @@ def explain_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_path(spark, "explained_classifier")
     state = HistoryState.fit(load_history(spark, data_dir, with_row_key=True), f"{folder}/state")
     train = _write(state.features(state.history), f"{folder}/train_features")
-    path = f"{folder}/classifier"
-    model = fit_saved(classifier_pipeline("forest"), _model_inputs(training_weights(train, "forest")), path)
-    names = [f"{t}" for t in model.stages[0].vocabulary] + list(NUMERIC)
-    inputs = _model_inputs(state.features(load_requests(spark, data_dir)))
-    explained = _explain(model, path, inputs, names)
-    probs = classifier_probability(model, state.features(load_requests(spark, data_dir))) \
+    fitted = Classifier.fit(train, f"{folder}/classifier")
+    features = state.features(load_requests(spark, data_dir))
+    explained = _explain(fitted.model, f"{fitted.path}/trees", fitted.inputs(features), MODEL_INPUTS)
+    probs = fitted.probability(features) \
         .select("request_id", F.col("classifier_raw").alias("classifier_probability"))
     return explained.join(probs, "request_id")
 
@@ -180,8 +173,7 @@ def score_request_batch(spark: SparkSession, model: RiskModel, raw: DataFrame, l
     if log_path:
         folder = scratch_path(spark, "scored_batch")
         scored = _write(scored, folder)
-        A.log_predictions(scored, log_path, ["transaction_id", "invoice_id", "buyer_id", "lender_id",
-                                              "invoice_amount", "loan_amount"], batch_key)
+        A.log_predictions(scored, log_path, S.REQUEST_COLUMNS, batch_key)
     return scored.select(*PREDICTION_COLUMNS)
 
 

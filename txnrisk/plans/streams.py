@@ -28,7 +28,7 @@ def score_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     q = ST.run_scoring_stream(spark, table_path(data_dir, "incoming_requests"), model, f"{base}/predictions",
                               f"{base}/checkpoint", f"{base}/prediction_events", f"{base}/quarantine")
     q.awaitTermination()
-    return ST.scoring_view(spark, f"{base}/predictions")
+    return ST.scoring_view(spark, f"{base}/predictions", f"{base}/quarantine")
 
 
 INVOICE_REUSE_STREAM_SQL = with_requests("""

@@ -63,10 +63,3 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     root = checkpoint_root(spark)
     return os.path.join(root, "txnrisk-work", f"{name}-{uuid.uuid4().hex[:12]}")
 
-
-def ensure_local_dir(path: str) -> None:
-    """Create a folder when the path is on the local file system."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)

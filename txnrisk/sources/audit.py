@@ -40,10 +40,10 @@ def _event_id(created: datetime) -> int:
 
 
 def _append_partition(df: DataFrame, table_path: str, batch_key: str) -> None:
-    """Write rows under day=/batch= folders; a rerun of the same batch overwrites only itself."""
-    (df.withColumn("day", F.to_date("created_at")).withColumn("batch", F.lit(batch_key))
+    """Write rows under a batch= folder; a rerun of the same batch, on any day, overwrites only itself."""
+    (df.withColumn("batch", F.lit(batch_key))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day", "batch").parquet(table_path))
+     .partitionBy("batch").parquet(table_path))
 
 
 def log_training_run(spark: SparkSession, table_path: str, source_name: str, model_path: str,
@@ -69,12 +69,15 @@ def log_dataset_import(spark: SparkSession, table_path: str, source_name: str, i
     return df
 
 
+RESPONSE_COLUMNS = ["transaction_id", "invoice_id", "classifier_score", "anomaly_score", "duplicate_score",
+                    "graph_score", "final_score", "risk_band", "explanations", "duplicate_matches"]
+
+
 def prediction_events(scored: DataFrame, request_cols: list[str], batch_key: str) -> DataFrame:
     """Prediction log rows: ids, score, band, and request and response payloads as JSON."""
     created = _now()
     request = F.to_json(F.struct(*[F.col(c) for c in request_cols]))
-    response = F.to_json(F.struct(F.col("transaction_id"), F.col("final_score"), F.col("risk_band"),
-                                  F.col("explanations")))
+    response = F.to_json(F.struct(*[F.col(c) for c in RESPONSE_COLUMNS if c in scored.columns]))
     return scored.select(
         (F.lit(_event_id(created)) * F.lit(1000) + F.monotonically_increasing_id()).alias("id"),
         F.lit(created).cast("timestamp").alias("created_at"), "transaction_id", "invoice_id",
@@ -99,12 +102,17 @@ def recent_training_runs(runs: DataFrame, n: int = 10) -> DataFrame:
         F.from_json("metrics_json", "map<string,double>").alias("metrics"))
 
 
+def _record(payload: str, schema) -> F.Column:
+    """The parsed payload; text that is no JSON gives null, not a record of nulls."""
+    return F.when(F.try_parse_json(payload).isNotNull(), F.from_json(payload, schema))
+
+
 def recent_predictions(events: DataFrame, n: int = 25) -> DataFrame:
     """Newest n predictions with request and response payloads parsed (missing fields null)."""
     return _newest(events, n).select(
         "id", "created_at", "transaction_id", "invoice_id", "final_score", "risk_band",
-        F.from_json("request_json", REQUEST_SCHEMA).alias("request"),
-        F.from_json("response_json", RESPONSE_SCHEMA).alias("response"))
+        _record("request_json", REQUEST_SCHEMA).alias("request"),
+        _record("response_json", RESPONSE_SCHEMA).alias("response"))
 
 
 def recent_dataset_imports(imports: DataFrame, n: int = 10) -> DataFrame:
@@ -118,7 +126,7 @@ def recent_dataset_imports(imports: DataFrame, n: int = 10) -> DataFrame:
 
 def training_quality_by_source(runs: DataFrame) -> DataFrame:
     """Per source: runs, runs with a numeric ROC AUC, its mean and best, latest run id, rows."""
-    auc = F.from_json("metrics_json", "map<string,double>")["roc_auc"]
+    auc = F.from_json("metrics_json", "roc_auc double")["roc_auc"]
     return runs.withColumn("_auc", auc).groupBy("source_name").agg(
         F.count(F.lit(1)).alias("runs"),
         F.count("_auc").alias("auc_runs"),

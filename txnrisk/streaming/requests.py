@@ -16,20 +16,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from txnrisk import schema as S
 from txnrisk.operators import features as FE
 from txnrisk.operators import profiles as P
 from txnrisk.operators.normalize import earliest_delivery, normalize_requests
 from txnrisk.sources import audit as A
 
-REQUEST_TEXT_FIELDS = [
-    "transaction_id", "invoice_id", "buyer_id", "supplier_id", "lender_id", "product_id", "quantity",
-    "unit_price", "invoice_amount", "loan_amount", "invoice_date", "due_date", "payment_term_days",
-    "shipment_distance_km", "buyer_risk_rating", "supplier_risk_rating", "historic_late_payments",
-    "prior_financing_count", "channel", "currency",
-]
 RAW_REQUEST_SCHEMA = T.StructType(
     [T.StructField("request_id", T.StringType()), T.StructField("received_at", T.TimestampType())]
-    + [T.StructField(c, T.StringType()) for c in REQUEST_TEXT_FIELDS])
+    + [T.StructField(c, T.StringType()) for c in S.REQUEST_COLUMNS])
+
+
+VERDICT_SCHEMA = "request_id string, received_at timestamp, invoice_id string, lender_id string, " \
+                 "history_lenders bigint, cross_lender_reuse boolean"
 
 
 def request_stream(spark: SparkSession, source: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -55,16 +54,17 @@ def _existing(spark: SparkSession, path: str, exclude_batch: int) -> DataFrame |
     """Output of earlier batches (a retried batch does not see its own first attempt)."""
     if not _path_exists(spark, path):
         return None
-    return spark.read.parquet(path).where(F.col("batch") != F.lit(exclude_batch))
+    return spark.read.schema("request_id string, received_at timestamp, batch int").parquet(path) \
+        .where(F.col("batch") != F.lit(exclude_batch))
 
 
 def run_invoice_reuse_stream(spark: SparkSession, source: str, history: DataFrame, output: str,
                              checkpoint: str, files_per_trigger: int | None = None,
                              available_now: bool = True):
-    """Flag deliveries whose invoice another lender financed in the frozen history.
+    """Judge whether another lender financed each delivery's invoice in the frozen history.
 
-    Flagged deliveries are appended per batch; ``invoice_reuse_view`` reports each
-    request once with its earliest delivery.
+    Every delivery is written with its verdict; ``invoice_reuse_view`` lets the
+    earliest delivery of each request decide.
     """
     invoices = P.invoice_profile(history).persist()
     lenders = P.invoice_lenders(history).persist()
@@ -72,8 +72,9 @@ def run_invoice_reuse_stream(spark: SparkSession, source: str, history: DataFram
     def process(batch: DataFrame, batch_id: int) -> None:
         deliveries = normalize_requests(batch.dropDuplicates(["request_id", "received_at"]))
         flagged = (FE.with_cross_lender_reuse(deliveries, invoices, lenders)
-                   .where("cross_lender_reuse")
-                   .select("request_id", "received_at", "invoice_id", "lender_id", "history_lenders"))
+                   .select("request_id", "received_at", "invoice_id", "lender_id", "history_lenders",
+                           "cross_lender_reuse")
+                   .withColumn("history_lenders", F.col("history_lenders").cast("long")))
         (flagged.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(output))
 
@@ -84,11 +85,12 @@ def run_invoice_reuse_stream(spark: SparkSession, source: str, history: DataFram
 
 
 def invoice_reuse_view(spark: SparkSession, output: str) -> DataFrame:
-    """One row per flagged request: its earliest delivery, whatever the arrival order."""
-    rows = spark.read.parquet(output)
-    first = F.min_by(F.struct("invoice_id", "lender_id", "history_lenders"), F.col("received_at"))
+    """One row per request whose earliest delivery is flagged, whatever the arrival order."""
+    rows = spark.read.schema(VERDICT_SCHEMA).parquet(output)
+    first = F.min_by(F.struct("invoice_id", "lender_id", "history_lenders", "cross_lender_reuse"),
+                     F.col("received_at"))
     return (rows.groupBy("request_id")
-            .agg(F.min("received_at").alias("first_received_at"), first.alias("f"))
+            .agg(F.min("received_at").alias("first_received_at"), first.alias("f")).where("f.cross_lender_reuse")
             .select("request_id", "first_received_at", "f.invoice_id", "f.lender_id",
                     F.col("f.history_lenders").cast("long").alias("history_lenders")))
 
@@ -96,14 +98,22 @@ def invoice_reuse_view(spark: SparkSession, output: str) -> DataFrame:
 def run_scoring_stream(spark: SparkSession, source: str, model, output: str, checkpoint: str,
                        prediction_log: str, quarantine: str, files_per_trigger: int | None = None,
                        available_now: bool = True):
-    """Validate, score and log each request once against a model fitted before the stream."""
+    """Validate, score and log requests against a model fitted before the stream.
+
+    The earliest delivery of a request decides.  Later ones are skipped, also where the
+    earliest was rejected; one that was received earlier but arrives later is judged
+    anew, and ``scoring_view`` then reports that one.
+    """
     from txnrisk.operators.normalize import split_valid_requests
 
     def process(batch: DataFrame, batch_id: int) -> None:
         first = earliest_delivery(batch)
-        done = _existing(spark, output, batch_id)
-        if done is not None:
-            first = first.join(done.select("request_id"), "request_id", "left_anti")
+        for path in (output, quarantine):
+            done = _existing(spark, path, batch_id)
+            if done is not None:
+                earlier = done.select("request_id", F.col("received_at").alias("_seen"))
+                first = first.join(earlier, (first["request_id"] == earlier["request_id"])
+                                   & (earlier["_seen"] <= first["received_at"]), "left_anti")
         accepted, rejected = split_valid_requests(first)
         (rejected.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(quarantine))
@@ -111,8 +121,7 @@ def run_scoring_stream(spark: SparkSession, source: str, model, output: str, che
         (scored.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(output))
         written = spark.read.parquet(output).where(F.col("batch") == F.lit(batch_id))
-        A.log_predictions(written, prediction_log, ["transaction_id", "invoice_id", "buyer_id", "lender_id",
-                                                    "invoice_amount", "loan_amount"], f"stream-{batch_id}")
+        A.log_predictions(written, prediction_log, S.REQUEST_COLUMNS, f"stream-{batch_id}")
 
     writer = request_stream(spark, source, files_per_trigger).writeStream.foreachBatch(process) \
         .option("checkpointLocation", checkpoint)
@@ -120,9 +129,15 @@ def run_scoring_stream(spark: SparkSession, source: str, model, output: str, che
     return writer.start()
 
 
-def scoring_view(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.parquet(output).select("request_id", "final_score", "risk_band", "duplicate_score",
-                                             "graph_score")
+def scoring_view(spark: SparkSession, output: str, quarantine: str) -> DataFrame:
+    """The score of each request whose earliest delivery was accepted."""
+    scores = ["final_score", "risk_band", "duplicate_score", "graph_score"]
+    kinds = "final_score double, risk_band string, duplicate_score double, graph_score double"
+    scored = spark.read.schema(f"request_id string, received_at timestamp, {kinds}").parquet(output)
+    rejected = spark.read.schema("request_id string, received_at timestamp").parquet(quarantine)
+    both = scored.unionByName(rejected, allowMissingColumns=True)
+    return both.groupBy("request_id").agg(F.min_by(F.struct(*scores), "received_at").alias("s")) \
+        .select("request_id", "s.*").where("final_score is not null")
 
 
 def stream_folder(base: str, name: str) -> str:
