@@ -138,9 +138,9 @@ def identify_language(docs: DataFrame, labelled: DataFrame, training_texts: int
              pa.array([float(s) for _, score in found for s in score], pa.float64())], ["lang", "score"])
 
     letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    return docs.withColumn("found", predicted("text")) \
-        .withColumn("lang_pred", F.when(letters, F.col("found.lang")).otherwise(UNKNOWN)) \
-        .withColumn("score", F.when(letters, F.col("found.score")).otherwise(0.0)).drop("found")
+    found = predicted("text")
+    return docs.withColumns({"lang_pred": F.when(letters, found["lang"]).otherwise(UNKNOWN),
+                             "score": F.when(letters, found["score"]).otherwise(0.0)})
 
 
 def identify_document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txnrisk.llm.components import component_labels
-from txnrisk.llm.tables import read_table, saved
+from txnrisk.llm.tables import join_texts, read_table, saved
 from txnrisk.llm.words import WORD_BASE, RunHash, blocks, find_words, mix, windows
 
 SHINGLE_WORDS = 5
@@ -155,7 +155,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_column: str = "doc_id
         classes.select("member"), "member").dropDuplicates(["member"])
     pairs = saved(spark, _candidate_pairs(spark, representatives), "near-duplicate-pairs")
     ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = saved(spark, docs.join(ends, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    sets = saved(spark, join_texts(docs, ends, "doc_id", "left_semi").dropDuplicates(["doc_id"])
                  .select("doc_id", _shingle_bytes("text").alias("shingles")), "near-duplicate-sets")
     links = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left")), "a") \
         .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right")), "b") \

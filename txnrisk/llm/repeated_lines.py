@@ -78,11 +78,14 @@ def remove_repeated_lines(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
     A line's key is the line without white space at its ends and with A-Z lower-cased.  Keys of at least
     20 characters found in at least three documents stay only in the largest ``doc_id`` that holds them.
     A null or empty text is one empty line.  Rows with a null id keep all lines and count for none; rows
-    that repeat an id count as one document.  All other columns and all rows stay.
+    that repeat an id count as one document.  All other columns and all rows stay; input columns named like
+    the two new ones are replaced.
     """
     spark = docs.sparkSession
-    split = docs.withColumn("text_hash", F.xxhash64("text")) \
-        .withColumn("lines", F.split(F.coalesce("text", F.lit("")), "\n", -1))
+    docs = docs.drop("n_lines", "n_dropped")
+    split = docs.select("doc_id", F.struct(*[c for c in docs.columns if c != "text"]).alias("row"),
+                        F.xxhash64("text").alias("text_hash"),
+                        F.split(F.coalesce("text", F.lit("")), "\n", -1).alias("lines"))
     lines = saved(spark, _keyed_lines(split.select("doc_id", "text_hash", "lines").where("doc_id is not null")),
                   "document-lines")
     runs = LineRuns(spark)
@@ -98,7 +101,8 @@ def remove_repeated_lines(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
     kept = F.when(F.col("doc_id").isNull(), F.col("lines")).otherwise(
         F.transform(F.coalesce("places", F.array().cast("array<int>")), lambda i: F.get("lines", i)))
     return joined.withColumn("kept", kept).select(
-        *[F.array_join("kept", "\n").alias(c) if c == "text" else F.col(c) for c in docs.columns],
+        *[F.array_join("kept", "\n").alias(c) if c == "text" else F.col("row")[c].alias(c)
+          for c in docs.columns],
         F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size("kept")).cast("long").alias("n_dropped"))
 

@@ -25,9 +25,10 @@ def shuffle_into_shards(docs: DataFrame, shards: int = SHARDS, seed: int = 17,
     """All rows and columns in a random order, with ``shard`` and its gapless ``slot`` from 0.
 
     The same input files and seed give the same order.  Null texts and repeated rows are dealt like any
-    others.  The input may not have columns named ``shard`` or ``slot``.
+    others.  Input columns named ``shard`` or ``slot`` are replaced.
     """
     spark = docs.sparkSession
+    docs = docs.drop("shard", "slot")
     size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 64)).first()[0] or 0
     buckets = size // bucket_bytes + 1
     scattered = docs.select(F.monotonically_increasing_id().alias("place"), F.struct(*docs.columns).alias("row")) \
