@@ -26,7 +26,7 @@ from txnrisk.llm.words import ASCII_PUNCTUATION, blocks, find_words
 
 WINDOW, STRIDE, HIDDEN = 32, 24, 8
 #: The network is fitted on about this many texts of each label, however large the table is.
-TRAINING_TEXTS = 1_500
+TRAINING_TEXTS = 1_000
 #: A word or word part gets a vector of its own if this share of the training texts hold it, and three at least.
 LEAST_SHARE = 0.01
 #: Texts' worth of doubt about each word's share of toxic texts.
@@ -131,11 +131,13 @@ class ToxicityNetwork:
 
     def logits(self, rows: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Logit of each window, and the word with the most attention in it."""
-        out, worst, vectors = [np.zeros(0, np.float32)], [np.zeros(0, np.int64)], self.embed(rows)
+        out, worst = [np.zeros(0, np.float32)], [np.zeros(0, np.int64)]
         for a in range(0, len(start), 1024):
             places = start[a:a + 1024] + np.arange(WINDOW)[:, None]
             there = places < end[a:a + 1024]
-            logit, kept = self.run(np.take(vectors, np.where(there, places, rows.shape[1] - 1), axis=0), there)
+            low = start[a]  # windows come in the order of their words
+            vectors = self.embed(np.append(rows[:, low:end[a:a + 1024].max()], rows[:, -1:], axis=1))
+            logit, kept = self.run(np.take(vectors, np.where(there, places - low, len(vectors) - 1), axis=0), there)
             out.append(logit)
             worst.append(start[a:a + 1024] + kept[3].argmax(axis=0))
         return np.concatenate(out), np.concatenate(worst)
@@ -149,10 +151,10 @@ class ToxicityNetwork:
         return worst
 
 
-def _vocabulary(hashes: np.ndarray, text: np.ndarray, least_texts: float) -> np.ndarray:
+def _vocabulary(hashes: np.ndarray, first: np.ndarray, least_texts: float) -> np.ndarray:
     """Sorted hashes found in at least so many texts, or one that stands for nothing."""
-    pairs = np.unique(np.stack([hashes, text.astype(np.uint64)]), axis=1)
-    known, texts = np.unique(pairs[0], return_counts=True)
+    known, texts = np.unique(np.concatenate([np.unique(hashes[a:b]) for a, b in zip(first[:-1], first[1:])]),
+                             return_counts=True)
     known = known[texts >= least_texts]
     return known if len(known) else np.zeros(1, np.uint64)
 
@@ -162,7 +164,7 @@ def _log_odds(part: np.ndarray, owner: np.ndarray, toxic: np.ndarray, size: int)
 
     ``PRIOR`` texts in which both are equally likely pull rare words towards 0.
     """
-    used, text = np.unique(np.stack([part, owner]), axis=1)
+    text, used = np.divmod(np.unique(owner * size + part), size)
     shares = []
     for label in (0, 1):
         texts = (toxic == label).sum()
@@ -176,9 +178,12 @@ def _log_odds(part: np.ndarray, owner: np.ndarray, toxic: np.ndarray, size: int)
 def fit(texts: list[str], labels: list[int], seed: int = 1) -> ToxicityNetwork:
     """Fit the network on whole texts with labels 0 and 1, drawing both equally often."""
     rng = np.random.default_rng(seed)
-    parts, first = word_parts(pa.array(texts, pa.string()))
+    found = [word_parts(block) for block in blocks(pa.array(texts, pa.string()))]
+    parts = np.concatenate([np.zeros((_PARTS, 0), np.uint64), *(p for p, _ in found)], axis=1)
+    first = np.cumsum(np.concatenate([[0], *(np.diff(f) for _, f in found)])).astype(np.int64)
     owner = np.repeat(np.arange(len(texts)), np.diff(first))
-    vocabulary = [_vocabulary(hashes, owner, max(3, LEAST_SHARE * len(texts))) for hashes in parts]
+    vocabulary = [_vocabulary(hashes, first, max(3, LEAST_SHARE * len(texts))) for hashes in parts] if len(texts) else \
+        [np.zeros(1, np.uint64)] * _PARTS
     small = lambda *shape: rng.normal(0, 0.1, shape).astype(np.float32)
     net = ToxicityNetwork(vocabulary, [small(len(v) + 1, 6 * HIDDEN) for v in vocabulary],
                           small(HIDDEN, 3 * HIDDEN), small(HIDDEN, 3 * HIDDEN), small(2 * HIDDEN),
