@@ -221,6 +221,10 @@ def fit(texts: list[str], labels: list[int], seed: int = 1) -> ToxicityNetwork:
             places = begin + np.arange(WINDOW)[:, None]
             there = places < first[drawn + 1]
             x = rows[:, np.where(there, places, -1)]
+            # Some clean windows say each word many times over, as junk texts do.
+            said = np.arange(WINDOW) // rng.integers(4, WINDOW + 1)
+            stutter = slice(0, BATCH // 8)
+            x[:, :, stutter] = x[:, np.searchsorted(said, said), stutter]
             logit, (kept_ahead, kept_back, states, focus, pooled) = net.run(net.embed(x), there)
             error = (_sigmoid(logit) - y[drawn]) / BATCH
             to_pooled = error[:, None] * net.output
