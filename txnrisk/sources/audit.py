@@ -1,6 +1,6 @@
 """Append-only audit tables of training runs, predictions and dataset imports.
 
-Each log is a Parquet table partitioned by UTC day.  Appends are idempotent per
+Each log is a Parquet table partitioned by batch.  Appends are idempotent per
 ``batch_key``: a retried write replaces its own partition instead of adding a
 second copy, and events carry (created_at, batch key, ordinal) in place of an
 auto-increment id.
