@@ -10,7 +10,6 @@ four component scores, the fused score and band, reasons and duplicate matches.
 from __future__ import annotations
 
 import json
-import os
 from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
