@@ -55,20 +55,50 @@ def _lower(text):
     return re.sub("[A-Z]+", lambda m: m[0].lower(), text or "")
 
 
-def test_near_duplicates(docs, texts):
+def _near_duplicate_groups(texts):
+    """Shingle count and smallest reachable id of each text, by comparing all pairs."""
     sets = {}
     for i, t in texts.items():
         w = SPACE.findall(_lower(t))
         sets[i] = {tuple(w[k:k + 5]) for k in range(max(1, len(w) - 4))} if w else set()
-    group = {i: i for i in texts}
-    for _ in texts:
-        for a in texts:
-            for b in texts:
-                if sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
-                    group[a] = group[b] = min(group[a], group[b])
-    got = _by_id(near_duplicates.near_duplicates(docs))
-    assert {i: (r.n_shingles, r.component_id, r.kept) for i, r in got.items()} == \
-        {i: (len(sets[i]), group[i], group[i] == i) for i in texts}
+    links = [(a, b) for a in texts for b in texts
+             if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    group, before = {i: i for i in texts}, None
+    while group != before:
+        before = dict(group)
+        for a, b in links:
+            group[a] = group[b] = min(group[a], group[b])
+    return {i: (len(sets[i]), group[i], group[i] == i) for i in texts}
+
+
+def _found_groups(frame):
+    return {i: (r.n_shingles, r.component_id, r.kept) for i, r in _by_id(near_duplicates.near_duplicates(frame)).items()}
+
+
+def test_near_duplicates(docs, texts):
+    assert _found_groups(docs) == _near_duplicate_groups(texts)
+
+
+def test_near_duplicates_in_a_crowd(spark, monkeypatch):
+    """Versions of one text, many of them too far from its middle but close to each other."""
+    def edited(words, edits):
+        words = list(words)
+        for k in rng.sample(range(len(words)), edits):
+            words[k] = f"edit{rng.random()}"
+        return words
+
+    base = _prose(300).split(" ")
+    branches = [edited(base, n) for n in (6, 7, 8, 9, 10, 12)]
+    crowd = [" ".join(edited(start, rng.randint(0, 5))) for start in [base] * 40 + branches * 6]
+    texts = dict(enumerate(crowd))
+    expected = _near_duplicate_groups(texts)
+    assert 1 < len({g for _, g, _ in expected.values()}) < len(texts)
+    frame = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert _found_groups(frame) == expected
+    # With every shared band taken as crowded, and one central text in each, nothing else finds the other links.
+    monkeypatch.setattr(near_duplicates, "SMALL_GROUP", 1)
+    monkeypatch.setattr(near_duplicates, "CENTRES", 1)
+    assert _found_groups(frame) == expected
 
 
 def test_components_of_a_chain(spark):

@@ -10,6 +10,9 @@
 5. A pair whose estimated similarity, corrected for chance collisions, is far too low is dropped; the
    others are decided by exact intersection of the whole sets.
 6. Connected components of the links give each document its smallest reachable ``doc_id``.
+7. Members of a crowded band that are still apart may be linked with each other though not with a central
+   one.  Their rarest shingles propose these pairs, and none can be missed: sets that are similar enough
+   share one of the few shingles that come first in any common order.
 """
 
 from __future__ import annotations
@@ -116,15 +119,19 @@ def _confirm(percent: int):
     return confirmed
 
 
-def _candidate_pairs(spark: SparkSession, classes: DataFrame) -> DataFrame:
-    """Distinct pairs (a < b) of classes that share a band."""
+def _shared_bands(spark: SparkSession, classes: DataFrame) -> DataFrame:
+    """``band, member, n`` of every band that ``n`` > 1 classes have."""
     bands = classes.select("member", F.explode("bands").alias("band"))
     shared = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
-    rows = saved(spark, bands.join(shared, "band"), "near-duplicate-bands")
-    few = rows.where(F.col("n") <= SMALL_GROUP)
+    return saved(spark, bands.join(shared, "band"), "near-duplicate-bands")
+
+
+def _candidate_pairs(bands: DataFrame) -> DataFrame:
+    """Distinct pairs (a < b) of classes that share a band; in a crowded band, only those with a central class."""
+    few = bands.where(F.col("n") <= SMALL_GROUP)
     pairs = few.select("band", F.col("member").alias("a")) \
         .join(few.select("band", F.col("member").alias("b")), "band").where("a < b").select("a", "b")
-    many = rows.where(F.col("n") > SMALL_GROUP)
+    many = bands.where(F.col("n") > SMALL_GROUP)
     # A member that shares many bands with many others lies in the middle of its group.
     central = many.join(many.groupBy("member").agg(F.sum("n").alias("weight")), "member") \
         .withColumn("part", F.pmod(F.xxhash64("member"), F.lit(CENTRES)))
@@ -136,6 +143,59 @@ def _candidate_pairs(spark: SparkSession, classes: DataFrame) -> DataFrame:
     return pairs.union(starred).distinct()
 
 
+def _confirmed_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose whole shingle sets are similar enough."""
+    return pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left")), "a") \
+        .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right")), "b") \
+        .where(_confirm(percent)("left", "right")).drop("left", "right")
+
+
+@F.arrow_udf(T.ArrayType(T.LongType()))
+def _shingle_list(shingles: pa.Array) -> pa.Array:
+    return pa.array([np.frombuffer(v.as_buffer(), np.int64) for v in shingles], pa.list_(pa.int64()))
+
+
+def _pairs_apart(spark: SparkSession, bands: DataFrame, sets: DataFrame, labels: DataFrame,
+                 percent: int) -> DataFrame:
+    """``a, b, group_a, group_b``: all pairs of different groups in crowded bands that can be similar enough.
+
+    Each set is put in order, rarest shingle first.  If two sets share ``o`` shingles, the first shared one
+    has at least ``o - 1`` behind it in both, which bounds its position by the similarity asked for.
+    """
+    many = bands.where(F.col("n") > SMALL_GROUP).join(labels.withColumnRenamed("node", "member"), "member", "left") \
+        .select("band", "member", F.coalesce("component", "member").alias("group"))
+    split = many.groupBy("band").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least < most")
+    crowd = many.join(split, "band", "left_semi").select("member", "group").distinct()
+    shingles = saved(spark, sets.join(crowd, sets["doc_id"] == crowd["member"]).select(
+        "member", "group", (F.octet_length("shingles") / 8).cast("long").alias("size"),
+        F.explode(_shingle_list("shingles")).alias("shingle")), "crowded-shingles")
+    spread = shingles.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1")
+    # Shingles of one text alone come first, and can be left out once they are counted.
+    shared = shingles.join(spread, "shingle").groupBy("member", "group", "size") \
+        .agg(F.array_sort(F.collect_list(F.struct("texts", "shingle"))).alias("shared")) \
+        .withColumn("alone", F.col("size") - F.size("shared"))
+    longest = F.floor((100 - percent) * F.col("size") / 100) + 1 - F.col("alone")
+    heads = shared.select("member", "group", "size", "alone", F.posexplode(
+        F.slice("shared", 1, F.greatest(longest, F.lit(0)).cast("int"))).alias("k", "s")) \
+        .select("member", "group", "size", (F.col("size") - F.col("alone") - F.col("k")).alias("left"),
+                F.col("s.shingle").alias("shingle"))
+    # Most texts with a common shingle are in one group already; these are never paired with each other.
+    weights = crowd.groupBy("group").agg(F.count("*").alias("weight"))
+    heads = saved(spark, heads.join(weights, "group"), "crowded-heads")
+    largest = heads.groupBy("shingle").agg(F.max(F.struct("weight", "group"))["group"].alias("largest"))
+    heads = heads.join(largest, "shingle").withColumn("main", F.col("group") == F.col("largest"))
+    small = heads.where((100 + percent) * F.col("left") >= 2 * percent * F.col("size"))
+
+    def meet(x: DataFrame, y: DataFrame) -> DataFrame:
+        return x.alias("x").join(y.alias("y"), "shingle").where(
+            (F.col("x.group") != F.col("y.group")) & (F.col("x.size") <= F.col("y.size"))
+            & ((100 + percent) * F.least("x.left", "y.left") >= percent * (F.col("x.size") + F.col("y.size")))) \
+            .select(F.col("x.member").alias("a"), F.col("y.member").alias("b"),
+                    F.col("x.group").alias("group_a"), F.col("y.group").alias("group_b"))
+
+    return meet(small.where("not main"), heads).union(meet(small.where("main"), heads.where("not main"))).distinct()
+
+
 def near_duplicates(docs: DataFrame, percent: int = 85, id_column: str = "doc_id",
                     text_column: str = "text") -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of ``percent`` per cent or more.
@@ -153,16 +213,18 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_column: str = "doc_id
         .agg(F.min("doc_id").alias("member"))
     representatives = signed.select(F.col("doc_id").alias("member"), "bands").join(
         classes.select("member"), "member").dropDuplicates(["member"])
-    pairs = saved(spark, _candidate_pairs(spark, representatives), "near-duplicate-pairs")
+    bands = _shared_bands(spark, representatives)
+    pairs = saved(spark, _candidate_pairs(bands), "near-duplicate-pairs")
     ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sets = saved(spark, join_texts(docs, ends, "doc_id", "left_semi").dropDuplicates(["doc_id"])
                  .select("doc_id", _shingle_bytes("text").alias("shingles")), "near-duplicate-sets")
-    links = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left")), "a") \
-        .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right")), "b") \
-        .where(_confirm(percent)("left", "right")).select("a", "b")
-    labels = component_labels(spark, links)
+    labels = component_labels(spark, _confirmed_links(pairs, sets, percent).select("a", "b"))
+    apart = _confirmed_links(_pairs_apart(spark, bands, sets, labels, percent), sets, percent)
+    merged = component_labels(spark, apart.select(F.col("group_a").alias("a"), F.col("group_b").alias("b")).distinct())
     members = classes.join(labels, classes["member"] == labels["node"], "left") \
-        .select("set_key", "set_check", F.coalesce("component", "member").alias("group_id"))
+        .select("set_key", "set_check", F.coalesce("component", "member").alias("first_group")) \
+        .join(merged, F.col("first_group") == merged["node"], "left") \
+        .select("set_key", "set_check", F.coalesce(merged["component"], "first_group").alias("group_id"))
     return signed.drop("bands").join(members, ["set_key", "set_check"], "left") \
         .withColumn("component_id", F.when(F.col("n_shingles") > 0, F.col("group_id")).otherwise(F.col("doc_id"))) \
         .select("doc_id", "n_shingles", "component_id",
