@@ -29,6 +29,28 @@ def test_sample_exact_sizes_and_partitioning(spark, sf0001):
     assert set(_keys(w)) <= set(_keys(hist))
 
 
+def test_samples_do_not_depend_on_files(spark, sf0001, tmp_path):
+    """One file, five files and a partitioned folder give the same rows; repeated rows keep apart."""
+    rows = spark.read.parquet(f"{sf0001}/financing_requests.parquet")
+    rows = rows.union(rows.limit(30)).union(rows.limit(30))
+    layouts = {"one": rows.coalesce(1).write, "five": rows.repartition(5).write,
+               "folders": rows.repartition(3).write.partitionBy("is_fraud")}
+    found = []
+    for name, writer in layouts.items():
+        writer.parquet(f"{tmp_path}/{name}/financing_requests.parquet")
+        hist = load_history(spark, f"{tmp_path}/{name}", with_row_key=True)
+        split = TS.stratified_split(spark, f"{tmp_path}/{name}")
+        assert hist.select(ROW_KEY).distinct().count() == hist.count() == split.count() == rows.count()
+        found.append([sorted(map(str, frame.collect())) for frame in (
+            hist, split, TS.sample_exact(spark, f"{tmp_path}/{name}"), TS.shuffle_limit(spark, f"{tmp_path}/{name}"))])
+    assert found[0] == found[1] == found[2]
+
+
+def test_hybrid_report(spark):
+    rows = spark.createDataFrame([(0, "legit"), (1, "odd"), (0, "legit")], "is_fraud int, fraud_type string")
+    assert [tuple(r) for r in TS.hybrid_report(rows).collect()] == [(0, "legit", 2), (1, "odd", 1)]
+
+
 def test_split_quotas_largest_remainder():
     assert SA.split_quotas({0: 7922, 1: 1078}) == {0: 1584, 1: 216}
     assert SA.split_quotas({0: 1, 1: 1}) == {0: 1, 1: 0}

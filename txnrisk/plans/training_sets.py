@@ -89,12 +89,13 @@ def build_hybrid_training_set(spark: SparkSession, data_dir: str, rows: int | No
                               fraud_ratio: float = 0.14, seed: int = DEFAULT_SEED) -> DataFrame:
     """Job: relabel the history as legit, inject the three patterns, shuffle, truncate, write.
 
-    The counts per fraud type of the written table are its report.
+    The rows per fraud type are written beside the table, as ``report``.
     """
     base = load_history(spark, data_dir, with_row_key=True)
     rows = rows if rows is not None else base.count() // 2
     out = scratch_path(spark, "hybrid_training_set")
-    hybrid = _write(AG.build_hybrid(base, rows, fraud_ratio, seed), out)
+    hybrid = _write(AG.build_hybrid(base, rows, fraud_ratio, seed), f"{out}/rows")
+    _write(hybrid_report(hybrid), f"{out}/report")
     return hybrid.select("transaction_id", "invoice_id", "lender_id", "supplier_id", "loan_amount", "is_fraud",
                          "fraud_type")
 
