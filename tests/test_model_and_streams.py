@@ -37,9 +37,11 @@ def test_scores_are_valid(spark, sf0001, fitted):
 
 
 def test_reload_scores_identically(spark, sf0001, fitted):
+    fitted.record_metrics(fitted.training_metrics())
     req = R.load_requests(spark, sf0001)
     before = fitted.score(req, with_matches=False).toPandas().sort_values("request_id").reset_index(drop=True)
     again = RiskModel.load(spark.newSession(), fitted.path)
+    assert again.meta["metrics"] == fitted.meta["metrics"] and again.meta["metrics"]["roc_auc"] >= 0.9
     after = again.score(req, with_matches=False).toPandas().sort_values("request_id").reset_index(drop=True)
     pd.testing.assert_frame_equal(before[["request_id", "final_score", "risk_band", "classifier_score",
                                           "anomaly_score"]],

@@ -27,6 +27,7 @@ from txnrisk.operators import decision as X
 from txnrisk.operators import duplicates as D
 from txnrisk.operators import features as FE
 from txnrisk.operators import graph as G
+from txnrisk.operators import metrics as M
 from txnrisk.operators import profiles as P
 from txnrisk.session import scratch_path
 
@@ -209,6 +210,11 @@ class RiskModel:
         spark.createDataFrame([(json.dumps(self.meta),)], "meta string").coalesce(1) \
             .write.mode("overwrite").text(f"{self.path}/meta")
 
+    def training_metrics(self) -> dict:
+        """How well the classifier ranks the labelled rows that it was fitted on."""
+        rows = self.state.history.sparkSession.read.parquet(f"{self.path}/train_features")
+        return M.validation_metrics(self.classifier.probability(rows), "classifier_raw", "is_fraud")
+
     def record_metrics(self, metrics: dict) -> None:
         self.meta["metrics"] = dict(metrics)
         self.save_meta()

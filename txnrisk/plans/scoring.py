@@ -3,6 +3,8 @@ model fitting, reloading, batch scoring and train-and-validate."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -154,7 +156,7 @@ def _model_summary(spark: SparkSession, model: RiskModel) -> DataFrame:
 def reload_fitted_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit, save, reload in a fresh session and score; scores equal the original model's."""
     model = fit_model(load_history(spark, data_dir, with_row_key=True), spark)
-    model.record_metrics({"rows": float(model.meta["rows"])})
+    model.record_metrics(model.training_metrics())
     other = spark.newSession()
     reloaded = RiskModel.load(other, model.path)
     req = load_requests(other, data_dir)
@@ -177,16 +179,26 @@ def score_request_batch(spark: SparkSession, model: RiskModel, raw: DataFrame, l
     return scored.select(*PREDICTION_COLUMNS)
 
 
-def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Batch job: fit on the history, validate and score incoming requests, log predictions."""
+def score_requests(spark: SparkSession, data_dir: str, log_path: str | None = None,
+                   quarantine_path: str | None = None, batch_key: str | None = None) -> DataFrame:
+    """Batch job: fit on the history, validate and score incoming requests, log predictions.
+
+    Name ``log_path`` and ``quarantine_path`` to keep one log over many runs; without them each run writes
+    its own.  A run that repeats a ``batch_key`` replaces that batch; by default every run is a new batch.
+    """
     model = fit_model(load_history(spark, data_dir, with_row_key=True), spark)
     out = scratch_path(spark, "score_requests")
-    return score_request_batch(spark, model, load_raw_requests(spark, data_dir), f"{out}/prediction_events",
-                               f"{out}/quarantine", "batch-0")
+    return score_request_batch(spark, model, load_raw_requests(spark, data_dir),
+                               log_path or f"{out}/prediction_events", quarantine_path or f"{out}/quarantine",
+                               batch_key or uuid.uuid4().hex)
+
 
+def train_and_validate(spark: SparkSession, data_dir: str, seed: int = 42, log_path: str | None = None,
+                       source_name: str = "hybrid") -> DataFrame:
+    """Split 80/20, fit, score the holdout, measure, refit on everything, save and log the run.
 
-def train_and_validate(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    """Split 80/20, fit, score the holdout, measure, refit on everything, save and log the run."""
+    Runs that name the same ``log_path`` append to one log, each under its ``source_name``.
+    """
     split = _split_history(spark, data_dir, seed)
     train = split.where(F.col("split") == "train").drop("split")
     test = split.where(F.col("split") == "test").drop("split")
@@ -199,7 +211,7 @@ def train_and_validate(spark: SparkSession, data_dir: str, seed: int = 42) -> Da
     final = fit_model(full, spark, "risk_model")
     final.record_metrics(metrics)
     counts = full.agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("is_fraud") == 1).alias("fraud")).first()
-    A.log_training_run(spark, scratch_path(spark, "training_runs"), "hybrid", final.path, counts["rows"],
+    A.log_training_run(spark, log_path or scratch_path(spark, "training_runs"), source_name, final.path, counts["rows"],
                        counts["fraud"], metrics)
     cols = ["roc_auc", "average_precision", "precision_at_top_10pct", "recall_at_top_10pct", "fraud_rate"]
     return spark.createDataFrame([(int(counts["rows"]), int(counts["fraud"]), *[float(metrics[c]) for c in cols])],
