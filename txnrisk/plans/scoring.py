@@ -58,8 +58,8 @@ def rule_reason_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _split_history(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     folder = scratch_path(spark, "split")
-    split = stratified_split(load_history(spark, data_dir, with_row_key=True), "is_fraud", seed=seed)
-    return _write(split, folder)
+    keyed = _write(load_history(spark, data_dir, with_row_key=True), f"{folder}/keyed")
+    return _write(stratified_split(keyed, "is_fraud", seed=seed), f"{folder}/split")
 
 
 def _fit_classifier_on_split(spark: SparkSession, data_dir: str, kind: str, **kwargs) -> DataFrame:

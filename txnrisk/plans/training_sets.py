@@ -21,9 +21,18 @@ from txnrisk.sources.tables import ROW_KEY, read_parquet
 DEFAULT_SEED = 42
 
 
+def _keyed(rows: DataFrame) -> DataFrame:
+    """Write rows with their keys once: sampling reads a table several times, and keys cost a shuffle."""
+    return _write(rows, scratch_path(rows.sparkSession, "keyed_rows"))
+
+
+def _keyed_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _keyed(load_history(spark, data_dir, with_row_key=True))
+
+
 def sample_exact(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, replace: bool = False) -> DataFrame:
     """ceil(rows / 10) seeded rows of the canonical history."""
-    hist = load_history(spark, data_dir, with_row_key=True)
+    hist = _keyed_history(spark, data_dir)
     n = math.ceil(hist.count() / 10)
     out = SA.sample_exact(hist, n, seed, replace)
     return out.select("transaction_id", "invoice_id", "lender_id", "loan_amount", "is_fraud")
@@ -31,7 +40,7 @@ def sample_exact(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, r
 
 def sample_by_label(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Quota floor(rows / 4) of wallet transfers at fraud ratio 0.18, drawn per label."""
-    w = read_table(spark, data_dir, "wallet_transfers", with_row_key=True)
+    w = _keyed(read_table(spark, data_dir, "wallet_transfers", with_row_key=True))
     quota = w.count() // 4
     out = SA.sample_by_label(w, "isFraud", quota, 0.18, seed)
     return out.select("step", "type", "amount", "nameOrig", "nameDest", "isFraud")
@@ -46,19 +55,19 @@ def oversample_to_quota(spark: SparkSession, data_dir: str, seed: int = DEFAULT_
 
 def shuffle_limit(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """A seeded permutation of the history, first floor(rows / 2) rows with positions."""
-    hist = load_history(spark, data_dir, with_row_key=True)
+    hist = _keyed_history(spark, data_dir)
     out = SA.shuffle_limit(hist, hist.count() // 2, seed)
     return out.select("position", "transaction_id", "invoice_id", "is_fraud")
 
 
 def stratified_split(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """80/20 split of the history keeping each label's share."""
-    out = SA.stratified_split(load_history(spark, data_dir, with_row_key=True), "is_fraud", seed)
+    out = SA.stratified_split(_keyed_history(spark, data_dir), "is_fraud", seed)
     return out.select("transaction_id", "invoice_id", "is_fraud", "split")
 
 
 def _legit_base(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_history(spark, data_dir, with_row_key=True).where(F.col("is_fraud") == 0)
+    return _keyed_history(spark, data_dir).where(F.col("is_fraud") == 0)
 
 
 def _inject(spark: SparkSession, data_dir: str, divisor: int, maker, seed: int) -> DataFrame:
@@ -91,7 +100,7 @@ def build_hybrid_training_set(spark: SparkSession, data_dir: str, rows: int | No
 
     The rows per fraud type are written beside the table, as ``report``.
     """
-    base = load_history(spark, data_dir, with_row_key=True)
+    base = _keyed_history(spark, data_dir)
     rows = rows if rows is not None else base.count() // 2
     out = scratch_path(spark, "hybrid_training_set")
     hybrid = _write(AG.build_hybrid(base, rows, fraud_ratio, seed), f"{out}/rows")
@@ -164,9 +173,9 @@ def blend_training_sources(spark: SparkSession, data_dir: str, total_rows: int |
                               ("paysim", ["wallet_transfers"], "mobile_money")]:
         prepare_dataset(spark, key, [table_path(data_dir, t) for t in tables], f"{work}/{name}",
                         f"{work}/dataset_imports")
-    sources = {"hybrid": load_history(spark, data_dir, with_row_key=True)}
+    sources = {"hybrid": _keyed_history(spark, data_dir)}
     for name in ("crypto", "card", "mobile_money"):
-        sources[name] = read_parquet(spark, f"{work}/{name}", with_row_key=True)
+        sources[name] = _keyed(read_parquet(spark, f"{work}/{name}", with_row_key=True))
     total = total_rows if total_rows is not None else sources["hybrid"].count()
     quotas = allocate_rows(total, BLEND_PLAN)
     ratios = {n: r for n, _, r in BLEND_PLAN}
