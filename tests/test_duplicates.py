@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from txnrisk.operators import duplicates as D
 from txnrisk.operators.normalize import normalize_transactions
 from txnrisk.plans.inputs import load_history, load_requests
-from txnrisk.sources.tables import ROW_KEY
 
 
 def brute_force(spark, requests, history, k=3):
@@ -15,7 +14,7 @@ def brute_force(spark, requests, history, k=3):
     req = D.request_identities(requests, D.vocabulary(history)).toPandas()
     y = hist[[f"h_{c}" for c in D.NUM_FIELDS]].to_numpy()
     hn = hist["h_norm"].to_numpy()
-    tie = list(zip(hist.h_transaction_id, hist.h_lender_id, hist.h_invoice_id, hist.h_fraud_type, hist.h_row_key))
+    tie = list(zip(hist.h_transaction_id, hist.h_lender_id, hist.h_invoice_id, hist.h_fraud_type))
     out = {}
     for r in req.itertuples():
         m = np.zeros(len(hist))
@@ -40,7 +39,7 @@ def check_exact(got, want):
 @pytest.mark.parametrize("folder", ["sf0001", "odd_dir"])
 def test_blocked_search_equals_brute_force(spark, request, folder):
     data = request.getfixturevalue(folder)
-    hist = load_history(spark, data, with_row_key=True)
+    hist = load_history(spark, data)
     req = load_requests(spark, data)
     got = D.nearest_trades(req, hist).toPandas()
     check_exact(got, brute_force(spark, req, hist))
@@ -53,8 +52,7 @@ def _canonical(spark, rows):
 
 
 def test_small_history_zero_vector_and_unseen_values(spark):
-    hist = _canonical(spark, [("t2", "i1", "B", "S", "L", "10", "5"), ("t1", "i2", "B", "S", "L2", "10", "5")]) \
-        .withColumn(ROW_KEY, F.col("transaction_id"))
+    hist = _canonical(spark, [("t2", "i1", "B", "S", "L", "10", "5"), ("t1", "i2", "B", "S", "L2", "10", "5")])
     req = (spark.createDataFrame([("r1", "x", "y", "z", "w", "0", "0", "0", "0", "1"),
                                   ("r2", "i1", "B", "S", "L", "10", "5", None, None, None)],
                                  "request_id string, invoice_id string, buyer_id string, supplier_id string, "
@@ -71,6 +69,25 @@ def test_small_history_zero_vector_and_unseen_values(spark):
     check_exact(got, brute_force(spark, req, hist, k=2))
 
 
+def test_ties_of_large_amounts_and_many_equal_trades(spark):
+    # Made-up trades.  With amounts in the millions, differing texts change the cosine by less than 1e-12.
+    rows = [(f"t{i:03d}", f"i{i}", "B", "S", "L", "1000", "5000") for i in range(40, 0, -1)]
+    rows += [("same", "i", "B", "S", "L", "10", "7")] * 400 + [("twin", "i", "B", "S", "L", "10", "7")]
+    rows += [(f"u{i}", f"j{i}", "B", "S", "L", str(i), "9") for i in range(1, 60)]
+    hist = _canonical(spark, rows)
+    from txnrisk.operators.normalize import normalize_requests
+    req = normalize_requests(spark.createDataFrame(
+        [("big", "t", "zz", "B", "S", "L", "1000", "5000"), ("copy", "t", "i", "B", "S", "L", "10", "7"),
+         ("far", "t", "zz", "B", "S", "L", "1", "900000")],
+        "request_id string, transaction_id string, invoice_id string, buyer_id string, supplier_id string, "
+        "lender_id string, quantity string, unit_price string"))
+    got = D.nearest_trades(req, hist, leaf_rows=8).orderBy("rank").toPandas()
+    assert list(got[got.request_id == "big"].transaction_id) == ["t001", "t002", "t003"]
+    assert list(got[got.request_id == "copy"].transaction_id) == ["same"] * 3
+    want = brute_force(spark, req.where("request_id = 'far'"), hist)["far"]
+    assert np.allclose(got[got.request_id == "far"].similarity, [c for _, c in want], rtol=0, atol=1e-12)
+
+
 def test_duplicate_score_and_matches(spark, sf0001):
     from txnrisk.plans import duplicates as DP
     scores = DP.duplicate_score(spark, sf0001).toPandas()

@@ -6,17 +6,19 @@ to history and numbers x, y:
 
     cos = (m + x.y) / (sqrt(k + x.x) * sqrt(7 + y.y))
 
-Search blocks on a grid over three coordinates of the unit vectors (unit price,
-loan, term).  A history row outside the request's 3x3x3 neighbouring cells
-differs by more than the cell width w in one coordinate, so its cosine is below
-1 - w^2 / 2.  A request whose k-th best candidate reaches that bound is final;
-the others retry with a wider grid.  Each round is an equi-join on the cell id
-followed by a per-request top-k (Spark limits each group before the shuffle).
+The numbers of a trade, divided by its norm, are a point, and a squared distance d
+between two such points bounds the cosine: cos <= 1 - d / 2.  The history is cut into
+a search tree: a cell of more than ``LEAF_ROWS`` trades is split at the quantiles of
+its widest coordinate, level by level, one aggregation each.  A request first meets
+the trades of its own cell; the k-th best of them sets the radius within which better
+ones can lie, and the second pass visits the cells that reach into that radius.
+Every step is an equi-join on the cell, so a request meets a bounded number of trades
+per visited cell however long the history is.
 """
 
 from __future__ import annotations
 
-import itertools
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,8 +28,14 @@ from txnrisk.session import scratch_path
 
 TEXT_FIELDS = ["buyer_id", "supplier_id", "lender_id", "product_id", "invoice_id", "channel", "currency"]
 NUM_FIELDS = ["n_qty", "n_price", "n_amount", "n_loan", "n_term"]
-GRID_FIELDS = ["n_qty", "n_price", "n_loan", "n_term"]
-TIE_ORDER = ["h_transaction_id", "h_lender_id", "h_invoice_id", "h_fraud_type", "h_row_key"]
+TIE_ORDER = ["h_transaction_id", "h_lender_id", "h_invoice_id", "h_fraud_type"]
+#: A cell with more trades is split, into at most FANOUT cells.
+LEAF_ROWS = 256
+FANOUT = 16
+#: Deepest level whose cell numbers fit a long.
+MAX_LEVELS = 14
+#: Similarities closer than this are ties.
+TIE = 1e-12
 
 
 def identity_numbers() -> dict:
@@ -49,7 +57,6 @@ def _dot(a: str, b: str) -> F.Column:
 def history_identities(history: DataFrame) -> DataFrame:
     """History rows (each a separate trade, repeats included) as identities with their norm."""
     h = history.select(
-        F.col("row_key").alias("h_row_key"),
         F.col("transaction_id").alias("h_transaction_id"),
         F.col("fraud_type").alias("h_fraud_type"),
         *[F.col(c).alias(f"h_{c}") for c in TEXT_FIELDS],
@@ -80,160 +87,128 @@ def _similarity() -> F.Column:
     return (m.cast("double") + _dot("q_", "h_")) / (F.col("q_norm") * F.col("h_norm"))
 
 
-def _cells(prefix: str, width: float) -> list:
-    norm = F.col(f"{prefix}norm")
-    return [F.floor(F.col(f"{prefix}{c}") / norm / F.lit(width)).cast("long").alias(f"cell_{i}")
-            for i, c in enumerate(GRID_FIELDS)]
+def _point(prefix: str) -> F.Column:
+    """The numbers of a trade divided by its norm."""
+    return F.array(*[F.col(f"{prefix}{c}") / F.col(f"{prefix}norm") for c in NUM_FIELDS])
 
 
-def _top_k(cands: DataFrame, hist: DataFrame, k: int, prune: bool = False) -> DataFrame:
-    """Best k candidates per request, ties broken by (transaction id, lender, invoice, fraud type).
+def _descend(rows: DataFrame, levels: list[DataFrame]) -> DataFrame:
+    """Add ``cell``: one row for each cell of the tree that ``point`` +- ``radius`` reaches."""
+    rows = rows.withColumn("cell", F.lit(0).cast("long"))
+    for cuts in levels:
+        here = F.element_at("point", F.col("axis"))
+        first = F.size(F.filter("cuts", lambda c: c < here - F.col("radius")))
+        last = F.size(F.filter("cuts", lambda c: c < here + F.col("radius")))
+        reached = F.transform(F.sequence(first, last),
+                              lambda i: F.col("cell") * F.lit(FANOUT) + F.lit(1) + i.cast("long"))
+        rows = (rows.join(cuts, "cell", "left")
+                .withColumn("_next", F.explode(F.when(F.col("cuts").isNull(), F.array("cell")).otherwise(reached)))
+                .drop("cell", "axis", "cuts").withColumnRenamed("_next", "cell"))
+    return rows
 
-    The per-request sort runs on narrow (request, similarity, history index) rows and keeps
-    rows tied with the k-th similarity; only those few rows fetch the tie-break fields.
-    """
-    # Similarities closer than 1e-12 are ties.
-    narrow = cands.select("request_id", F.round("similarity", 12).alias("similarity"), "h_idx")
-    if prune:
-        narrow = _prune_below_kth(narrow, k)
-    by_sim = Window.partitionBy("request_id").orderBy(F.desc("similarity"))
-    tied = narrow.withColumn("_r", F.rank().over(by_sim)).where(F.col("_r") <= k).drop("_r")
-    fields = hist.select("h_idx", *TIE_ORDER)
-    full = tied.join(fields, "h_idx")
-    exact = Window.partitionBy("request_id").orderBy(F.desc("similarity"), *TIE_ORDER)
-    return full.withColumn("rank", F.row_number().over(exact)).where(F.col("rank") <= k)
-
-
-def _prune_below_kth(narrow: DataFrame, k: int) -> DataFrame:
-    """Drop candidates that cannot be among a request's best k, without sorting.
-
-    The maxima of k disjoint slices of a request's candidates belong to k distinct
-    candidates, so their minimum is at most the k-th best.  A hash aggregate computes it;
-    rows below it are dropped before the per-request sort.
+
+def _split_at_quantiles(axis: int) -> F.Column:
+    """Cuts of a cell along one coordinate, led by their spread."""
+    quantiles = F.col(f"p{axis}")
+    return F.struct((F.element_at(quantiles, -1) - F.element_at(quantiles, 1)).alias("spread"),
+                    F.lit(axis).alias("axis"),
+                    F.array_distinct(F.filter(quantiles, lambda c: c < F.col(f"m{axis}"))).alias("cuts"))
+
+
+def _search_tree(points: DataFrame, folder: str, leaf_rows: int) -> list[DataFrame]:
+    """The splits of each level, as tables (cell, axis, cuts).
+
+    Cuts are values that occur in the cell and lie below its maximum, so no cell is empty.
+    A cell whose points are all equal stays whole.
     """
-    slices = (narrow.groupBy("request_id", F.pmod(F.col("h_idx"), F.lit(k)).alias("_slice"))
-              .agg(F.max("similarity").alias("_m"))
-              .groupBy("request_id").agg(F.min("_m").alias("_floor"), F.count(F.lit(1)).alias("_slices")))
-    return (narrow.join(slices, "request_id")
-            .where((F.col("_slices") < k) | (F.col("similarity") >= F.col("_floor")))
-            .select("request_id", "similarity", "h_idx"))
+    spark = points.sparkSession
+    shares = F.array(*[F.lit(i / FANOUT) for i in range(1, FANOUT)])
+    axes = range(1, len(NUM_FIELDS) + 1)
+    levels: list[DataFrame] = []
+    first_cell = 0
+    while len(levels) < MAX_LEVELS:
+        stats = (_descend(points, levels).where(F.col("cell") >= first_cell).groupBy("cell").agg(
+            F.count(F.lit(1)).alias("n"),
+            *[F.percentile_approx(F.element_at("point", F.lit(i)), shares, 1000).alias(f"p{i}") for i in axes],
+            *[F.max(F.element_at("point", F.lit(i))).alias(f"m{i}") for i in axes]).where(F.col("n") > leaf_rows))
+        splits = F.filter(F.array(*[_split_at_quantiles(i) for i in axes]), lambda s: F.size(s["cuts"]) > 0)
+        path = f"{folder}/level_{len(levels)}"
+        (stats.select("cell", F.array_max(splits).alias("s")).where("s is not null")
+         .select("cell", "s.axis", "s.cuts").write.parquet(path))
+        cuts = spark.read.parquet(path)
+        if cuts.isEmpty():
+            break
+        levels.append(cuts)
+        first_cell = first_cell * FANOUT + 1
+    return levels
 
 
-def _output(ranked: DataFrame, *extra: str) -> DataFrame:
+def _best(candidates: DataFrame, k: int) -> DataFrame:
+    """The k best candidates of each request, numbered from 1."""
+    order = Window.partitionBy("request_id").orderBy(F.desc("similarity"), *TIE_ORDER)
+    return candidates.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+
+
+def _output(ranked: DataFrame) -> DataFrame:
     return ranked.select(
         "request_id", F.col("rank").cast("int").alias("rank"), F.col("h_transaction_id").alias("transaction_id"),
         F.col("h_invoice_id").alias("invoice_id"), F.col("h_lender_id").alias("lender_id"),
-        F.col("h_fraud_type").alias("fraud_type"), "similarity", *extra)
+        F.col("h_fraud_type").alias("fraud_type"), "similarity")
+
 
+def _distinct_trades(history: DataFrame, k: int) -> DataFrame:
+    """Identities of the history; of trades with equal identities, the first k in tie order."""
+    rows = history_identities(history)
+    same = Window.partitionBy(*[f"h_{c}" for c in TEXT_FIELDS + NUM_FIELDS]).orderBy(*TIE_ORDER)
+    return rows.withColumn("_copy", F.row_number().over(same)).where(F.col("_copy") <= k).drop("_copy")
 
-def nearest_trades(requests: DataFrame, history: DataFrame, k: int = 3, start_width: float = 2e-3,
-                   growth: float = 2.0, exact: bool = True,
-                   full_scan_pairs: int = 20_000_000) -> DataFrame:
+
+def nearest_trades(requests: DataFrame, history: DataFrame, k: int = 3, reach: float = 1.0,
+                   leaf_rows: int = LEAF_ROWS) -> DataFrame:
     """The k most similar history trades per request, best first (ties: transaction id,
-    lender, invoice, fraud type).  ``exact=False`` accepts the first round that finds k
-    candidates, which may miss better neighbours but needs fewer rounds.
+    lender, invoice, fraud type).  ``reach`` is the share of the radius in question that is
+    searched: the result is exact at 1, and below it may miss trades near the edge.
 
-    ``history`` needs a ``row_key`` column; ``requests`` one row per ``request_id``.
-    Once the unfinished requests times the history rows fall below
-    ``full_scan_pairs``, the last round compares them with every history row.
+    ``requests`` has one row per ``request_id``.
     """
     spark = requests.sparkSession
     folder = scratch_path(spark, "nearest_trades")
-    # A compact index per history row, so the per-request sort carries a number, not strings.
-    hist = history_identities(history).withColumn("h_idx", F.monotonically_increasing_id())
-    hist_path = f"{folder}/history"
-    hist.write.mode("overwrite").parquet(hist_path)
-    hist = spark.read.parquet(hist_path)
-    n_hist = hist.count()
-    k = min(k, n_hist)
-    empty = spark.createDataFrame([], "request_id string, rank int, transaction_id string, invoice_id string, "
-                                      "lender_id string, fraud_type string, similarity double")
+    _distinct_trades(history, k).write.parquet(f"{folder}/trades")
+    trades = spark.read.parquet(f"{folder}/trades")
+    k = min(k, trades.count())
     if k == 0:
-        return empty
-    req = request_identities(requests, vocabulary(history))
-    req_path = f"{folder}/requests_0"
-    req.write.mode("overwrite").parquet(req_path)
-    req = spark.read.parquet(req_path)
-    results = []
-    # A zero vector has cosine 0 with every trade: its neighbours are the first k in tie order.
-    zero = req.where(F.col("q_norm") == 0)
-    if zero.limit(1).count():
-        first = hist.orderBy(*TIE_ORDER).limit(k)
-        ranked_zero = (zero.select("request_id").join(F.broadcast(first), how="cross")
-                       .withColumn("similarity", F.lit(0.0)))
-        results.append(_output(_top_k(ranked_zero, hist, k)))
-    # Every request carries the grid width it needs next; rounds group requests by width level.
-    pending = (req.where(F.col("q_norm") > 0).withColumn("_need", F.lit(float(start_width)))
-               .withColumn("_kth", F.lit(None).cast("double")))
-    offsets = [F.struct(*[F.lit(d).alias(f"d{i}") for i, d in enumerate(ds)])
-               for ds in itertools.product((-1, 0, 1), repeat=len(GRID_FIELDS))]
-    cell_keys = [f"cell_{i}" for i in range(len(GRID_FIELDS))]
-    rnd = 0
-    full_scan = False
-    while True:
-        rnd += 1
-        level = F.greatest(F.ceil(F.log2(F.col("_need") / F.lit(start_width)) - F.lit(1e-9)), F.lit(0)).cast("int")
-        width_of = lambda lv: F.least(F.lit(start_width) * F.pow(F.lit(2.0), lv), F.lit(2.0))
-        pending = pending.withColumn("_level", level).withColumn("_width", width_of(F.col("_level")))
-        if full_scan:
-            # Few unfinished requests remain (bounded by full_scan_pairs / history rows):
-            # broadcast them and scan the history once, in parallel over its partitions.
-            pending = pending.withColumn("_width", F.lit(2.0))
-            cands = hist.join(F.broadcast(pending), how="cross")
-        else:
-            levels = [r[0] for r in pending.select("_level").distinct().collect()]
-            h_cells = None
-            for lv in levels:
-                w = min(start_width * 2.0 ** lv, 2.0)
-                part = hist.select("*", F.lit(lv).alias("_level"), *_cells("h_", w))
-                h_cells = part if h_cells is None else h_cells.unionByName(part)
-            q_cells = (pending.select("*", *[F.floor(F.col(f"q_{c}") / F.col("q_norm") / F.col("_width"))
-                                            .cast("long").alias(f"cell_{i}") for i, c in enumerate(GRID_FIELDS)])
-                       .select("*", F.explode(F.array(*offsets)).alias("off"))
-                       .select(*pending.columns,
-                               *[(F.col(f"cell_{i}") + F.col(f"off.d{i}")).alias(f"cell_{i}")
-                                 for i in range(len(GRID_FIELDS))]))
-            cands = q_cells.join(h_cells, ["_level", *cell_keys])
-        # The k-th best similarity already found bounds the answer from below: candidates under
-        # it cannot enter the top k, so they are dropped before the per-request sort.
-        cands = cands.withColumn("similarity", _similarity()).where(
-            F.col("_kth").isNull() | (F.col("similarity") >= F.col("_kth") - F.lit(1e-12)))
-        per_req = Window.partitionBy("request_id")
-        ranked = (_top_k(cands, hist, k, prune=full_scan)
-                  .withColumn("found", F.count(F.lit(1)).over(per_req))
-                  .withColumn("kth", F.min("similarity").over(per_req)))
-        ranked_path = f"{folder}/ranked_{rnd}"
-        _output(ranked, "found", "kth").write.mode("overwrite").parquet(ranked_path)
-        ranked = spark.read.parquet(ranked_path)
-        status = ranked.select("request_id", "found", "kth").dropDuplicates(["request_id"])
-        judged = pending.select("request_id", "_width").join(status, "request_id", "left")
-        bound = F.lit(1.0) - F.pow(F.col("_width") * F.lit(1 - 1e-9), 2) / F.lit(2.0)
-        final = F.lit(full_scan) | (F.col("_width") >= 2.0)
-        done_cond = (F.col("found") == k) & ((F.col("kth") >= bound) | final | F.lit(not exact))
-        verdict_path = f"{folder}/verdict_{rnd}"
-        judged.withColumn("_done", F.coalesce(done_cond, F.lit(False))).withColumn(
-            "_next", F.when(F.col("found") == k, F.sqrt(F.lit(2.0) * (F.lit(1.0) - F.col("kth"))) * F.lit(1.0001))
-            .otherwise(F.col("_width") * F.lit(growth))).write.mode("overwrite").parquet(verdict_path)
-        verdict = spark.read.parquet(verdict_path)
-        done_ids = verdict.where("_done").select("request_id")
-        results.append(ranked.join(done_ids, "request_id", "left_semi").drop("found", "kth"))
-        if full_scan:
-            break
-        next_path = f"{folder}/requests_{rnd}"
-        (pending.drop("_need", "_level", "_width", "_kth")
-         .join(verdict.where(~F.col("_done")).select(
-             "request_id", F.col("_next").alias("_need"),
-             F.when(F.col("found") == k, F.col("kth")).alias("_kth")), "request_id")
-         .write.mode("overwrite").parquet(next_path))
-        pending = spark.read.parquet(next_path)
-        remaining = pending.count()
-        if remaining == 0:
-            break
-        full_scan = remaining * n_hist <= full_scan_pairs
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out
+        return spark.createDataFrame([], "request_id string, rank int, transaction_id string, invoice_id string, "
+                                         "lender_id string, fraud_type string, similarity double")
+    points = trades.withColumns({"point": _point("h_"), "radius": F.lit(0.0)})
+    levels = _search_tree(points, folder, leaf_rows)
+    _descend(points, levels).drop("point", "radius").write.parquet(f"{folder}/cells")
+    cells = spark.read.parquet(f"{folder}/cells")
+    request_identities(requests, vocabulary(history)).write.parquet(f"{folder}/requests")
+    identities = spark.read.parquet(f"{folder}/requests")
+    # A request without numbers or known texts has cosine 0 with every trade: the first k in tie order.
+    first = trades.orderBy(*TIE_ORDER).limit(k)
+    zero = identities.where("q_norm = 0").select("request_id").join(F.broadcast(first), how="cross")
+    found = [_output(_best(zero.withColumn("similarity", F.lit(0.0)), k))]
+    pending = identities.where("q_norm > 0").withColumns({
+        "point": _point("q_"), "radius": F.lit(0.0), "kth": F.lit(None).cast("double")})
+    group = Window.partitionBy("request_id")
+    needed = F.lit(reach) * F.sqrt(F.lit(2.0) * (F.lit(1.0) - F.col("kth")) + F.lit(4 * TIE))
+    while not pending.isEmpty():
+        met = (_descend(pending, levels).join(cells, "cell")
+               .withColumn("similarity", F.round(_similarity(), 12))
+               .where(F.col("kth").isNull() | (F.col("similarity") >= F.col("kth") - F.lit(TIE))).drop("kth"))
+        path = f"{folder}/pass_{len(found)}"
+        (_best(met, k).withColumns({"n": F.count(F.lit(1)).over(group), "kth": F.min("similarity").over(group)})
+         .withColumn("final", (F.col("radius") >= 2) | ((F.col("n") == k) & (F.col("radius") >= needed)))
+         .select("request_id", "rank", *TIE_ORDER, "similarity", "n", "kth", "radius", "final").write.parquet(path))
+        ranked = spark.read.parquet(path)
+        found.append(_output(ranked.where("final")))
+        # Too few trades within the radius: look four times as far.
+        wider = F.when(F.col("n") == k, needed).otherwise(F.greatest(F.col("radius") * 4, F.lit(1e-3)))
+        retry = ranked.where("not final and rank = 1").select(
+            "request_id", wider.alias("radius"), F.when(F.col("n") == k, F.col("kth")).alias("kth"))
+        pending = identities.withColumn("point", _point("q_")).join(retry, "request_id")
+    return reduce(DataFrame.unionByName, found)
 
 
 def duplicate_matches(neighbours: DataFrame) -> DataFrame:

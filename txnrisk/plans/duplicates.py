@@ -13,13 +13,12 @@ from txnrisk.plans.inputs import load_history, load_requests
 
 def nearest_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's three most similar history trades by exact cosine similarity."""
-    return D.nearest_trades(load_requests(spark, data_dir), load_history(spark, data_dir, with_row_key=True))
+    return D.nearest_trades(load_requests(spark, data_dir), load_history(spark, data_dir))
 
 
 def approx_nearest_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Near-best trades: the first grid round that finds three candidates is accepted."""
-    out = D.nearest_trades(load_requests(spark, data_dir), load_history(spark, data_dir, with_row_key=True),
-                           exact=False)
+    """Near-best trades: looks half as far around each request as the exact search."""
+    out = D.nearest_trades(load_requests(spark, data_dir), load_history(spark, data_dir), reach=0.5)
     return out.select("request_id", "rank", "transaction_id", "invoice_id", "lender_id", "similarity")
 
 
@@ -28,7 +27,7 @@ def duplicate_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    hist = load_history(spark, data_dir, with_row_key=True)
+    hist = load_history(spark, data_dir)
     req = load_requests(spark, data_dir)
     neighbours = D.nearest_trades(req, hist)
     flagged = FE.with_cross_lender_reuse(req, P.invoice_profile(hist), P.invoice_lenders(hist))
