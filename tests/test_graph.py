@@ -62,3 +62,25 @@ def test_graph_rule_score_in_unit_interval(spark, sf0001):
     row = out.agg(F.min("graph_rule_score").alias("lo"), F.max("graph_rule_score").alias("hi"),
                   F.count(F.lit(1)).alias("n"), F.count_distinct("request_id").alias("d")).first()
     assert 0.0 <= row.lo <= row.hi <= 1.0 and row.n == row.d
+
+
+def test_pagerank_does_not_depend_on_slices(spark):
+    # One buyer and one lender on most rows.
+    hist = _history(spark, [("B", f"S{i}", "L", "P", 10.0 + i, 8.0) for i in range(30)] + [("B2", "S1", "L2", "P", 5.0, 4.0)])
+    edges = G.entity_edges(hist)
+    whole = {r.node: r.pagerank for r in G.weighted_pagerank(edges).collect()}
+    sliced = {r.node: r.pagerank for r in G.weighted_pagerank(edges, slice_edges=4).collect()}
+    assert whole.keys() == sliced.keys() and all(abs(whole[n] - sliced[n]) < 1e-12 for n in whole)
+
+
+def test_feature_table_equals_single_features(spark, sf0001):
+    """The joint lookup gives each feature the value of the query that computes it alone."""
+    from txnrisk.plans import requests, scoring
+    table = scoring.feature_table(spark, sf0001).toPandas().set_index("request_id").sort_index()
+    for query in (requests.clamp_measures, requests.financing_features, requests.amount_deviation,
+                  requests.price_inflation, requests.activity_counts, requests.invoice_reuse_features,
+                  requests.calendar_features, GP.graph_features, GP.graph_rule_score):
+        alone = query(spark, sf0001).toPandas().set_index("request_id").sort_index()
+        assert list(alone.index) == list(table.index)
+        for c in alone.columns:
+            assert np.allclose(alone[c].astype(float), table[c].astype(float), rtol=1e-6, equal_nan=True), c

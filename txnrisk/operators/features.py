@@ -48,6 +48,36 @@ def with_pair_key(req: DataFrame) -> DataFrame:
     return req.withColumn("buyer_supplier_pair", pair_key())
 
 
+def amount_deviation_columns(mean_amount: float) -> dict:
+    """Amount over the mean of the buyer, supplier and pair, which the rows carry."""
+    g = F.lit(float(mean_amount))
+    return {f"{of}_amount_ratio": safe_ratio("invoice_amount", F.coalesce(f"{of}_amount_mean", g), 1.0)
+            for of in ("buyer", "supplier", "pair")}
+
+
+def price_inflation_column(mean_price: float) -> F.Column:
+    """0.65 x price / product mean + 0.35 x price / supplier mean, which the rows carry."""
+    g = F.lit(float(mean_price))
+    return (F.lit(0.65) * safe_ratio("unit_price", F.coalesce("product_price_mean", g), 1.0)
+            + F.lit(0.35) * safe_ratio("unit_price", F.coalesce("supplier_price_mean", g), 1.0))
+
+
+def _count(name: str) -> F.Column:
+    return F.coalesce(F.col(name).cast("double"), F.lit(0.0))
+
+
+def activity_count_columns() -> dict:
+    """History rows of the buyer, supplier and pair, and the pair's lenders; 0 where unseen."""
+    return {c: _count(c) for c in ("buyer_transaction_count", "supplier_transaction_count",
+                                   "pair_transaction_count", "pair_lender_count")}
+
+
+def invoice_reuse_columns() -> dict:
+    """Reuse features of rows that carry their invoice's counts."""
+    return {"known_invoice_count": _count("invoice_count"), "invoice_lender_count": _count("invoice_lender_count"),
+            "duplicate_invoice_hint": F.when(F.col("invoice_lender_count") > 1, 1.0).otherwise(0.0)}
+
+
 def with_amount_deviation(req: DataFrame, buyers: DataFrame, suppliers: DataFrame,
                           pairs: DataFrame, mean_amount: float) -> DataFrame:
     """Amount over the buyer's, supplier's and pair's history mean (global mean if unseen)."""
@@ -56,12 +86,7 @@ def with_amount_deviation(req: DataFrame, buyers: DataFrame, suppliers: DataFram
               .join(buyers.select("buyer_id", "buyer_amount_mean"), "buyer_id", "left")
               .join(suppliers.select("supplier_id", "supplier_amount_mean"), "supplier_id", "left")
               .join(pairs.select("buyer_supplier_pair", "pair_amount_mean"), "buyer_supplier_pair", "left"))
-    g = F.lit(float(mean_amount))
-    return joined.withColumns({
-        "buyer_amount_ratio": safe_ratio("invoice_amount", F.coalesce("buyer_amount_mean", g), 1.0),
-        "supplier_amount_ratio": safe_ratio("invoice_amount", F.coalesce("supplier_amount_mean", g), 1.0),
-        "pair_amount_ratio": safe_ratio("invoice_amount", F.coalesce("pair_amount_mean", g), 1.0),
-    }).drop("buyer_amount_mean", "supplier_amount_mean", "pair_amount_mean")
+    return joined.withColumns(amount_deviation_columns(mean_amount)).drop("buyer_amount_mean", "supplier_amount_mean", "pair_amount_mean")
 
 
 def with_price_inflation(req: DataFrame, products: DataFrame, suppliers: DataFrame,
@@ -69,13 +94,9 @@ def with_price_inflation(req: DataFrame, products: DataFrame, suppliers: DataFra
     """0.65 x price / product mean + 0.35 x price / supplier price mean."""
     joined = (req
               .join(products.select("product_id", "product_price_mean"), "product_id", "left")
-              .join(suppliers.select("supplier_id", F.col("supplier_price_mean").alias("_sup_price")),
-                    "supplier_id", "left"))
-    g = F.lit(float(mean_price))
-    r_p = safe_ratio("unit_price", F.coalesce("product_price_mean", g), 1.0)
-    r_s = safe_ratio("unit_price", F.coalesce("_sup_price", g), 1.0)
-    return joined.withColumn("product_price_ratio", F.lit(0.65) * r_p + F.lit(0.35) * r_s) \
-        .drop("product_price_mean", "_sup_price")
+              .join(suppliers.select("supplier_id", "supplier_price_mean"), "supplier_id", "left"))
+    return joined.withColumn("product_price_ratio", price_inflation_column(mean_price)) \
+        .drop("product_price_mean", "supplier_price_mean")
 
 
 def with_activity_counts(req: DataFrame, buyers: DataFrame, suppliers: DataFrame,
@@ -83,30 +104,17 @@ def with_activity_counts(req: DataFrame, buyers: DataFrame, suppliers: DataFrame
     """History rows of the buyer, supplier and pair, and distinct lenders of the pair."""
     req = with_pair_key(req)
     joined = (req
-              .join(buyers.select("buyer_id", F.col("buyer_transaction_count").alias("_b")), "buyer_id", "left")
-              .join(suppliers.select("supplier_id", F.col("supplier_transaction_count").alias("_s")),
-                    "supplier_id", "left")
-              .join(pairs.select("buyer_supplier_pair", F.col("pair_transaction_count").alias("_p"),
-                                 F.col("pair_lender_count").alias("_pl")), "buyer_supplier_pair", "left"))
-    zero = F.lit(0.0)
-    return joined.withColumns({
-        "buyer_transaction_count": F.coalesce(F.col("_b").cast("double"), zero),
-        "supplier_transaction_count": F.coalesce(F.col("_s").cast("double"), zero),
-        "pair_transaction_count": F.coalesce(F.col("_p").cast("double"), zero),
-        "pair_lender_count": F.coalesce(F.col("_pl").cast("double"), zero),
-    }).drop("_b", "_s", "_p", "_pl")
+              .join(buyers.select("buyer_id", "buyer_transaction_count"), "buyer_id", "left")
+              .join(suppliers.select("supplier_id", "supplier_transaction_count"), "supplier_id", "left")
+              .join(pairs.select("buyer_supplier_pair", "pair_transaction_count", "pair_lender_count"),
+                    "buyer_supplier_pair", "left"))
+    return joined.withColumns(activity_count_columns())
 
 
 def with_invoice_reuse(req: DataFrame, invoices: DataFrame) -> DataFrame:
     """How often the invoice was financed in history, by how many lenders, and the hint."""
-    joined = req.join(invoices.select("invoice_id", F.col("invoice_count").alias("_ic"),
-                                      F.col("invoice_lender_count").alias("_il")), "invoice_id", "left")
-    lenders = F.coalesce(F.col("_il").cast("double"), F.lit(0.0))
-    return joined.withColumns({
-        "known_invoice_count": F.coalesce(F.col("_ic").cast("double"), F.lit(0.0)),
-        "invoice_lender_count": lenders,
-        "duplicate_invoice_hint": F.when(lenders > 1, 1.0).otherwise(0.0),
-    }).drop("_ic", "_il")
+    joined = req.join(invoices.select("invoice_id", "invoice_count", "invoice_lender_count"), "invoice_id", "left")
+    return joined.withColumns(invoice_reuse_columns()).drop("invoice_count")
 
 
 def with_calendar_features(req: DataFrame, reference_date) -> DataFrame:

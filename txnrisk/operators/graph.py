@@ -64,12 +64,14 @@ def degree_centrality(edges: DataFrame) -> DataFrame:
 
 
 def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6,
-                      max_rounds: int = 100, fixed_rounds: int | None = None) -> DataFrame:
+                      max_rounds: int = 100, fixed_rounds: int | None = None,
+                      slice_edges: int = 100_000) -> DataFrame:
     """Weighted PageRank of the undirected graph (power iteration on the row-normalized
     weight matrix; the rank held by nodes whose weights sum to 0 is spread uniformly).
 
     Stops when the L1 change is below N x tol (``fixed_rounds`` runs exactly that
-    many rounds).  Each round is one job: contributions and the previous ranks are
+    many rounds).  The edges of a node with more than ``slice_edges`` neighbours are spread
+    over slices, so that a lender linked with most nodes is no single task.  Each round is one job: contributions and the previous ranks are
     summed in a single aggregation, written as a table under the checkpoint folder
     (cutting lineage), and the round's error and dangling mass are observed metrics
     of that write.
@@ -77,9 +79,10 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6
     spark = edges.sparkSession
     folder = scratch_path(spark, "pagerank")
     adj = directed_edges(edges)
-    sums = adj.groupBy("src").agg(F.sum("weight").alias("s"))
+    sums = adj.groupBy("src").agg(
+        F.sum("weight").alias("s"), F.ceil(F.count(F.lit(1)) / F.lit(slice_edges)).cast("int").alias("slices"))
     nodes_path = f"{folder}/nodes"
-    sums.select(F.col("src").alias("node"), (F.col("s") == 0).alias("dangling")) \
+    sums.select(F.col("src").alias("node"), (F.col("s") == 0).alias("dangling"), "slices") \
         .write.mode("overwrite").parquet(nodes_path)
     nodes = spark.read.parquet(nodes_path)
     stats = nodes.agg(F.count(F.lit(1)).alias("n"), F.count_if("dangling").alias("d")).first()
@@ -88,27 +91,31 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6
         return spark.createDataFrame([], "node string, pagerank double")
     # Row-normalized transitions; rows of zero-sum nodes carry no mass (it is spread instead).
     trans = (adj.join(sums, "src").where(F.col("s") != 0)
-             .select("src", "dst", (F.col("weight") / F.col("s")).alias("p"))
-             .repartition("src").persist(StorageLevel.MEMORY_AND_DISK))
-    ranks = nodes.select("node", "dangling", F.lit(1.0 / n).alias("x"))
+             .select("src", F.pmod(F.hash("dst"), "slices").alias("slice"), "dst",
+                     (F.col("weight") / F.col("s")).alias("p"))
+             .repartition("src", "slice").persist(StorageLevel.MEMORY_AND_DISK))
+    ranks = nodes.select("node", "dangling", "slices", F.lit(1.0 / n).alias("x"))
     dang = stats["d"] / n
     base = (1.0 - damping) / n
     rounds = 0
     while True:
         rounds += 1
-        flow = (ranks.select(F.col("node").alias("src"), "x").join(trans, "src")
+        sent = ranks.select(F.col("node").alias("src"), "x",
+                            F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"))
+        flow = (sent.join(trans, ["src", "slice"])
                 .select(F.col("dst").alias("node"), F.lit(None).cast("boolean").alias("dangling"),
+                        F.lit(None).cast("int").alias("slices"),
                         F.lit(0.0).alias("x_old"), (F.col("x") * F.col("p")).alias("c")))
-        own = ranks.select("node", "dangling", F.col("x").alias("x_old"), F.lit(0.0).alias("c"))
+        own = ranks.select("node", "dangling", "slices", F.col("x").alias("x_old"), F.lit(0.0).alias("c"))
         summed = own.unionByName(flow).groupBy("node").agg(
-            F.max("dangling").alias("dangling"), F.sum("x_old").alias("x_old"), F.sum("c").alias("c"))
-        new = summed.select("node", "dangling", "x_old",
+            F.max("dangling").alias("dangling"), F.max("slices").alias("slices"), F.sum("x_old").alias("x_old"), F.sum("c").alias("c"))
+        new = summed.select("node", "dangling", "slices", "x_old",
                             (F.lit(base) + F.lit(damping) * (F.col("c") + F.lit(dang / n))).alias("x"))
         obs = Observation(f"pagerank_{rounds}")
         new = new.observe(obs, F.sum(F.abs(F.col("x") - F.col("x_old"))).alias("e"),
                           F.sum(F.when(F.col("dangling"), F.col("x")).otherwise(F.lit(0.0))).alias("d"))
         path = f"{folder}/round_{rounds}"
-        new.select("node", "dangling", "x").write.mode("overwrite").parquet(path)
+        new.select("node", "dangling", "slices", "x").write.mode("overwrite").parquet(path)
         metrics = obs.get
         err, dang = metrics["e"], metrics["d"] or 0.0
         ranks = spark.read.parquet(path)
@@ -194,37 +201,37 @@ def node_metrics(degree: DataFrame, pagerank: DataFrame, clustering: DataFrame)
             .join(clustering, "node", "full"))
 
 
+#: Node metrics that a request takes from its buyer, supplier and lender.
+NODE_FEATURES = {
+    "buyer": {"degree_centrality": "buyer_degree", "pagerank": "buyer_pagerank"},
+    "supplier": {"degree_centrality": "supplier_degree", "pagerank": "supplier_pagerank",
+                 "clustering": "supplier_clustering"},
+    "lender": {"degree_centrality": "lender_degree"},
+}
+PAIR_FEATURES = ["pair_txn_count", "pair_total_amount", "pair_unique_lenders", "pair_unique_products"]
+
+
+def node_lookup(nodes: DataFrame, role: str) -> DataFrame:
+    """Metrics of the nodes of one role, keyed by ``<role>_id``."""
+    return nodes.where(F.col("node").startswith(f"{role}::")).select(
+        F.expr(f"substring(node, {len(role) + 3})").alias(f"{role}_id"),
+        *[F.col(metric).alias(name) for metric, name in NODE_FEATURES[role].items()])
+
+
+def graph_feature_columns() -> dict:
+    """Graph features of rows that carry their node and pair metrics; a missing one is 0."""
+    names = [name for metrics in NODE_FEATURES.values() for name in metrics.values()]
+    return {c: F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in names + PAIR_FEATURES}
+
+
 def with_graph_features(req: DataFrame, nodes: DataFrame, pairs: DataFrame, scales: dict) -> DataFrame:
     """Attach node metrics of the request's buyer, supplier and lender, its pair's density
     statistics and the graph rule score; anything absent from history gives 0."""
-    def node_lookup(role: str, key: str, metrics: dict) -> DataFrame:
-        return nodes.where(F.col("node").startswith(f"{role}::")).select(
-            F.expr(f"substring(node, {len(role) + 3})").alias(key),
-            *[F.col(src).alias(dst) for src, dst in metrics.items()])
-
     req = req if "buyer_supplier_pair" in req.columns else req.withColumn("buyer_supplier_pair", pair_key())
-    out = (req
-           .join(node_lookup("buyer", "buyer_id", {"degree_centrality": "buyer_degree",
-                                                   "pagerank": "buyer_pagerank"}), "buyer_id", "left")
-           .join(node_lookup("supplier", "supplier_id", {"degree_centrality": "supplier_degree",
-                                                         "pagerank": "supplier_pagerank",
-                                                         "clustering": "supplier_clustering"}),
-                 "supplier_id", "left")
-           .join(node_lookup("lender", "lender_id", {"degree_centrality": "lender_degree"}), "lender_id", "left")
-           .join(pairs.select("buyer_supplier_pair", "pair_txn_count", "pair_total_amount",
-                              "pair_unique_lenders", "pair_unique_products")
-                 .withColumnsRenamed({c: f"_{c}" for c in ["pair_txn_count", "pair_total_amount",
-                                                           "pair_unique_lenders", "pair_unique_products"]}),
-                 "buyer_supplier_pair", "left"))
-    zero = F.lit(0.0)
-    filled = {c: F.coalesce(F.col(c).cast("double"), zero) for c in
-              ["buyer_degree", "supplier_degree", "lender_degree", "buyer_pagerank", "supplier_pagerank",
-               "supplier_clustering"]}
-    filled.update({c: F.coalesce(F.col(f"_{c}").cast("double"), zero) for c in
-                   ["pair_txn_count", "pair_total_amount", "pair_unique_lenders", "pair_unique_products"]})
-    out = out.withColumns(filled).drop("_pair_txn_count", "_pair_total_amount", "_pair_unique_lenders",
-                                       "_pair_unique_products")
-    return out.withColumn("graph_rule_score", graph_rule_score_column(scales))
+    for role in NODE_FEATURES:
+        req = req.join(node_lookup(nodes, role), f"{role}_id", "left")
+    req = req.join(pairs.select("buyer_supplier_pair", *PAIR_FEATURES), "buyer_supplier_pair", "left")
+    return req.withColumns(graph_feature_columns()).withColumn("graph_rule_score", graph_rule_score_column(scales))
 
 
 def graph_rule_score_column(scales: dict) -> F.Column:

@@ -83,22 +83,30 @@ class HistoryState:
                    t["invoice_lenders"], t["nodes"], scalars)
 
     def features(self, req: DataFrame) -> DataFrame:
-        """All 46 model features (plus the request's own columns) in one plan of keyed lookups."""
+        """All 46 model features (plus the request's own columns), with one join per lookup key."""
         s = self.scalars
-        req = req.withColumn("buyer_supplier_pair", pair_key())
-        out = FE.with_financing_features(req)
-        out = FE.with_amount_deviation(out, self.buyers, self.suppliers,
-                                       self.pairs.select("buyer_supplier_pair", "pair_amount_mean"),
-                                       s["mean_amount"])
-        out = FE.with_price_inflation(out, self.products, self.suppliers, s["mean_price"])
-        counts = self.pairs.select("buyer_supplier_pair", F.col("pair_txn_count").alias("pair_transaction_count"),
-                                   F.col("pair_unique_lenders").alias("pair_lender_count"))
-        out = FE.with_activity_counts(out, self.buyers, self.suppliers, counts)
-        out = FE.with_invoice_reuse(out, self.invoices)
-        out = FE.with_calendar_features(out, s["reference_date"])
-        out = G.with_graph_features(out, self.nodes, self.pairs, s["scales"])
+        pairs = self.pairs.withColumns({"pair_transaction_count": F.col("pair_txn_count"),
+                                        "pair_lender_count": F.col("pair_unique_lenders")})
+        lookups = {
+            "buyer_id": self.buyers.join(G.node_lookup(self.nodes, "buyer"), "buyer_id", "left"),
+            "supplier_id": self.suppliers.join(G.node_lookup(self.nodes, "supplier"), "supplier_id", "left"),
+            "lender_id": G.node_lookup(self.nodes, "lender"),
+            "product_id": self.products,
+            "invoice_id": self.invoices,
+            "buyer_supplier_pair": pairs,
+        }
+        out = req.withColumn("buyer_supplier_pair", pair_key())
+        kept = out.columns
+        for key, table in lookups.items():
+            out = out.join(table, key, "left")
+        out = out.withColumns({**FE.amount_deviation_columns(s["mean_amount"]),
+                               "product_price_ratio": FE.price_inflation_column(s["mean_price"]),
+                               **FE.activity_count_columns(), **FE.invoice_reuse_columns(),
+                               **G.graph_feature_columns()})
+        out = FE.with_calendar_features(FE.with_financing_features(out), s["reference_date"])
+        out = out.withColumn("graph_rule_score", G.graph_rule_score_column(s["scales"]))
         clamped = {c: clip(F.col(c), lo, hi) for c, (lo, hi) in FE.CLAMPED_MEASURES.items()}
-        return out.withColumns(clamped)
+        return out.withColumns(clamped).select(*kept, *[c for c in S.FEATURE_COLUMNS if c not in kept])
 
 
 NUMERIC = S.MODEL_NUMERIC_FEATURES
