@@ -12,7 +12,7 @@ import pandas as pd
 TABLES = [
     "financing_requests", "incoming_requests", "card_payments", "wallet_transfers",
     "ecommerce_payments", "ecommerce_identity", "supply_orders", "chain_tx_features",
-    "chain_tx_classes", "training_runs", "prediction_events", "dataset_imports",
+    "chain_tx_classes", "training_runs", "prediction_events", "dataset_imports", "prediction_log",
 ]
 
 

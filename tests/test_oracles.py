@@ -18,6 +18,8 @@ CASES = {
     "duplicate_invoice_groups": (history.duplicate_invoice_groups, history.DUPLICATE_INVOICE_GROUPS_SQL),
     "feature_vocabulary": (history.feature_vocabulary, history.FEATURE_VOCABULARY_SQL),
     "class_weights": (history.class_weights, history.CLASS_WEIGHTS_SQL),
+    "point_in_time_features": (history.point_in_time_features, history.POINT_IN_TIME_FEATURES_SQL),
+    "score_drift_by_source": (audit.score_drift_by_source, audit.SCORE_DRIFT_BY_SOURCE_SQL),
     "normalize_requests": (requests.normalize_requests, requests.NORMALIZE_REQUESTS_SQL),
     "validate_requests": (requests.validate_requests, requests.VALIDATE_REQUESTS_SQL),
     "clamp_measures": (requests.clamp_measures, requests.CLAMP_MEASURES_SQL),

@@ -28,6 +28,22 @@ def daily_band_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.daily_band_counts(read_table(spark, data_dir, "prediction_events"))
 
 
+def score_drift_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.score_drift_by_source(read_table(spark, data_dir, "prediction_log"))
+
+
+SCORE_DRIFT_BY_SOURCE_SQL = """
+WITH p AS (SELECT CAST(created_at AT TIME ZONE 'UTC' AS DATE) AS day, risk_band,
+  CASE WHEN json_valid(request_json) THEN request_json END AS payload FROM prediction_log)
+, s AS (SELECT day, coalesce(payload ->> '$.lender_id', 'unknown') AS lender_id,
+  coalesce(payload ->> '$.channel', 'unknown') AS channel, count(*) AS predictions,
+  count(*) FILTER (WHERE risk_band = 'critical') / count(*) AS critical_share,
+  count(*) FILTER (WHERE risk_band = 'high') / count(*) AS high_share
+  FROM p GROUP BY ALL)
+SELECT *, critical_share + high_share
+  - lag(critical_share + high_share) OVER (PARTITION BY lender_id, channel ORDER BY day) AS alert_share_change
+FROM s"""
+
 TRAINING_QUALITY_BY_SOURCE_SQL = """
 WITH r AS (SELECT *, TRY_CAST(json_extract(metrics_json, '$.roc_auc') AS DOUBLE) AS auc FROM training_runs)
 SELECT source_name, count(*) AS runs, count(auc) AS auc_runs, avg(auc) AS mean_roc_auc, max(auc) AS best_roc_auc,

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from txnrisk.operators import profiles as P
 from txnrisk.operators.classifier import class_weights as _class_weights
 from txnrisk.operators.classifier import feature_vocabulary as _feature_vocabulary
+from txnrisk.operators.point_in_time import point_in_time_features as _point_in_time_features
 from txnrisk.plans.inputs import load_history
 from txnrisk.session import scratch_path
 
@@ -107,6 +108,24 @@ SELECT n, positives, negatives, greatest(negatives / positives, 1.0) AS fraud_we
   SELECT count(*) AS n, greatest(sum(is_fraud), 1) AS positives,
          greatest(count(*) - greatest(sum(is_fraud), 1), 1) AS negatives FROM history)""")
 
+_EARLIER = "ORDER BY invoice_date RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING"
+POINT_IN_TIME_FEATURES_SQL = with_history(f"""
+, f AS (SELECT *,
+  count(*) OVER (PARTITION BY buyer_id {_EARLIER}) AS prior_buyer_rows,
+  count(*) OVER (PARTITION BY supplier_id {_EARLIER}) AS prior_supplier_rows,
+  count(*) OVER (PARTITION BY buyer_id, supplier_id {_EARLIER}) AS prior_pair_rows,
+  count(DISTINCT lender_id) OVER (PARTITION BY buyer_id, supplier_id {_EARLIER}) AS prior_pair_lenders,
+  count(*) OVER (PARTITION BY invoice_id {_EARLIER}) AS prior_invoice_rows,
+  count(DISTINCT lender_id) OVER (PARTITION BY invoice_id {_EARLIER}) AS prior_invoice_lenders,
+  count(*) OVER (PARTITION BY invoice_id, lender_id {_EARLIER}) AS here,
+  coalesce(avg(invoice_amount) OVER (PARTITION BY buyer_id {_EARLIER}), avg(invoice_amount) OVER ({_EARLIER})) AS m
+  FROM history)
+SELECT transaction_id, invoice_id, lender_id, invoice_date, is_fraud, prior_buyer_rows, prior_supplier_rows,
+  prior_pair_rows, prior_pair_lenders, prior_invoice_rows, prior_invoice_lenders,
+  prior_invoice_rows > 0 AND here = 0 AS new_lender_for_invoice,
+  coalesce(CASE WHEN m <> 0 THEN invoice_amount / m END, 1.0) AS buyer_amount_ratio
+FROM f""")
+
 
 def conform_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the history with the fixed schema, conform it and write the canonical table."""
@@ -157,3 +176,10 @@ def feature_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return _class_weights(load_history(spark, data_dir))
+
+
+def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and write training features that see only what was known before each row."""
+    out = scratch_path(spark, "point_in_time_features")
+    _point_in_time_features(load_history(spark, data_dir)).write.parquet(out)
+    return spark.read.parquet(out)

@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -142,3 +142,20 @@ def daily_band_counts(events: DataFrame) -> DataFrame:
     day = F.date_from_unix_date(F.floor(F.unix_micros("created_at") / F.lit(86_400_000_000)).cast("int"))
     return events.groupBy(day.alias("day"), "risk_band").agg(
         F.count(F.lit(1)).alias("predictions"), F.avg("final_score").alias("mean_final_score"))
+
+
+def score_drift_by_source(predictions: DataFrame) -> DataFrame:
+    """Daily share of critical and high predictions per lender and channel, and its change since their last day.
+
+    Both come from the logged request; ``unknown`` stands for a missing one and for a payload that is no JSON.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_micros("created_at") / F.lit(86_400_000_000)).cast("int"))
+    is_json = F.try_parse_json("request_json").isNotNull()
+    source = {c: F.coalesce(F.when(is_json, F.get_json_object("request_json", f"$.{c}")), F.lit("unknown"))
+              for c in ("lender_id", "channel")}
+    shares = predictions.withColumns({"day": day, **source}).groupBy("day", *source).agg(
+        F.count(F.lit(1)).alias("predictions"),
+        *[(F.count_if(F.col("risk_band") == band) / F.count(F.lit(1))).alias(f"{band}_share")
+          for band in ("critical", "high")])
+    alerts = F.col("critical_share") + F.col("high_share")
+    return shares.withColumn("alert_share_change", alerts - F.lag(alerts).over(Window.partitionBy(*source).orderBy("day")))
