@@ -84,3 +84,10 @@ def test_feature_table_equals_single_features(spark, sf0001):
         assert list(alone.index) == list(table.index)
         for c in alone.columns:
             assert np.allclose(alone[c].astype(float), table[c].astype(float), rtol=1e-6, equal_nan=True), c
+
+
+def test_long_chain_is_one_ring(spark):
+    from txnrisk.operators.rings import smallest_reachable
+    links = spark.createDataFrame([(f"n{i:02d}", f"n{i + 1:02d}") for i in range(20)] + [("x", "y")], "a string, b string")
+    labels = {r.node: r.label for r in smallest_reachable(links).collect()}
+    assert labels == {**{f"n{i:02d}": "n00" for i in range(21)}, "x": "x", "y": "x"}

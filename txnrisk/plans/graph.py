@@ -9,8 +9,12 @@ from pyspark import StorageLevel
 from pyspark.sql import functions as F
 
 from txnrisk.operators import graph as G
-from txnrisk.plans.history import with_history
-from txnrisk.plans.inputs import load_history, load_requests
+from txnrisk.operators import rings as R
+from txnrisk.operators.normalize import normalize_transactions
+from txnrisk.plans.history import CONFORM_HISTORY_SQL, with_history
+from txnrisk.plans.inputs import load_history, load_requests, table_path
+from txnrisk.schema import CANONICAL_SCHEMA
+from txnrisk.sources.tables import read_parquet
 
 
 @dataclass
@@ -82,6 +86,29 @@ def graph_rule_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return req.select("request_id", "graph_rule_score")
 
 
+def collusion_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buyers and suppliers grouped into rings by the history's collusion rows."""
+    named = read_parquet(spark, table_path(data_dir, "financing_requests"), schema=CANONICAL_SCHEMA) \
+        .where("buyer_id is not null and supplier_id is not null")
+    return R.collusion_rings(normalize_transactions(named))
+
+
+_NAMED_HISTORY_SQL = CONFORM_HISTORY_SQL.replace(
+    "FROM financing_requests", "FROM financing_requests WHERE buyer_id IS NOT NULL AND supplier_id IS NOT NULL")
+COLLUSION_RINGS_SQL = f"""
+WITH RECURSIVE history AS ({_NAMED_HISTORY_SQL})
+, c AS (SELECT 'buyer::' || buyer_id AS a, 'supplier::' || supplier_id AS b, lender_id, loan_amount
+        FROM history WHERE fraud_type = 'buyer_supplier_collusion')
+, l AS (SELECT a, b FROM c UNION SELECT b, a FROM c)
+, r AS (SELECT a AS party, a AS reached FROM l UNION SELECT r.party, l.b FROM r JOIN l ON r.reached = l.a)
+, p AS (SELECT party, min(reached) AS ring_id FROM r GROUP BY party)
+, m AS (SELECT ring_id, count(*) FILTER (WHERE party LIKE 'buyer::%') AS ring_buyers,
+        count(*) FILTER (WHERE party LIKE 'supplier::%') AS ring_suppliers FROM p GROUP BY ring_id)
+, s AS (SELECT ring_id, count(*) AS ring_rows, count(DISTINCT lender_id) AS ring_lenders,
+        sum(loan_amount) AS ring_loans FROM c JOIN p ON c.a = p.party GROUP BY ring_id)
+SELECT party, ring_id, ring_buyers, ring_suppliers, ring_rows, ring_lenders, ring_loans
+FROM p JOIN m USING (ring_id) JOIN s USING (ring_id)"""
+
 _EDGES_SQL = """
 , e AS (
   SELECT 'buyer::' || buyer_id AS u, 'supplier::' || supplier_id AS v, invoice_amount AS w FROM history
