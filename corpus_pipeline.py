@@ -16,6 +16,9 @@ from txnrisk.llm.quality import judge_quality
 from txnrisk.llm.repeated_lines import remove_repeated_lines
 from txnrisk.llm.tables import join_texts, read_table, saved
 
+#: Texts that share this much of their shingles say the same to a model in training.
+SIMILAR_PERCENT = 80
+
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass every quality rule."""
@@ -37,7 +40,7 @@ def _keep_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near-duplicates."""
-    return _keep_ids(docs, near_duplicates(docs).where("kept"))
+    return _keep_ids(docs, near_duplicates(docs, percent=SIMILAR_PERCENT).where("kept"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
