@@ -210,6 +210,16 @@ def test_secrets(spark):
     assert [f.kind for f in got[6].found] == ["access", "hex"] and got[4].found == [] and got[5].found == []
 
 
+def test_owners_decide_which_secrets_are_live(spark):
+    """The credentials are made up for this test."""
+    own, opaque, shared = "q8Zr1LmX0vT5cN2kWb7P", "h7Gk2PwZ9sLx4RtB6nYc1VdQ8m", "u3Jf8TqN5bXz1MhD7rKe4WaC9p"
+    rows = [(i, f"token = '{own}' and {opaque}", "a") for i in range(6)] \
+        + [(i, f"and {shared}", f"s{i}") for i in range(6, 9)]
+    got = _by_id(secrets.scan_secrets(spark.createDataFrame(rows, "doc_id long, text string, source string")))
+    assert all((len(got[i].live), len(got[i].copied)) == (2, 0) for i in range(6))
+    assert all(got[i].live == [] and [tuple(s) for s in got[i].copied] == [(4, 30)] for i in range(6, 9))
+
+
 def test_language(spark):
     letters = {"aa": "abcde", "zz": "vwxyz"}
     text = lambda lang: " ".join("".join(rng.choices(letters[lang], k=5)) for _ in range(60))
