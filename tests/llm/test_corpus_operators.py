@@ -160,6 +160,18 @@ def test_close_matches_are_no_hits(spark):
     assert row.n_hit == 0 and [s.exact for s in row.spans] == [False]
 
 
+def test_close_matches_with_a_replaced_word(spark):
+    """Any word may be replaced, and the texts that share a partition make no difference."""
+    words = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu nu".split()
+    rows = [(k, " ".join([*words[:k], "other", *words[k + 1:]])) for k in range(13)] + [(13, "kappa " * 30), (14, None)]
+    bench = spark.createDataFrame([("1", " ".join(words))], "item_id string, text string")
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for frame in (docs.coalesce(1), docs.repartition(15, "doc_id")):
+        got = _by_id(contamination.find_contamination(frame, bench))
+        spans = [[(s.start, s.end, s.exact) for s in got[i].spans] for i in range(15)]
+        assert spans == [[(0, 13, False)]] * 13 + [[], []]
+
+
 def test_repeated_lines(docs, texts):
     key = lambda line: _lower(line.strip(" \t\n\x0b\f\r"))
     owners = defaultdict(set)

@@ -4,8 +4,9 @@ The index is partitioned by document: each task keeps the postings of its own te
 sorted by term, and needs no shuffle.  A benchmark item is searched as windows of thirteen words.  For
 each window the posting list of its rarest term, moved back by the term's place in the window, gives the
 possible starts; the lists of the next rarest terms are intersected with it until the whole phrase is
-confirmed.  Windows whose three rarest terms lie near their places, but not as the exact phrase, are
-reported as close matches.
+confirmed.  A close match is no exact phrase, but has three of the window's six rarest terms near their
+places, so any word of it may be replaced.  Which terms are rarest is counted once over all documents;
+close matches therefore do not depend on the texts that share a task.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from txnrisk.llm.words import ASCII_PUNCTUATION, blocks, find_words, windows
 WINDOW_WORDS = 13
 #: Words that a close match may stand away from its place in the phrase.
 SLOP = 3
+#: A close match has so many of the window's rarest terms, out of so many.
+CLOSE_TERMS, RAREST_TERMS = 3, 6
 #: Benchmark text sent to every task at once; a larger benchmark is searched in several passes.
 QUERY_BYTES = 8 << 20
 
@@ -32,12 +35,16 @@ _SPAN = T.StructType().add("item_id", "string").add("start", "long").add("end",
 
 
 class Queries(NamedTuple):
-    """Phrases as rows of term hashes, padded with zeros; ``item`` points into ``item_ids``."""
+    """Phrases as rows of term hashes, padded with zeros; ``item`` points into ``item_ids``.
+
+    ``rarest`` has the places of each phrase's rarest terms in the corpus, rarest first.
+    """
 
     item_ids: list[str]
     item: np.ndarray
     length: np.ndarray
     terms: np.ndarray
+    rarest: np.ndarray
 
 
 def build_queries(items: list[tuple[str, str]]) -> Queries:
@@ -46,7 +53,34 @@ def build_queries(items: list[tuple[str, str]]) -> Queries:
     places = start[:, None] + np.arange(WINDOW_WORDS)
     hashes = np.append(words.hashes(), np.uint64(0))
     terms = np.where(places < end[:, None], hashes[np.minimum(places, len(hashes) - 1)], np.uint64(0))
-    return Queries([i for i, _ in items], item, end - start, terms)
+    return Queries([i for i, _ in items], item, end - start, terms, np.zeros((len(item), RAREST_TERMS), np.int64))
+
+
+def rank_terms(docs: DataFrame, queries: Queries) -> Queries:
+    """``queries`` with ``rarest`` filled in from the number of times that all ``docs`` hold each term."""
+    known, place = np.unique(queries.terms, return_inverse=True)
+    if not len(known):
+        return queries
+    sent = docs.sparkSession.sparkContext.broadcast(known)
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = sent.value
+        total = np.zeros(len(known), np.int64)
+        for batch in batches:
+            for block in blocks(batch.column(0)):
+                hashes = find_words(block, ASCII_PUNCTUATION).hashes()
+                at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+                total += np.bincount(at[known[at] == hashes], minlength=len(known))
+        held = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(total[held])], ["term", "n"])
+
+    found = docs.select("text").mapInArrow(counted, "term long, n long") \
+        .groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(len(known), np.int64)
+    counts[found["term"].to_numpy()] = found["n"].to_numpy()
+    counts[known == 0] = np.iinfo(np.int64).max
+    order = np.argsort(counts[place.reshape(queries.terms.shape)], axis=1, kind="stable")
+    return queries._replace(rarest=order[:, :RAREST_TERMS])
 
 
 class Index:
@@ -69,35 +103,57 @@ class Index:
             found |= inside & (self.terms[np.where(inside, at, 0)] == term)
         return found
 
-    def search(self, queries: Queries) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Query number, start position and exactness of every match inside one text."""
-        known, place = np.unique(queries.terms, return_inverse=True)
+    def starts(self, queries: Queries, chosen: np.ndarray, offset: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Possible starts, inside one text, of the ``chosen`` queries: wherever their term at ``offset`` stands."""
+        known, place = np.unique(queries.terms[chosen, offset], return_inverse=True)
         low, high = self.ranges(known)
-        place = place.reshape(queries.terms.shape)
-        counts = np.where(queries.terms == 0, np.iinfo(np.int64).max, (high - low)[place])
-        rarest = np.argsort(counts, axis=1, kind="stable")
-        chosen = np.flatnonzero(np.take_along_axis(counts, rarest[:, :1], 1)[:, 0] > 0)
-        each = counts[chosen, rarest[chosen, 0]]
+        each = (high - low)[place]
+        within = np.arange(each.sum()) - np.repeat(np.cumsum(each) - each, each)
         query = np.repeat(chosen, each)
-        within = np.arange(len(query)) - np.repeat(np.cumsum(each) - each, each)
-        start = self.positions[low[place[query, rarest[query, 0]]] + within] - rarest[query, 0]
-        end = start + queries.length[query]
+        start = self.positions[np.repeat(low[place], each) + within] - np.repeat(offset, each)
         text = np.searchsorted(self.first, np.maximum(start, 0), side="right") - 1
-        inside = (start >= 0) & (end <= self.first[text + 1])
-        query, start = query[inside], start[inside]
-        close = np.ones(len(query), dtype=bool)
-        exact = np.ones(len(query), dtype=bool)
-        alive = np.arange(len(query))
+        inside = (start >= 0) & (start + queries.length[query] <= self.first[text + 1])
+        return query[inside], start[inside]
+
+    def exact(self, queries: Queries) -> tuple[np.ndarray, np.ndarray]:
+        """Query number and start position of every whole phrase."""
+        known, place = np.unique(queries.terms, return_inverse=True)
+        low, high = self.ranges(known)
+        counts = np.where(queries.terms == 0, np.iinfo(np.int64).max, (high - low)[place.reshape(queries.terms.shape)])
+        rarest = np.argsort(counts, axis=1, kind="stable")
+        chosen = np.flatnonzero(counts.min(axis=1) > 0)
+        query, start = self.starts(queries, chosen, rarest[chosen, 0])
         for k in range(1, WINDOW_WORDS):
-            offset = rarest[query[alive], k]
-            term = queries.terms[query[alive], offset]
-            if k < 3:
-                close[alive] &= (term != 0) & self.near(term, start[alive] + offset)
-            exact[alive] &= (term == 0) | (self.terms[np.minimum(start[alive] + offset, len(self.terms) - 1)] == term)
-            alive = alive[exact[alive] | (close[alive] if k < 2 else False)]
-        close &= ~exact & (queries.length[query] == WINDOW_WORDS)
-        kept = exact | close
-        return query[kept], start[kept], exact[kept]
+            offset = rarest[query, k]
+            term = queries.terms[query, offset]
+            same = (term == 0) | (self.terms[np.minimum(start + offset, len(self.terms) - 1)] == term)
+            query, start = query[same], start[same]
+        return query, start
+
+    def close(self, queries: Queries) -> tuple[np.ndarray, np.ndarray]:
+        """Query number and start position of every close match."""
+        whole = np.flatnonzero(queries.length == WINDOW_WORDS)
+        found = []
+        # One of these terms is there in any close match, whichever others are missing.
+        for anchor in range(RAREST_TERMS - CLOSE_TERMS + 1):
+            query, start = self.starts(queries, whole, queries.rarest[whole, anchor])
+            held = np.ones(len(query), np.int64)
+            others = [k for k in range(RAREST_TERMS) if k != anchor]
+            for left, k in zip(range(len(others) - 1, -1, -1), others):
+                offset = queries.rarest[query, k]
+                held += self.near(queries.terms[query, offset], start + offset)
+                likely = held + left >= CLOSE_TERMS
+                query, start, held = query[likely], start[likely], held[likely]
+            found.append(np.stack([query, start]))
+        query, start = np.unique(np.concatenate(found, axis=1), axis=1)
+        other = (self.terms[start[:, None] + np.arange(WINDOW_WORDS)] != queries.terms[query]).any(axis=1)
+        return query[other], start[other]
+
+    def search(self, queries: Queries) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Query number, start position and exactness of every match inside one text."""
+        exact, close = self.exact(queries), self.close(queries)
+        return (*(np.concatenate(pair) for pair in zip(exact, close)),
+                np.repeat([True, False], [len(exact[0]), len(close[0])]))
 
 
 def _spans(index: Index, queries: Queries) -> list[list[dict]]:
@@ -160,7 +216,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, query_bytes: int =
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")), F.coalesce("text", F.lit("")))
     found = None
     for queries in _query_blocks(items, query_bytes):
-        part = _search(docs, queries)
+        part = _search(docs, rank_terms(docs, queries))
         found = part if found is None else saved(spark, found.union(part).groupBy("doc_id").agg(
             F.max("n_words").alias("n_words"), F.flatten(F.collect_list("spans")).alias("spans")), "benchmark-spans")
     exact = F.array_sort(F.transform(F.filter("spans", lambda s: s["exact"]),
