@@ -8,6 +8,7 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -253,6 +254,17 @@ def test_toxicity(spark):
     assert np.mean([got[i].predicted == y for i, _, y in rows if i >= 140]) >= 0.9
 
 
+def test_toxicity_of_changed_words():
+    """Insults that were never seen as they stand here.  The words and texts are made up for this test."""
+    insults = ["grubbler", "vilewort", "slimoaf"]
+    texts = [f"{_prose(50)} {insults[i % 3] if i % 2 else ''} {_prose(20)}" for i in range(300)]
+    net = toxicity.fit(texts, [i % 2 for i in range(300)])
+    changed = ["6rubbler", "vilewor7", "superslimoaf", "这是slimoaf的文字"]
+    score = lambda words: net.score(pa.array([f"{_prose(30)} {w} {_prose(30)}" for w in words]))
+    assert (score(changed) >= toxicity.TOXIC_FROM).all()
+    assert (score(["", "harmless", "这是的文字"]) < toxicity.TOXIC_FROM).all()
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("doc_id < 0")
     bench = docs.selectExpr("cast(doc_id as string) item_id", "text").limit(0)

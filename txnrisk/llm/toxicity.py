@@ -1,7 +1,9 @@
 """Toxicity scores from a bidirectional gated recurrent network with attention pooling, trained in numpy.
 
-A word enters the network as the sum of two learned vectors: one for the word itself and one for its first
-characters.  One unit in each direction starts from the log-odds of both in toxic texts.  The network reads
+A word enters the network as the sum of learned vectors: one for the word itself, if it is frequent, and one
+for every distinct run of two to four characters in it.  Misspelt words, parts of compounds and words in
+scripts without spaces are thus known by their characters.  One unit in each direction starts from the
+log-odds of words and runs in toxic texts.  The network reads
 overlapping windows of words in both directions, and attention picks the states that matter.  A text's
 score is that of its worst window, and all windows of the whole text are scored.
 
@@ -14,6 +16,7 @@ half of the clean ones are drawn from anywhere.  Clean texts that still alarm th
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,23 +30,71 @@ from txnrisk.llm.words import ASCII_PUNCTUATION, blocks, find_words
 WINDOW, STRIDE, HIDDEN = 32, 24, 8
 #: The network is fitted on about this many texts of each label, however large the table is.
 TRAINING_TEXTS = 1_000
-#: A word or word part gets a vector of its own if this share of the training texts hold it, and three at least.
+#: A whole word gets a vector of its own if this share of the training texts hold it, and three at least.
 LEAST_SHARE = 0.01
 #: Texts' worth of doubt about each word's share of toxic texts.
 PRIOR = 10
 DOUBTFUL_ODDS = 1.5
 EPOCHS, GUIDED_EPOCHS, BATCHES, BATCH, RATE = 9, 2, 40, 64, 0.05
 #: Word vectors learn slowly, or they would learn the training texts by heart.
-VECTOR_RATE = 0.002
+VECTOR_RATE = 0.006
 TOXIC_FROM = 0.7
-_PARTS = 2
+#: Lengths of character runs, and the number of vectors that they share by hash.
+RUN_LENGTHS, RUN_VECTORS = (2, 3, 4), 1 << 16
+#: Weight of a run's log-odds at the start; a word has many runs.
+RUN_WEIGHT = 0.25
 
 
-def word_parts(block: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of each word and of its first five bytes; and the first word of each text."""
+class TextWords(NamedTuple):
+    """Words of consecutive texts: ``word`` points into the distinct ones, and text ``i`` has those from ``first[i]``.
+
+    Distinct word ``k`` has the hash ``hashes[k]`` and the character runs ``runs[bounds[k]:bounds[k + 1]]``.
+    """
+
+    word: np.ndarray
+    first: np.ndarray
+    hashes: np.ndarray
+    runs: np.ndarray
+    bounds: np.ndarray
+
+    def runs_of(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Position in ``words`` and vector of each character run of these distinct words."""
+        each = self.bounds[words + 1] - self.bounds[words]
+        owner = np.repeat(np.arange(len(words)), each)
+        within = np.arange(len(owner)) - np.repeat(np.cumsum(each) - each, each)
+        return owner, self.runs[self.bounds[words][owner] + within]
+
+
+def read_words(block: pa.Array) -> TextWords:
     words = find_words(block, ASCII_PUNCTUATION)
-    return np.stack([words.hashes(),
-                     words.bytes_hash(words.start, np.minimum(words.start + 5, words.end))]), words.first
+    hashes, at, word = np.unique(words.hashes(), return_index=True, return_inverse=True)
+    characters = np.append(np.flatnonzero((words.data & 0xC0) != 0x80), len(words.data))
+    low, high = np.searchsorted(characters, words.start[at]), np.searchsorted(characters, words.end[at])
+    keys = [np.zeros(0, np.int64)]
+    for length in RUN_LENGTHS:
+        each = np.maximum(high - low - length + 1, 0)
+        owner = np.repeat(np.arange(len(at)), each)
+        start = np.arange(len(owner)) - np.repeat(np.cumsum(each) - each, each) + low[owner]
+        run = words.bytes_hash(characters[start], characters[start + length]) % np.uint64(RUN_VECTORS)
+        keys.append(owner * RUN_VECTORS + run.astype(np.int64))
+    keys = np.sort(np.concatenate(keys))  # several times faster than np.unique here
+    keys = keys[np.diff(keys, prepend=-1) > 0]
+    return TextWords(word, words.first, hashes, (keys % RUN_VECTORS).astype(np.int32),
+                     np.searchsorted(keys, np.arange(len(at) + 1) * RUN_VECTORS))
+
+
+def join_words(parts: list[TextWords]) -> TextWords:
+    """The words of several blocks as one; a word of two blocks is there twice."""
+    def behind(arrays: list[np.ndarray], sizes: list[int]) -> list[np.ndarray]:
+        return [a + n for a, n in zip(arrays, np.cumsum([0, *sizes]))]
+
+    one = np.zeros(1, np.int64)
+    return TextWords(
+        np.concatenate([one[:0], *behind([p.word for p in parts], [len(p.hashes) for p in parts])]),
+        np.concatenate([one, *behind([p.first[1:] for p in parts], [len(p.word) for p in parts])]),
+        np.concatenate([np.zeros(0, np.uint64), *(p.hashes for p in parts)]),
+        np.concatenate([np.zeros(0, np.int32), *(p.runs for p in parts)]),
+        np.concatenate([one, *behind([p.bounds[1:] for p in parts], [len(p.runs) for p in parts])]))
 
 
 def word_windows(first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -97,9 +148,12 @@ def _read_back(slopes: np.ndarray, kept: list[tuple], recurrent: np.ndarray) ->
 
 @dataclass
 class ToxicityNetwork:
-    """``vocabulary[k]`` has the sorted hashes that own a row of ``vectors[k]``; row 0 is for all others."""
+    """``vocabulary`` has the sorted hashes that own a row of the first ``vectors``; row 0 is for all others.
 
-    vocabulary: list[np.ndarray]
+    The second ``vectors`` are those of character runs.
+    """
+
+    vocabulary: np.ndarray
     vectors: list[np.ndarray]
     forward: np.ndarray
     backward: np.ndarray
@@ -107,17 +161,20 @@ class ToxicityNetwork:
     output: np.ndarray
     bias: np.ndarray
 
-    def rows(self, parts: np.ndarray) -> np.ndarray:
-        """Vector rows of each word, with one more word behind them that stands for padding."""
-        out = np.zeros((_PARTS, parts.shape[1] + 1), np.int32)
-        for k, (known, hashes) in enumerate(zip(self.vocabulary, parts)):
-            at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-            out[k, :-1] = np.where(known[at] == hashes, at + 1, 0)
+    def rows(self, hashes: np.ndarray) -> np.ndarray:
+        at = np.minimum(np.searchsorted(self.vocabulary, hashes), len(self.vocabulary) - 1)
+        return np.where(self.vocabulary[at] == hashes, at + 1, 0)
+
+    def embed(self, words: TextWords, chosen: np.ndarray) -> np.ndarray:
+        """Vectors of the chosen distinct words."""
+        out = self.vectors[0][self.rows(words.hashes[chosen])]
+        for a in range(0, len(chosen), 2048):
+            owner, run = words.runs_of(chosen[a:a + 2048])
+            starts = np.flatnonzero(np.diff(owner, prepend=-1))
+            if len(starts):
+                out[a + owner[starts]] += np.add.reduceat(self.vectors[1][run], starts, axis=0)
         return out
 
-    def embed(self, rows: np.ndarray) -> np.ndarray:
-        return sum(np.take(table, r, axis=0) for table, r in zip(self.vectors, rows))
-
     def run(self, inputs: np.ndarray, there: np.ndarray) -> tuple[np.ndarray, tuple]:
         """Logit of each window; ``inputs`` is (step, window, 6 * HIDDEN) and ``there`` marks steps with a word."""
         ahead, kept_ahead = _read(inputs[:, :, :3 * HIDDEN], there, self.forward)
@@ -129,25 +186,24 @@ class ToxicityNetwork:
         pooled = np.einsum("tn,tnh->nh", focus, states)
         return pooled @ self.output + self.bias[0], (kept_ahead, kept_back, states, focus, pooled)
 
-    def logits(self, rows: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def logits(self, words: TextWords, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Logit of each window, and the word with the most attention in it."""
         out, worst = [np.zeros(0, np.float32)], [np.zeros(0, np.int64)]
+        vectors = self.embed(words, np.arange(len(words.hashes)))
         for a in range(0, len(start), 1024):
             places = start[a:a + 1024] + np.arange(WINDOW)[:, None]
             there = places < end[a:a + 1024]
-            low = start[a]  # windows come in the order of their words
-            vectors = self.embed(np.append(rows[:, low:end[a:a + 1024].max()], rows[:, -1:], axis=1))
-            logit, kept = self.run(np.take(vectors, np.where(there, places - low, len(vectors) - 1), axis=0), there)
+            logit, kept = self.run(np.take(vectors, words.word[np.where(there, places, 0)], axis=0), there)
             out.append(logit)
             worst.append(start[a:a + 1024] + kept[3].argmax(axis=0))
         return np.concatenate(out), np.concatenate(worst)
 
     def score(self, block: pa.Array) -> np.ndarray:
         """Highest window probability of each text, 0 for one without words."""
-        parts, first = word_parts(block)
-        text, start, end = word_windows(first)
+        words = read_words(block)
+        text, start, end = word_windows(words.first)
         worst = np.zeros(len(block))
-        np.maximum.at(worst, text, _sigmoid(self.logits(self.rows(parts), start, end)[0]))
+        np.maximum.at(worst, text, _sigmoid(self.logits(words, start, end)[0]))
         return worst
 
 
@@ -159,36 +215,39 @@ def _vocabulary(hashes: np.ndarray, first: np.ndarray, least_texts: float) -> np
     return known if len(known) else np.zeros(1, np.uint64)
 
 
-def _log_odds(part: np.ndarray, owner: np.ndarray, toxic: np.ndarray, size: int) -> np.ndarray:
-    """How much likelier each vector's words are in toxic texts than in clean ones, as a logarithm.
+def _log_odds(found: list[np.ndarray], toxic: np.ndarray, size: int) -> np.ndarray:
+    """How much likelier each vector is ``found`` in toxic texts than in clean ones, as a logarithm.
 
-    ``PRIOR`` texts in which both are equally likely pull rare words towards 0.
+    ``PRIOR`` texts in which both are equally likely pull rare ones towards 0.
     """
-    text, used = np.divmod(np.unique(owner * size + part), size)
-    shares = []
-    for label in (0, 1):
-        texts = (toxic == label).sum()
-        hits = np.bincount(used[toxic[text] == label], minlength=size)
-        shares.append((hits + PRIOR * texts / len(toxic)) / texts)
-    odds = np.log(shares[1] / shares[0])
-    odds[0] = 0
-    return odds.astype(np.float32)
+    hits, texts = np.zeros((2, size)), np.bincount(toxic.astype(int), minlength=2)[:, None]
+    for label, used in zip(toxic.astype(int), found):
+        hits[label, np.unique(used)] += 1
+    shares = (hits + PRIOR * texts / len(toxic)) / texts
+    return np.log(shares[1] / shares[0]).astype(np.float32)
+
+
+def _learn(table: np.ndarray, square: np.ndarray, rows: np.ndarray, slopes: np.ndarray) -> None:
+    """Move the vectors of ``rows``, which may repeat, against their summed gradients."""
+    order = np.argsort(rows, kind="stable")
+    used, starts = np.unique(rows[order], return_index=True)
+    if len(used):
+        slope = np.add.reduceat(slopes[order], starts, axis=0)
+        square[used] += slope ** 2
+        table[used] -= VECTOR_RATE * slope / np.sqrt(square[used])
 
 
 def fit(texts: list[str], labels: list[int], seed: int = 1) -> ToxicityNetwork:
     """Fit the network on whole texts with labels 0 and 1, drawing both equally often."""
     rng = np.random.default_rng(seed)
-    found = [word_parts(block) for block in blocks(pa.array(texts, pa.string()))]
-    parts = np.concatenate([np.zeros((_PARTS, 0), np.uint64), *(p for p, _ in found)], axis=1)
-    first = np.cumsum(np.concatenate([[0], *(np.diff(f) for _, f in found)])).astype(np.int64)
-    owner = np.repeat(np.arange(len(texts)), np.diff(first))
-    vocabulary = [_vocabulary(hashes, first, max(3, LEAST_SHARE * len(texts))) for hashes in parts] if len(texts) else \
-        [np.zeros(1, np.uint64)] * _PARTS
+    words = join_words([read_words(block) for block in blocks(pa.array(texts, pa.string()))])
+    first = words.first
+    vocabulary = _vocabulary(words.hashes[words.word], first, max(3, LEAST_SHARE * len(texts))) if len(texts) else \
+        np.zeros(1, np.uint64)
     small = lambda *shape: rng.normal(0, 0.1, shape).astype(np.float32)
-    net = ToxicityNetwork(vocabulary, [small(len(v) + 1, 6 * HIDDEN) for v in vocabulary],
+    net = ToxicityNetwork(vocabulary, [small(n, 6 * HIDDEN) for n in (len(vocabulary) + 1, RUN_VECTORS)],
                           small(HIDDEN, 3 * HIDDEN), small(HIDDEN, 3 * HIDDEN), small(2 * HIDDEN),
                           small(2 * HIDDEN), np.zeros(1, np.float32))
-    rows = net.rows(parts)
     text, start, end = word_windows(first)
     y = np.array(labels, dtype=np.float32)
     classes = [np.unique(text[y[text] == label]) for label in (0, 1)]
@@ -197,18 +256,22 @@ def fit(texts: list[str], labels: list[int], seed: int = 1) -> ToxicityNetwork:
         return net
     dense = [net.forward, net.backward, net.attention, net.output, net.bias]
     squares = [np.full_like(w, 1e-3) for w in [*dense, *net.vectors]]
-    odds = [_log_odds(part[:-1], owner, y, len(table)) for part, table in zip(rows, net.vectors)]
-    for table, known in zip(net.vectors, odds):
+    each = [np.unique(words.word[a:b]) for a, b in zip(first[:-1], first[1:])]
+    rows = net.rows(words.hashes)
+    odds = [_log_odds([rows[w] for w in each], y, len(net.vectors[0])),
+            _log_odds([words.runs_of(w)[1] for w in each], y, RUN_VECTORS)]
+    odds[0][0] = 0
+    for table, known, weight in zip(net.vectors, odds, (1, RUN_WEIGHT)):
         table *= 0.1
-        table[:, [2 * HIDDEN, 5 * HIDDEN]] += np.maximum(known - DOUBTFUL_ODDS, 0)[:, None]
-    values, words, bounds = sum(known[part[:-1]] for part, known in zip(rows, odds)), np.arange(len(owner)), first
+        table[:, [2 * HIDDEN, 5 * HIDDEN]] += weight * np.maximum(known - DOUBTFUL_ODDS, 0)[:, None]
+    values, worst_words, bounds = odds[0][rows][words.word], np.arange(len(words.word)), first
     for epoch in range(EPOCHS):
         if epoch >= GUIDED_EPOCHS:
-            values, words = net.logits(rows, start, end)
+            values, worst_words = net.logits(words, start, end)
             bounds = np.searchsorted(text, np.arange(len(texts) + 1))
         order = np.lexsort((values, np.repeat(np.arange(len(texts)), np.diff(bounds))))
         last = order[np.maximum(bounds[1:] - 1, 0)]
-        worst = words[last]
+        worst = worst_words[last]
         alarm = [_sigmoid(values[last[c]]).astype(np.float64) + 0.05 if epoch >= GUIDED_EPOCHS and label == 0
                  else np.ones(len(c)) for label, c in enumerate(classes)]
         for _ in range(BATCHES):
@@ -220,12 +283,14 @@ def fit(texts: list[str], labels: list[int], seed: int = 1) -> ToxicityNetwork:
                             np.maximum(first[drawn + 1] - WINDOW, first[drawn]))
             places = begin + np.arange(WINDOW)[:, None]
             there = places < first[drawn + 1]
-            x = rows[:, np.where(there, places, -1)]
+            x = words.word[np.where(there, places, 0)]
             # Some clean windows say each word many times over, as junk texts do.
             said = np.arange(WINDOW) // rng.integers(4, WINDOW + 1)
             stutter = slice(0, BATCH // 8)
-            x[:, :, stutter] = x[:, np.searchsorted(said, said), stutter]
-            logit, (kept_ahead, kept_back, states, focus, pooled) = net.run(net.embed(x), there)
+            x[:, stutter] = x[np.searchsorted(said, said), stutter]
+            used, where = np.unique(x, return_inverse=True)
+            where = where.reshape(x.shape)
+            logit, (kept_ahead, kept_back, states, focus, pooled) = net.run(net.embed(words, used)[where], there)
             error = (_sigmoid(logit) - y[drawn]) / BATCH
             to_pooled = error[:, None] * net.output
             match = np.einsum("nh,tnh->tn", to_pooled, states)
@@ -239,12 +304,11 @@ def fit(texts: list[str], labels: list[int], seed: int = 1) -> ToxicityNetwork:
                 square += slope ** 2
                 w -= RATE * slope / np.sqrt(square)
             into = np.concatenate([ahead, back[::-1]], axis=2).reshape(-1, 6 * HIDDEN)
-            for table, r, square in zip(net.vectors, x, squares[len(dense):]):
-                used, where = np.unique(r.ravel(), return_inverse=True)
-                slope = np.zeros((len(used), 6 * HIDDEN), np.float32)
-                np.add.at(slope, where, into)
-                square[used] += slope ** 2
-                table[used] -= VECTOR_RATE * slope / np.sqrt(square[used])
+            slope = np.zeros((len(used), 6 * HIDDEN), np.float32)
+            np.add.at(slope, where.ravel(), into)
+            owner, run = words.runs_of(used)
+            _learn(net.vectors[0], squares[-2], rows[used], slope)
+            _learn(net.vectors[1], squares[-1], run, slope[owner])
     return net
 
 
