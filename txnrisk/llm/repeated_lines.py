@@ -2,8 +2,9 @@
 
 Documents are taken in batches.  Each batch adds one sorted run: for every line key, the number of
 documents that hold it and the largest of their ids.  When a level has ``FANOUT`` runs they are compacted
-into one run of the next level, so a key is rewritten once per level however many batches come.  A batch's
-lines are then merge-anti-joined with the runs: a common line stays only in the document that keeps it.
+into one run of the next level, so a key is rewritten once per level however many batches come.  Which
+document keeps a line is known only after the last batch.  All lines are then anti-joined once with the
+runs: a common line stays only in the document that keeps it.
 """
 
 from __future__ import annotations
