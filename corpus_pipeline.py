@@ -32,21 +32,42 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
                          for c in docs.columns])
 
 
-def _keep_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose id is in ``ids``, and those without an id."""
-    named = join_texts(docs, ids.select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
-    return named.union(docs.where("doc_id is null"))
+def _one_row_per_text(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with one row per id and text, and a ``row_id`` that no two rows share.
+
+    It is the ``doc_id``, except for further texts of a repeated id.  Rows without an id all stay.
+    """
+    repeated = saved(spark, docs.where("doc_id is not null").groupBy("doc_id").agg(
+        F.count("*").alias("n"), F.min(F.xxhash64("text")).alias("first_text")).where("n > 1").drop("n"),
+        "repeated-ids")
+    named = docs.withColumn("row_id", F.col("doc_id").cast("long"))
+    if repeated.isEmpty():
+        return named
+    further = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1)  # behind usual ids, which are kept first
+    several = docs.join(repeated, "doc_id").dropDuplicates(["doc_id", "text"]).withColumn(
+        "row_id", F.when(F.xxhash64("text") == F.col("first_text"), F.col("doc_id")).otherwise(further))
+    return named.join(repeated, "doc_id", "left_anti").unionByName(several.drop("first_text"))
+
+
+def _keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose ``row_id`` is a ``doc_id`` of ``kept``, and those without one."""
+    named = join_texts(docs, kept.select(F.col("doc_id").alias("row_id")), "row_id", "left_semi").select(*docs.columns)
+    return named.union(docs.where("row_id is null")).drop("row_id")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near-duplicates."""
-    return _keep_ids(docs, near_duplicates(docs, percent=SIMILAR_PERCENT).where("kept"))
+    rows = _one_row_per_text(spark, docs)
+    return _keep_rows(rows, near_duplicates(rows, percent=SIMILAR_PERCENT, id_column="row_id").where("kept")) \
+        .select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that are not contaminated with benchmark passages."""
-    found = find_contamination(docs, read_table(spark, data_dir, "benchmark"))
-    return _keep_ids(docs, found.where("not contaminated"))
+    rows = docs.withColumn("row_id", F.xxhash64("doc_id", "text"))
+    found = find_contamination(rows.select(F.col("row_id").alias("doc_id"), "text"),
+                               read_table(spark, data_dir, "benchmark"))
+    return _keep_rows(rows, found.where("not contaminated"))
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -13,3 +13,12 @@ def test_texts_with_four_fifths_in_common_are_near_duplicates(spark):
     docs = spark.createDataFrame([(1, " ".join(base)), (2, " ".join(changed)), (3, " ".join(_words(200, "other")))],
                                  "doc_id long, text string")
     assert sorted(r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()) == [1, 3]
+
+
+def test_rows_that_repeat_an_id(spark):
+    """Of equal rows one stays, and a near-duplicate goes though another text has its id."""
+    first, second = " ".join(_words(100)), " ".join(_words(100, "other"))
+    docs = spark.createDataFrame([(5, first), (5, first), (5, second), (3, second + " end"), (7, None), (None, first)],
+                                 "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([(5, first), (3, second + " end"), (7, None), (None, first)], key=str)
