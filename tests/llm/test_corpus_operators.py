@@ -245,6 +245,15 @@ def test_language(spark):
     assert all(0 <= r.score <= 1 for r in got.values())
 
 
+def test_rare_languages_are_learned(spark):
+    text = lambda letters: " ".join("".join(rng.choices(letters, k=5)) for _ in range(60))
+    rows = [(i, text("abcde"), "aa") for i in range(3000)] + [(i, text("vwxyz"), "zz") for i in range(3000, 3004)]
+    known = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    new = spark.createDataFrame([(1, text("abcde")), (2, text("vwxyz"))], "doc_id long, text string")
+    got = _by_id(language.identify_language(new, known, training_texts=60))
+    assert [got[i].lang_pred for i in (1, 2)] == ["aa", "zz"]
+
+
 def test_toxicity(spark):
     rows = [(i, _prose(80) + (" vile grubby " if i % 2 else " ") + _prose(20), i % 2) for i in range(200)]
     docs = spark.createDataFrame([r[:2] for r in rows] + [(900, None), (901, "")], "doc_id long, text string")

@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from txnrisk.llm.tables import bounded_sample, held_out, read_table
+from txnrisk.llm.tables import held_out, read_table, sample_each
 from txnrisk.llm.words import blocks, offsets
 
 WINDOW_BYTES = 256
 WIDTHS, FILTERS = (2, 3, 4), 8
-#: The network is fitted on about this many labelled texts, however large the table is.
-TRAINING_TEXTS = 3_000
+#: The network is fitted on about this many labelled texts, however large the table is, and on so many of each
+#: language at least, so that rare ones are learned too.
+TRAINING_TEXTS, LEAST_TEXTS = 3_000, 30
 STEPS, BATCH, RATE = 800, 64, 0.02
 UNKNOWN = "und"
 
@@ -122,8 +123,8 @@ def identify_language(docs: DataFrame, labelled: DataFrame, training_texts: int
     A text that is null or has no letter is ``und`` with score 0, and so is every text if no labelled row
     is left to learn from.  All columns and rows of ``docs`` stay.
     """
-    rows = bounded_sample(labelled.where("text is not null and lang is not null"), "doc_id", training_texts) \
-        .select("text", "lang").collect()
+    rows = sample_each(labelled.where("text is not null and lang is not null").select("doc_id", "text", "lang"),
+                       "doc_id", "lang", training_texts, LEAST_TEXTS).select("text", "lang").collect()
     if not rows:
         return docs.withColumn("lang_pred", F.lit(UNKNOWN)).withColumn("score", F.lit(0.0))
     sent = docs.sparkSession.sparkContext.broadcast(vars(fit([r[0] for r in rows], [r[1] for r in rows])))

@@ -30,6 +30,18 @@ def bounded_sample(frame: DataFrame, key: str, rows: int) -> DataFrame:
     return frame.where(F.pmod(F.xxhash64(F.lit(3), key), F.lit(1_000_000)) < int(share * 1_000_000))
 
 
+def sample_each(frame: DataFrame, key: str, label: str, rows: int, least: int) -> DataFrame:
+    """About ``rows`` rows dealt evenly over the labels, but ``least`` of each label or all that it has.
+
+    The sample is the same for any layout of the table.
+    """
+    counts = frame.groupBy(label).agg(F.count("*").alias("label_rows"))
+    sizes = frame.sparkSession.createDataFrame(counts.collect(), counts.schema)
+    each, parts = max(least, rows // max(1, sizes.count())), 10 ** 12
+    return frame.join(F.broadcast(sizes), label).where(
+        F.pmod(F.xxhash64(F.lit(3), key), F.lit(parts)) < F.lit(each * parts) / F.col("label_rows")).drop("label_rows")
+
+
 def held_out(key: str, folds: int, fold: int) -> F.Column:
     """Whether crc32 of the key's text falls into the fold kept from training; a null key does not."""
     return F.coalesce(F.crc32(F.col(key).cast("string")) % folds == fold, F.lit(False))
