@@ -44,12 +44,12 @@ def _ranks(content: bytes) -> dict[bytes, int]:
 
 
 @lru_cache(maxsize=2)
-def _encoding(content: bytes) -> tiktoken.Encoding:
+def bpe_encoding(content: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=_ranks(content), special_tokens={})
 
 
 @lru_cache(maxsize=2)
-def _token_bytes(content: bytes) -> list[bytes]:
+def token_bytes(content: bytes) -> list[bytes]:
     ranks = _ranks(content)
     table = [b""] * (max(ranks.values()) + 1)
     for token, rank in ranks.items():
@@ -100,7 +100,7 @@ def encode(docs: DataFrame, rank_file: str | None = None, text_column: str = "te
 
     @F.arrow_udf(T.BinaryType())
     def ids(texts: pa.Array) -> pa.Array:
-        encoding = _encoding(ranks.value)
+        encoding = bpe_encoding(ranks.value)
         return pa.array([encoding.encode_to_numpy(t, disallowed_special=()).astype("<u4").tobytes()
                          for t in texts.to_pylist()], pa.binary())
 
@@ -121,7 +121,7 @@ def decode(encoded: DataFrame, rank_file: str | None = None) -> DataFrame:
 
     @F.arrow_udf(T.BinaryType())
     def text_bytes(ids: pa.Array) -> pa.Array:
-        token = _token_bytes(ranks.value).__getitem__
+        token = token_bytes(ranks.value).__getitem__
         return pa.array([None if v is None else b"".join(map(token, np.frombuffer(v, "<u4").tolist()))
                          for v in ids.to_pylist()], pa.binary())
 

@@ -65,14 +65,14 @@ class Words:
         return self.bytes_hash(self.start, self.end)
 
 
-def blocks(texts: pa.Array) -> Iterator[pa.Array]:
-    """Slices of about a megabyte of text, so that working arrays stay small; a longer text stands alone."""
+def blocks(texts: pa.Array, size: int = _BLOCK_BYTES) -> Iterator[pa.Array]:
+    """Slices of about ``size`` bytes of text, so that working arrays stay small; a longer text stands alone."""
     texts = texts.fill_null("")
     ends = np.cumsum(np.diff(offsets(texts)), dtype=np.int64)
     at = 0
     while at < len(texts):
         done = ends[at - 1] if at else 0
-        to = max(at + 1, int(np.searchsorted(ends, done + _BLOCK_BYTES, side="right")))
+        to = max(at + 1, int(np.searchsorted(ends, done + size, side="right")))
         yield texts.slice(at, to - at)
         at = to
 
