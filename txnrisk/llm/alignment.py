@@ -31,7 +31,7 @@ from txnrisk.llm.words import blocks
 
 RANK_FILE, PIECE_FILE = "byte_bpe_50k.tiktoken", "piece_bpe_32k.model"
 #: Text bytes whose links share one list of pairs, and text bytes that are tokenised at once.
-BLOCK_BYTES, STEP_BYTES = 16 << 20, 1 << 20
+BLOCK_BYTES, STEP_BYTES = 4 << 20, 1 << 19
 #: A pair of ids is one number: the first id times this, plus the second.
 SECOND_IDS = 1 << 24
 
