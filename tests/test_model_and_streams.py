@@ -112,10 +112,39 @@ def test_scoring_stream_equals_batch_after_restart(spark, sf0001, fitted, tmp_pa
     assert got.request_id.is_unique
     assert list(got.request_id) == list(want.request_id)
     assert (got.final_score == want.final_score).all() and (got.risk_band == want.risk_band).all()
-    logged = spark.read.parquet(log).groupBy("transaction_id").count().where("count > 1")
     assert spark.read.parquet(log).count() == len(got)
 
 
+def test_late_earlier_delivery_replaces_the_logged_verdict(spark, sf0001, fitted, tmp_path):
+    """Later deliveries come first and differ from the earliest one; amounts are made up for the test."""
+    raw = spark.read.parquet(table_path(sf0001, "incoming_requests"))
+    accepted = split_valid_requests(earliest_delivery(raw))[0].where(
+        "loan_amount is not null and transaction_id is not null").orderBy("request_id").limit(3)
+    a, b, c = [r.asDict() for r in accepted.collect()]
+    hour = pd.Timedelta(hours=1)
+
+    def later(row, n, **changes):
+        return row | {"received_at": row["received_at"] + n * hour} | changes
+
+    deliveries = [[later(a, 2, loan_amount="1"), b], [later(a, 1, loan_amount="2"), later(b, 5), later(c, 1)],
+                  [a, a, c | {"quantity": "-4"}], [later(a, 9)]]
+    source = tmp_path / "incoming"
+    paths = [str(tmp_path / name) for name in ("pred", "ckpt", "log", "quarantine")]
+    for i, rows in enumerate(deliveries):
+        spark.createDataFrame(rows, ST.RAW_REQUEST_SCHEMA).coalesce(1).write.parquet(str(tmp_path / f"d{i}"))
+        source.mkdir(exist_ok=True)
+        for f in (tmp_path / f"d{i}").glob("*.parquet"):
+            shutil.copy(f, source / f"{i}.parquet")
+        ST.run_scoring_stream(spark, str(source), fitted, paths[0], paths[1], paths[2], paths[3]).awaitTermination()
+        log = spark.read.parquet(paths[2])
+        assert log.count() == log.select("transaction_id").distinct().count() == (2, 3, 2, 2)[i]
+    loans = {r.transaction_id: float(r.loan) for r in log.selectExpr(
+        "transaction_id", "get_json_object(request_json, '$.loan_amount') loan").collect()}
+    assert loans == {r["transaction_id"]: float(r["loan_amount"]) for r in (a, b)}
+    view = ST.scoring_view(spark, paths[0], paths[3])
+    assert {r.request_id for r in view.collect()} == {a["request_id"], b["request_id"]}
+
+
 def test_attributions_add_up_to_the_probability(spark, sf0001):
     from txnrisk.plans.scoring import explain_attributions
     out = explain_attributions(spark, sf0001).toPandas()

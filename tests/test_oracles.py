@@ -33,6 +33,7 @@ CASES = {
     "screen_invoice_reuse": (requests.screen_invoice_reuse, requests.SCREEN_INVOICE_REUSE_SQL),
     "trade_identity": (requests.trade_identity, requests.TRADE_IDENTITY_SQL),
     "invoice_reuse_stream": (streams.invoice_reuse_stream, streams.INVOICE_REUSE_STREAM_SQL),
+    "concurrent_financing_stream": (streams.concurrent_financing_stream, streams.CONCURRENT_FINANCING_SQL),
     "entity_edges": (graph.entity_edges, graph.ENTITY_EDGES_SQL),
     "degree_centrality": (graph.degree_centrality, graph.DEGREE_CENTRALITY_SQL),
     "weighted_clustering": (graph.weighted_clustering, graph.WEIGHTED_CLUSTERING_SQL),

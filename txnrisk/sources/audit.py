@@ -73,22 +73,38 @@ RESPONSE_COLUMNS = ["transaction_id", "invoice_id", "classifier_score", "anomaly
                     "graph_score", "final_score", "risk_band", "explanations", "duplicate_matches"]
 
 
-def prediction_events(scored: DataFrame, request_cols: list[str], batch_key: str) -> DataFrame:
-    """Prediction log rows: ids, score, band, and request and response payloads as JSON."""
+def stamp_events(scored: DataFrame) -> DataFrame:
+    """Add the ``event_id`` and ``logged_at`` under which scored rows enter the log."""
     created = _now()
+    return scored.withColumns({"event_id": F.lit(_event_id(created)) * F.lit(1000) + F.monotonically_increasing_id(),
+                               "logged_at": F.lit(created).cast("timestamp")})
+
+
+def prediction_events(scored: DataFrame, request_cols: list[str], *others: str) -> DataFrame:
+    """Prediction log rows of stamped rows: ids, score, band, and request and response payloads as JSON."""
     request = F.to_json(F.struct(*[F.col(c) for c in request_cols]))
     response = F.to_json(F.struct(*[F.col(c) for c in RESPONSE_COLUMNS if c in scored.columns]))
-    return scored.select(
-        (F.lit(_event_id(created)) * F.lit(1000) + F.monotonically_increasing_id()).alias("id"),
-        F.lit(created).cast("timestamp").alias("created_at"), "transaction_id", "invoice_id",
-        "final_score", "risk_band", request.alias("request_json"), response.alias("response_json"),
-        F.lit(batch_key).alias("batch_key"))
+    return scored.select(F.col("event_id").alias("id"), F.col("logged_at").alias("created_at"), "transaction_id",
+                         "invoice_id", "final_score", "risk_band", request.alias("request_json"),
+                         response.alias("response_json"), *others)
 
 
 def log_predictions(scored: DataFrame, table_path: str, request_cols: list[str], batch_key: str) -> None:
     """Append every scored row with its request and response; idempotent per batch key."""
-    _append_partition(prediction_events(scored, request_cols, batch_key).drop("batch_key"),
-                      table_path, batch_key)
+    _append_partition(prediction_events(stamp_events(scored), request_cols), table_path, batch_key)
+
+
+def replace_predictions(stamped: DataFrame, table_path: str, request_cols: list[str], batches: list[int]) -> None:
+    """Make the log partitions of ``batches`` hold exactly ``stamped``, whose ``batch`` says where a row belongs.
+
+    A partition that keeps no row is overwritten with an empty file.
+    """
+    events = prediction_events(stamped, request_cols, F.concat(F.lit("stream-"), "batch").alias("batch")).persist()
+    events.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(table_path)
+    filled = {r[0] for r in events.select("batch").distinct().collect()}
+    for batch in sorted({f"stream-{b}" for b in batches} - filled):
+        events.where("false").drop("batch").write.mode("overwrite").parquet(f"{table_path}/batch={batch}")
+    events.unpersist()
 
 
 def _newest(df: DataFrame, n: int) -> DataFrame:
