@@ -101,3 +101,26 @@ def test_duplicate_score_and_matches(spark, sf0001):
     for m in matches.matches:
         sims = [x["similarity"] for x in m]
         assert sims == sorted(sims, reverse=True)
+
+
+def test_near_ties_follow_the_tie_order(spark):
+    """Neighbours within 1e-12 tie, however their digits round."""
+    rows = [("r", 0.9 + 7e-13, "z9"), ("r", 0.9 + 1e-13, "a1"), ("r", 0.9 - 8e-13, "b5"), ("r", 0.89, "a0"), ("s", 0.5, "x")]
+    frame = spark.createDataFrame(rows, "request_id string, similarity double, h_transaction_id string") \
+        .withColumns({c: F.lit("") for c in D.TIE_ORDER[1:]})
+    got = [(r.request_id, r.h_transaction_id) for r in D._best(frame, 3).orderBy("request_id", "rank").collect()]
+    assert got == [("r", "a1"), ("r", "b5"), ("r", "z9"), ("s", "x")]
+
+
+def test_many_trades_with_equal_numbers(spark):
+    """Trades made up for the test: equal numbers, two thirds of one buyer, and few texts in common."""
+    rng = np.random.default_rng(4)
+    rows = [(f"t{i:04d}", f"i{rng.integers(40)}", f"B{max(0, rng.integers(-6, 4))}", f"S{rng.integers(9)}",
+             f"L{rng.integers(5)}", "10", "5") for i in range(2500)] + [("u1", "i1", "B1", "S1", "L1", "90", "2")]
+    hist = _canonical(spark, rows)
+    requests = [(f"r{i}", *rows[int(rng.integers(2500))][1:3], f"S{rng.integers(12)}", f"L{rng.integers(7)}", "10", str(5 + i % 2))
+                for i in range(40)]
+    req = spark.createDataFrame(requests, "request_id string, invoice_id string, buyer_id string, supplier_id string, "
+                                          "lender_id string, quantity string, unit_price string")
+    req = normalize_transactions(req)
+    check_exact(D.nearest_trades(req, hist).toPandas(), brute_force(spark, req, hist))

@@ -145,14 +145,21 @@ def test_late_earlier_delivery_replaces_the_logged_verdict(spark, sf0001, fitted
     assert {r.request_id for r in view.collect()} == {a["request_id"], b["request_id"]}
 
 
-def test_attributions_add_up_to_the_probability(spark, sf0001):
-    from txnrisk.plans.scoring import explain_attributions
-    out = explain_attributions(spark, sf0001).toPandas()
-    assert (out.model_probability - out.classifier_probability).abs().max() < 1e-9
-    assert out.explanations.map(len).eq(4).all()
-    for attrs in out.attributions:
-        mags = [abs(a["contribution"]) for a in attrs]
-        assert mags == sorted(mags, reverse=True)
+def test_attributions_add_up_to_the_score(spark, sf0001):
+    from txnrisk import schema
+    from txnrisk.operators.explain import strongest_features
+    from txnrisk.plans.scoring import shapley_attributions
+    explained = shapley_attributions(spark, sf0001).persist()
+    out = explained.toPandas()
+    assert out.request_id.is_unique and out.base_score.nunique() == 1
+    for base, score, parts in zip(out.base_score, out.classifier_score, out.contributions):
+        assert [p["feature"] for p in parts] == schema.FEATURE_COLUMNS
+        assert base + sum(p["contribution"] for p in parts) == pytest.approx(score, abs=1e-9)
+    top = strongest_features(explained).toPandas().set_index("request_id")
+    for request, parts in zip(out.request_id, out.contributions):
+        sizes = sorted((abs(p["contribution"]) for p in parts), reverse=True)[:4]
+        assert [abs(a["contribution"]) for a in top.attributions[request]] == sizes
+        assert len(top.explanations[request]) == 4
 
 
 def test_classifier_ranks_held_out_fraud(spark, sf001):

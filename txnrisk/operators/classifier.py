@@ -1,4 +1,4 @@
-"""Encoding, class weights and the tree classifiers (MLlib).
+"""Encoding of categorical values and class weights for the tree classifiers.
 
 A categorical value enters the classifiers as two numbers: how many history rows
 have it, and their fraud rate, smoothed towards the overall rate.  Every value of

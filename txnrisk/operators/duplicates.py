@@ -14,6 +14,10 @@ the trades of its own cell; the k-th best of them sets the radius within which b
 ones can lie, and the second pass visits the cells that reach into that radius.
 Every step is an equi-join on the cell, so a request meets a bounded number of trades
 per visited cell however long the history is.
+
+Trades with equal numbers cannot be parted that way.  If a cell holds many of them, only the number
+of equal texts decides, so its trades are listed under every combination of their texts, and each list
+keeps the first k.  A request looks up its own combinations there.
 """
 
 from __future__ import annotations
@@ -143,10 +147,61 @@ def _search_tree(points: DataFrame, folder: str, leaf_rows: int) -> list[DataFra
     return levels
 
 
+def _text_keys(prefix: str) -> F.Column:
+    """``size, key`` of every combination of the seven texts."""
+    texts = F.array(*[F.struct(F.lit(1 << i).alias("bit"), F.xxhash64(F.lit(i), F.col(f"{prefix}{c}")).alias("hash"))
+                      for i, c in enumerate(TEXT_FIELDS)])
+    return F.transform(F.sequence(F.lit(0), F.lit((1 << len(TEXT_FIELDS)) - 1)), lambda chosen: F.struct(
+        F.bit_count(chosen).alias("size"),
+        F.aggregate(texts, F.lit(0).cast("long"), lambda key, t: F.when(
+            chosen.bitwiseAND(t["bit"]) != 0, key.bitwiseXOR(t["hash"])).otherwise(key)).alias("key")))
+
+
+def _split_crowded(cells: DataFrame, k: int, leaf_rows: int, folder: str) -> tuple[DataFrame, DataFrame | None]:
+    """Trades of ordinary cells, and those of crowded cells of equal numbers by their texts, if there are any.
+
+    The first k trades of each list suffice: whatever stands before a trade in the list of the texts that it shares
+    with a request has at least as many texts in common with that request.
+    """
+    spark = cells.sparkSession
+    numbers = F.struct(*[f"h_{c}" for c in NUM_FIELDS])
+    cells.groupBy("cell").agg(F.count("*").alias("n"), F.min(numbers).alias("low"), F.max(numbers).alias("high")) \
+        .where((F.col("n") > leaf_rows) & (F.col("low") == F.col("high"))).select("cell").write.parquet(f"{folder}/crowded")
+    crowded = spark.read.parquet(f"{folder}/crowded")
+    if crowded.isEmpty():
+        return cells, None
+    first = Window.partitionBy("cell", "key").orderBy(*TIE_ORDER, "h_row")
+    listed = cells.join(crowded, "cell").withColumn("t", F.explode(_text_keys("h_"))).select(
+        "cell", "t.*", "h_row", "h_norm", *[f"h_{c}" for c in NUM_FIELDS], *TIE_ORDER)
+    listed.withColumn("_place", F.row_number().over(first)).where(F.col("_place") <= k).drop("_place") \
+        .write.parquet(f"{folder}/by_text")
+    return cells.join(crowded, "cell", "left_anti"), spark.read.parquet(f"{folder}/by_text")
+
+
+def _meet(requests: DataFrame, cells: DataFrame, by_text: DataFrame | None) -> DataFrame:
+    """Requests with the trades of their cells and the similarity of both."""
+    columns = ["request_id", "radius", "kth", *TIE_ORDER]
+    met = requests.join(cells, "cell").select(*columns, _similarity().alias("similarity"))
+    if by_text is None:
+        return met
+    size = F.col("size").cast("double")
+    listed = requests.withColumn("t", F.explode(_text_keys("q_"))).withColumn("key", F.col("t.key")) \
+        .join(by_text, ["cell", "key"])
+    return met.union(listed.groupBy(*columns, "h_row").agg(
+        F.max((size + _dot("q_", "h_")) / (F.col("q_norm") * F.col("h_norm"))).alias("similarity")).drop("h_row"))
+
+
 def _best(candidates: DataFrame, k: int) -> DataFrame:
-    """The k best candidates of each request, numbered from 1."""
-    order = Window.partitionBy("request_id").orderBy(F.desc("similarity"), *TIE_ORDER)
-    return candidates.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    """The k best candidates of each request, numbered from 1.
+
+    Similarities that follow each other within ``TIE`` are equal, and the tie order decides among them.
+    """
+    falling = Window.partitionBy("request_id").orderBy(F.desc("similarity"))
+    apart = F.coalesce(F.lag("similarity").over(falling) - F.col("similarity") > TIE, F.lit(False))
+    order = Window.partitionBy("request_id").orderBy("_level", *TIE_ORDER)
+    return candidates.withColumn("_apart", apart.cast("int")) \
+        .withColumn("_level", F.sum("_apart").over(falling.rowsBetween(Window.unboundedPreceding, 0))) \
+        .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).drop("_apart", "_level")
 
 
 def _output(ranked: DataFrame) -> DataFrame:
@@ -173,7 +228,7 @@ def nearest_trades(requests: DataFrame, history: DataFrame, k: int = 3, reach: f
     """
     spark = requests.sparkSession
     folder = scratch_path(spark, "nearest_trades")
-    _distinct_trades(history, k).write.parquet(f"{folder}/trades")
+    _distinct_trades(history, k).withColumn("h_row", F.monotonically_increasing_id()).write.parquet(f"{folder}/trades")
     trades = spark.read.parquet(f"{folder}/trades")
     k = min(k, trades.count())
     if k == 0:
@@ -182,7 +237,7 @@ def nearest_trades(requests: DataFrame, history: DataFrame, k: int = 3, reach: f
     points = trades.withColumns({"point": _point("h_"), "radius": F.lit(0.0)})
     levels = _search_tree(points, folder, leaf_rows)
     _descend(points, levels).drop("point", "radius").write.parquet(f"{folder}/cells")
-    cells = spark.read.parquet(f"{folder}/cells")
+    cells, by_text = _split_crowded(spark.read.parquet(f"{folder}/cells"), k, leaf_rows, folder)
     request_identities(requests, vocabulary(history)).write.parquet(f"{folder}/requests")
     identities = spark.read.parquet(f"{folder}/requests")
     # A request without numbers or known texts has cosine 0 with every trade: the first k in tie order.
@@ -194,8 +249,7 @@ def nearest_trades(requests: DataFrame, history: DataFrame, k: int = 3, reach: f
     group = Window.partitionBy("request_id")
     needed = F.lit(reach) * F.sqrt(F.lit(2.0) * (F.lit(1.0) - F.col("kth")) + F.lit(4 * TIE))
     while not pending.isEmpty():
-        met = (_descend(pending, levels).join(cells, "cell")
-               .withColumn("similarity", F.round(_similarity(), 12))
+        met = (_meet(_descend(pending, levels), cells, by_text)
                .where(F.col("kth").isNull() | (F.col("similarity") >= F.col("kth") - F.lit(TIE))).drop("kth"))
         path = f"{folder}/pass_{len(found)}"
         (_best(met, k).withColumns({"n": F.count(F.lit(1)).over(group), "kth": F.min("similarity").over(group)})

@@ -1,7 +1,7 @@
 """The fitted risk model: history state, classifier, isolation forest and duplicate index.
 
 ``RiskModel.fit`` turns one canonical history table into saved tables (profiles,
-graph node metrics, pair statistics, the history itself), an MLlib pipeline and
+graph node metrics, pair statistics, the history itself), the classifier's trees and
 an isolation-forest node table.  ``score`` produces one prediction per request:
 four component scores, the fused score and band, reasons and duplicate matches.
 ``save``/``load`` round-trip everything through a folder.
@@ -11,11 +11,8 @@ from __future__ import annotations
 
 import json
 from dataclasses import dataclass, field
+from functools import cached_property
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +26,7 @@ from txnrisk.operators import features as FE
 from txnrisk.operators import graph as G
 from txnrisk.operators import metrics as M
 from txnrisk.operators import profiles as P
+from txnrisk.operators import trees as TR
 from txnrisk.session import scratch_path
 
 
@@ -115,72 +113,51 @@ NUMERIC = S.MODEL_NUMERIC_FEATURES
 MODEL_INPUTS = [*C.ENCODED, *NUMERIC]
 
 
-def classifier_pipeline(kind: str = "forest", seed: int = 42, trees: int | None = None,
-                        max_depth: int | None = None) -> Pipeline:
-    """Encoded categoricals and numbers -> forest or boosted trees; 30 is the deepest tree MLlib grows."""
-    va = VectorAssembler(inputCols=MODEL_INPUTS, outputCol="_features", handleInvalid="keep")
-    if kind == "forest":
-        clf = RandomForestClassifier(featuresCol="_features", labelCol="_label", weightCol="_weight",
-                                     numTrees=trees or 140, featureSubsetStrategy="sqrt",
-                                     minInstancesPerNode=2, maxDepth=max_depth or 30, maxBins=32, seed=seed,
-                                     maxMemoryInMB=2048, cacheNodeIds=True, checkpointInterval=10,
-                                     probabilityCol="_probability", rawPredictionCol="_raw",
-                                     predictionCol="_prediction")
-    elif kind == "boosted":
-        clf = GBTClassifier(featuresCol="_features", labelCol="_label", weightCol="_weight",
-                            maxIter=trees or 320, maxDepth=max_depth or 6, stepSize=0.05, subsamplingRate=0.9,
-                            featureSubsetStrategy="0.85", minInstancesPerNode=1, seed=seed,
-                            maxMemoryInMB=2048, cacheNodeIds=True, checkpointInterval=10,
-                            predictionCol="_prediction")
-        clf = clf.setProbabilityCol("_probability").setRawPredictionCol("_raw")
-    else:
-        raise ValueError(f"unknown classifier kind {kind!r}")
-    return Pipeline(stages=[va, clf])
-
-
-def training_weights(train: DataFrame, kind: str) -> DataFrame:
-    """Forest: classes balanced (n / (2 x class rows)); boosting: fraud rows weighted by neg/pos."""
-    row = train.agg(F.count(F.lit(1)).alias("n"), F.sum("is_fraud").alias("pos")).first()
-    n, pos = row["n"], int(row["pos"] or 0)
-    labelled = train.withColumn("_label", F.col("is_fraud").cast("double"))
-    if kind == "forest":
-        neg = n - pos
-        wf = n / (2.0 * pos) if pos else 1.0
-        wl = n / (2.0 * neg) if neg else 1.0
-    else:
-        positives = max(pos, 1)
-        wf, wl = max(max(n - positives, 1) / positives, 1.0), 1.0
-    return labelled.withColumn("_weight", F.when(F.col("is_fraud") == 1, F.lit(wf)).otherwise(F.lit(wl)))
-
-
 class Classifier:
     """A fitted tree classifier together with the value rates that encode its categoricals."""
 
-    def __init__(self, model: PipelineModel, rates: DataFrame, path: str):
-        self.model, self.rates, self.path = model, rates, path
+    def __init__(self, nodes: DataFrame, rates: DataFrame, path: str, boosted: bool):
+        self.nodes, self.rates, self.path, self.boosted = nodes, rates, path, boosted
         first = rates.select("overall").first()
         self.overall = float(first[0]) if first else 0.0
 
     @classmethod
     def fit(cls, train: DataFrame, path: str, kind: str = "forest", **settings) -> "Classifier":
-        """Fit on labelled feature rows and save under ``path``; the reloaded model carries only the trees."""
+        """Fit a ``forest`` or ``boosted`` trees on labelled feature rows and save them under ``path``.
+
+        The learners read a bounded sample of the rows (``most_rows``), which also bounds the size of the model.
+        """
+        if kind not in ("forest", "boosted"):
+            raise ValueError(f"unknown classifier kind {kind!r}")
         rates = _write(C.value_rates(train), f"{path}/value_rates")
-        fitted = cls(None, rates, path)
-        rows = fitted.inputs(training_weights(train, kind), training=True)
-        classifier_pipeline(kind, **settings).fit(rows).write().overwrite().save(f"{path}/trees")
-        return cls.load(train.sparkSession, path)
+        encoder = cls(None, rates, path, kind == "boosted")
+        rows = _write(encoder.inputs(train, training=True).select(
+            "x", F.coalesce("is_fraud", F.lit(0)).cast("int").alias("label")), f"{path}/training_inputs")
+        if kind == "boosted":
+            settings["fraud_weight"] = C.class_weights(train).first()["fraud_weight"]
+        fit = TR.fit_boosted if kind == "boosted" else TR.fit_forest
+        fit(rows, len(MODEL_INPUTS), **settings).write.mode("overwrite").parquet(f"{path}/{kind}_trees")
+        return cls.load(train.sparkSession, path, kind)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "Classifier":
-        return cls(PipelineModel.load(f"{path}/trees"), spark.read.parquet(f"{path}/value_rates"), path)
+    def load(cls, spark: SparkSession, path: str, kind: str = "forest") -> "Classifier":
+        return cls(spark.read.parquet(f"{path}/{kind}_trees"), spark.read.parquet(f"{path}/value_rates"), path,
+                   kind == "boosted")
+
+    @cached_property
+    def ensemble(self) -> dict:
+        """The trees as plain arrays; the bounded training sample limits their number of nodes."""
+        return vars(TR.Ensemble(self.nodes.toPandas(), self.boosted))
 
     def inputs(self, features: DataFrame, training: bool = False) -> DataFrame:
-        return C.with_value_rates(features, self.rates, self.overall, training).fillna(0.0, subset=NUMERIC)
+        """Add ``x``, the numbers that the trees read; missing ones count as 0."""
+        encoded = C.with_value_rates(features, self.rates, self.overall, training)
+        number = [F.coalesce(F.nanvl(F.col(c).cast("double"), F.lit(None)), F.lit(0.0)) for c in MODEL_INPUTS]
+        return encoded.withColumn("x", F.array(*number)).drop(*C.ENCODED)
 
     def probability(self, features: DataFrame, out: str = "classifier_raw") -> DataFrame:
-        scored = self.model.transform(self.inputs(features))
-        return scored.withColumn(out, vector_to_array("_probability")[1]).drop(
-            *C.ENCODED, "_features", "_probability", "_raw", "_prediction")
+        trees = features.sparkSession.sparkContext.broadcast(self.ensemble)
+        return self.inputs(features).withColumn(out, TR.probability_udf(trees)("x")).drop("x")
 
 
 class RiskModel:
@@ -193,13 +170,12 @@ class RiskModel:
 
     @classmethod
     def fit(cls, history: DataFrame, path: str, classifier: str = "forest", seed: int = 42,
-            trees: int | None = None, max_depth: int | None = None,
-            forest_trees: int = 250) -> "RiskModel":
+            forest_trees: int = 250, **settings) -> "RiskModel":
         """Fit state, classifier and isolation forest; ``history`` needs a ``row_key``."""
         spark = history.sparkSession
         state = HistoryState.fit(history, f"{path}/state")
         train = _write(state.features(state.history), f"{path}/train_features")
-        clf = Classifier.fit(train, f"{path}/classifier", classifier, seed=seed, trees=trees, max_depth=max_depth)
+        clf = Classifier.fit(train, f"{path}/classifier", classifier, seed=seed, **settings)
         legit = train.where(F.col("is_fraud") == 0)
         forest_rows = legit if legit.count() >= 20 else train
         nodes, psi = AN.fit_isolation_forest(forest_rows, NUMERIC, trees=forest_trees, seed=seed)
@@ -235,7 +211,7 @@ class RiskModel:
             raise FileNotFoundError(f"no fitted risk model at {path}") from exc
         state = HistoryState.load(spark, f"{path}/state", meta["scalars"])
         nodes = spark.read.parquet(f"{path}/isolation_forest").toPandas()
-        return cls(path, state, Classifier.load(spark, f"{path}/classifier"), nodes, meta["psi"], meta["lo"],
+        return cls(path, state, Classifier.load(spark, f"{path}/classifier", meta["classifier"]), nodes, meta["psi"], meta["lo"],
                    meta["hi"], meta)
 
     def score(self, requests: DataFrame, with_matches: bool = True) -> DataFrame:

@@ -15,6 +15,8 @@ from txnrisk.operators import decision as X
 from txnrisk.operators import duplicates as D
 from txnrisk.operators import features as FE
 from txnrisk.operators import metrics as M
+from txnrisk.operators.classifier import ENCODED
+from txnrisk.operators.explain import shapley_values, strongest_features
 from txnrisk.operators.normalize import earliest_delivery, normalize_requests, split_valid_requests
 from txnrisk.operators.sampling import stratified_split
 from txnrisk.plans.inputs import load_history, load_raw_requests, load_requests
@@ -93,18 +95,21 @@ def classifier_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("request_id", round_half_even("classifier_raw", 4).alias("classifier_score"))
 
 
-def explain_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Four features with the largest attributions of the forest's fraud probability per request."""
-    from txnrisk.operators.explain import explain_attributions as _explain
+def shapley_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request's classifier score, split exactly over the 46 model features."""
     folder = scratch_path(spark, "explained_classifier")
     state = HistoryState.fit(load_history(spark, data_dir, with_row_key=True), f"{folder}/state")
     train = _write(state.features(state.history), f"{folder}/train_features")
     fitted = Classifier.fit(train, f"{folder}/classifier")
-    features = state.features(load_requests(spark, data_dir))
-    explained = _explain(fitted.model, f"{fitted.path}/trees", fitted.inputs(features), MODEL_INPUTS)
-    probs = fitted.probability(features) \
-        .select("request_id", F.col("classifier_raw").alias("classifier_probability"))
-    return explained.join(probs, "request_id")
+    owner = [S.FEATURE_COLUMNS.index(c.removesuffix("_fraud_rate").removesuffix("_rows")) if c in ENCODED
+             else S.FEATURE_COLUMNS.index(c) for c in MODEL_INPUTS]
+    return shapley_values(fitted.inputs(state.features(load_requests(spark, data_dir))), fitted.ensemble, owner,
+                          S.FEATURE_COLUMNS)
+
+
+def explain_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four features that moved each request's classifier score most, with their direction."""
+    return strongest_features(shapley_attributions(spark, data_dir))
 
 
 def _forest(spark: SparkSession, data_dir: str):
