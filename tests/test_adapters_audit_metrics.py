@@ -130,3 +130,22 @@ def test_metrics_against_brute_force(spark):
     one_label = spark.createDataFrame([(0.1, 1), (0.2, 1)], "score double, label int")
     with pytest.raises(ValueError):
         M.roc_auc(one_label)
+
+
+def test_alert_thresholds_of_a_lender_with_most_rows(spark):
+    """Scores made up for the test: nearly all distinct for one lender, few for the others."""
+    from txnrisk.operators.metrics import APPETITES, alert_thresholds
+    rng = np.random.default_rng(8)
+    rows = [("hot", float(s), int(f)) for s, f in zip(rng.random(4000), rng.random(4000) < 0.1)]
+    rows += [("ties", float(s), 1) for s in rng.choice([0.1, 0.5, 0.9], 60)] + [("one", 0.3, 0), (None, 0.2, 0), (None, 0.4, 1)]
+    frame = spark.createDataFrame(rows, "lender_id string, score double, label int")
+    got = {(r.lender_id, r.appetite): r for r in alert_thresholds(frame, "lender_id").collect()}
+    assert len(got) == 4 * len(APPETITES)
+    for lender in ("hot", "ties", "one", None):
+        scores, labels = (np.array(c) for c in zip(*[r[1:] for r in rows if r[0] == lender]))
+        for appetite in APPETITES:
+            r, threshold = got[lender, appetite], np.quantile(scores, 1 - appetite)
+            flagged = scores >= threshold - 1e-9
+            assert r.threshold == pytest.approx(threshold, abs=1e-12) and r.lender_rows == len(scores)
+            assert r.alerts == flagged.sum() and r.precision == pytest.approx(labels[flagged].mean())
+            assert r.recall == pytest.approx(labels[flagged].sum() / max(1, labels.sum()))

@@ -1,6 +1,7 @@
 """Graph metrics on hand-built histories and against a NumPy power iteration."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from table_checks import duckdb_frame
@@ -91,3 +92,23 @@ def test_long_chain_is_one_ring(spark):
     links = spark.createDataFrame([(f"n{i:02d}", f"n{i + 1:02d}") for i in range(20)] + [("x", "y")], "a string, b string")
     labels = {r.node: r.label for r in smallest_reachable(links).collect()}
     assert labels == {**{f"n{i:02d}": "n00" for i in range(21)}, "x": "x", "y": "x"}
+
+
+
+def test_clustering_of_a_hub(spark):
+    """A made-up buyer trades with every supplier, each of them through two of eight lenders."""
+    rows = [(f"buyer::{b}", f"supplier::{s}", 1.0) for b in range(3) for s in range(300) if b == 0 or s % 50 == b]
+    rows += [(f"lender::{n}", f"supplier::{s}", 2.0) for s in range(300) for n in {s % 8, (s + 3) % 8}]
+    rows += [(f"buyer::{b}", f"lender::{n}", 0.5 + n) for b in range(3) for n in range(8 - b)]
+    weight = {frozenset(r[:2]): r[2] / 7.5 for r in rows}
+    near = {}
+    for a, b, _ in rows:
+        near.setdefault(a, set()).add(b)
+        near.setdefault(b, set()).add(a)
+    want = {}
+    for v, others in near.items():
+        total = sum((weight[frozenset((v, a))] * weight[frozenset((v, b))] * weight[frozenset((a, b))]) ** (1 / 3)
+                    for a in others for b in near[a] & others if a < b)
+        want[v] = 2 * total / (len(others) * (len(others) - 1)) if len(others) > 1 else 0.0
+    got = G.weighted_clustering(spark.createDataFrame(rows, "node_a string, node_b string, weight double"))
+    assert {r.node: r.clustering for r in got.collect()} == pytest.approx(want)

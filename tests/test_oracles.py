@@ -3,7 +3,7 @@
 import pytest
 
 from table_checks import assert_same
-from txnrisk.plans import audit, graph, history, requests, sources, streams
+from txnrisk.plans import audit, graph, history, monitoring, requests, sources, streams
 
 CASES = {
     "conform_history": (history.conform_history, history.CONFORM_HISTORY_SQL),
@@ -34,6 +34,7 @@ CASES = {
     "trade_identity": (requests.trade_identity, requests.TRADE_IDENTITY_SQL),
     "invoice_reuse_stream": (streams.invoice_reuse_stream, streams.INVOICE_REUSE_STREAM_SQL),
     "concurrent_financing_stream": (streams.concurrent_financing_stream, streams.CONCURRENT_FINANCING_SQL),
+    "intake_drift": (monitoring.intake_drift, monitoring.INTAKE_DRIFT_SQL),
     "entity_edges": (graph.entity_edges, graph.ENTITY_EDGES_SQL),
     "degree_centrality": (graph.degree_centrality, graph.DEGREE_CENTRALITY_SQL),
     "weighted_clustering": (graph.weighted_clustering, graph.WEIGHTED_CLUSTERING_SQL),

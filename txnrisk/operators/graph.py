@@ -135,22 +135,23 @@ def weighted_clustering(edges: DataFrame) -> DataFrame:
     """Geometric-mean weighted clustering coefficient of every node.
 
     c(v) = 2 x sum over triangles at v of cbrt(w1 w2 w3 / max_w^3) / (d (d - 1)).
-    Every triangle has one buyer, one supplier and one lender.
+
+    Edges point from the node with fewer neighbours to the other one, so no node has more than about
+    sqrt(2 x edges) outgoing ones.  Each triangle is found once, from its least connected node: a buyer that
+    trades with everyone ends edges but starts few, and never becomes one long task.
     """
     max_w = edges.agg(F.max("weight").alias("m")).first()["m"] or 1.0
-    w_hat = F.col("weight") / F.lit(float(max_w))
-    # Node names sort buyer:: < lender:: < supplier::, so node_a/node_b give the roles.
-    bs = edges.where(F.col("node_a").startswith("buyer::") & F.col("node_b").startswith("supplier::")) \
-        .select(F.col("node_a").alias("b"), F.col("node_b").alias("s"), w_hat.alias("w_bs"))
-    bl = edges.where(F.col("node_a").startswith("buyer::") & F.col("node_b").startswith("lender::")) \
-        .select(F.col("node_a").alias("b"), F.col("node_b").alias("l"), w_hat.alias("w_bl"))
-    ls = edges.where(F.col("node_a").startswith("lender::") & F.col("node_b").startswith("supplier::")) \
-        .select(F.col("node_a").alias("l"), F.col("node_b").alias("s"), w_hat.alias("w_ls"))
-    tri = (bs.join(bl, "b").join(ls, ["s", "l"])
-           .select("b", "s", "l", F.cbrt(F.col("w_bs") * F.col("w_bl") * F.col("w_ls")).alias("t")))
-    per_node = (tri.select(F.explode(F.array("b", "s", "l")).alias("node"), "t")
-                .groupBy("node").agg(F.sum("t").alias("t")))
     deg = directed_edges(edges).groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("d"))
+    a, b = (deg.select(F.col("node").alias(end), F.struct("d", "node").alias(side))
+            for end, side in (("node_a", "a"), ("node_b", "b")))
+    out = edges.join(a, "node_a").join(b, "node_b").select(
+        F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high"), (F.col("weight") / F.lit(float(max_w))).alias("w"))
+    mid = out.select("low", F.col("high").alias("mid"), F.col("w").alias("w_mid"))
+    closing = out.select(F.col("low").alias("mid"), "high", F.col("w").alias("w_closing"))
+    tri = out.join(mid, "low").where(F.col("mid") < F.col("high")).join(closing, ["mid", "high"]).select(
+        F.array("low.node", "mid.node", "high.node").alias("nodes"), F.cbrt(F.col("w") * F.col("w_mid") * F.col("w_closing")).alias("t"))
+    per_node = (tri.select(F.explode("nodes").alias("node"), "t")
+                .groupBy("node").agg(F.sum("t").alias("t")))
     out = deg.join(per_node, "node", "left")
     c = F.when((F.col("d") < 2) | F.col("t").isNull() | (F.col("t") == 0), F.lit(0.0)) \
         .otherwise(F.lit(2.0) * F.col("t") / (F.col("d") * (F.col("d") - 1)))

@@ -14,6 +14,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from txnrisk.session import scratch_path
+
 _PID = "_rank_pid"
 _LOCAL = "_rank_local"
 
@@ -43,6 +45,25 @@ def global_row_number(df: DataFrame, order_cols: list, name: str = "rank",
             .drop(_PID, _LOCAL, "_offset"))
 
 
+def running_totals(df: DataFrame, order_cols: list[str], totals: dict[str, str]) -> DataFrame:
+    """Add the sums of columns up to and including each row, in ``order_cols`` order, which has no ties.
+
+    ``totals`` maps a new column to the one that it sums.  No task holds more than a range of the order, and the
+    ranges are written once, so that a lost executor cannot shift them.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, "running_totals")
+    df.repartitionByRange(*order_cols).withColumn(_PID, F.spark_partition_id()).write.parquet(path)
+    ranges = spark.read.schema(df.withColumn(_PID, F.lit(0)).schema).parquet(path)
+    before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    sums = ranges.groupBy(_PID).agg(*[F.sum(c).alias(f"_{name}") for name, c in totals.items()])
+    offsets = sums.select(_PID, *[F.coalesce(F.sum(f"_{name}").over(before), F.lit(0)).alias(f"_{name}") for name in totals])
+    inside = Window.partitionBy(_PID).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
+    return ranges.join(F.broadcast(offsets), _PID).withColumns(
+        {name: F.col(f"_{name}") + F.sum(c).over(inside) for name, c in totals.items()}) \
+        .drop(_PID, *[f"_{name}" for name in totals])
+
+
 def grouped_row_number(df: DataFrame, group_cols: list, order_cols: list,
                        name: str = "rank") -> DataFrame:
     """1-based row number within each group, safe when one group holds most rows.
