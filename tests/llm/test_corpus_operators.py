@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from txnrisk.llm import byte_pairs, contamination, language, near_duplicates, quality, repeated_lines
 from txnrisk.llm import repeated_passages, secrets, sharding, toxicity
 from txnrisk.llm.components import component_labels
+from txnrisk.llm.tables import bounded_sample
 
 SPACE = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, source string, lines int, `row` string, n_words string"
@@ -154,6 +155,17 @@ def test_contamination(spark, docs, texts):
             assert (got[i].n_words, got[i].n_hit, got[i]["items"]) == (len(w), len(hit), sorted(found)), i
 
 
+def test_contamination_in_several_passes(spark):
+    """Rows that share an id stay apart, also where the benchmark needs more than one pass."""
+    items = spark.createDataFrame([(f"b{k}", _prose(30)) for k in range(4)], "item_id string, text string").persist()
+    passages = [r.text for r in items.orderBy("item_id").collect()]
+    docs = spark.createDataFrame([(1, passages[0]), (1, passages[3] + " more"), (1, passages[3] + " more"), (2, "clean"), (None, None)],
+                                 "doc_id long, text string")
+    one, several = (sorted((r.doc_id or 0, r.n_words, r.n_hit, tuple(r["items"])) for r in contamination.find_contamination(
+        docs, items, query_bytes=size).collect()) for size in (1 << 20, 100))
+    assert one == several and len(several) == 5
+
+
 def test_close_matches_are_no_hits(spark):
     phrase = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu nu"
     docs = spark.createDataFrame([(1, phrase.replace("kappa", "other kappa"))], "doc_id long, text string")
@@ -254,6 +266,21 @@ def test_rare_languages_are_learned(spark):
     assert [got[i].lang_pred for i in (1, 2)] == ["aa", "zz"]
 
 
+def test_languages_with_short_texts_only():
+    """Two made-up languages, one of them known from texts of a few letters."""
+    texts = ["zu xa", "xa zu", "zu zu xa"] * 20 + ["the words of a much longer text in another language"] * 20
+    model = language.fit(texts, ["short"] * 60 + ["long"] * 20)
+    which, _ = model.predict(pa.array(["xa xa zu", "another text of longer words in the language"]))
+    assert [model.languages[k] for k in which] == ["short", "long"]
+
+
+def test_samples_of_huge_tables_are_not_empty(spark, monkeypatch):
+    ids = spark.range(200_000)
+    monkeypatch.setattr(type(ids), "count", lambda self: 4_000_000_000)  # as if there were so many rows
+    got = bounded_sample(ids, "id", 2_000_000).collect()
+    assert 50 < len(got) < 160
+
+
 def test_toxicity(spark):
     rows = [(i, _prose(80) + (" vile grubby " if i % 2 else " ") + _prose(20), i % 2) for i in range(200)]
     docs = spark.createDataFrame([r[:2] for r in rows] + [(900, None), (901, "")], "doc_id long, text string")

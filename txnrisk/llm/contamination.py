@@ -12,6 +12,7 @@ close matches therefore do not depend on the texts that share a task.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -200,7 +201,8 @@ def _search(docs: DataFrame, queries: Queries) -> DataFrame:
         return pa.StructArray.from_arrays([pa.array(counts, pa.int64()), pa.array(spans, pa.list_(span))],
                                           ["n_words", "spans"])
 
-    return docs.select("doc_id", matches("text").alias("m")).select("doc_id", "m.*")
+    others = [c for c in docs.columns if c != "text"]
+    return docs.select(*others, matches("text").alias("m")).select(*others, "m.*")
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, query_bytes: int = QUERY_BYTES) -> DataFrame:
@@ -209,16 +211,22 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, query_bytes: int =
     ``spans`` lists exact and close matches by word position, ``items`` the ids of exactly matched items
     and ``n_hit`` the words inside exact matches.  A document is contaminated if those are a twentieth of
     its words or more.  Null or wordless texts and items match nothing.  A benchmark larger than
-    ``query_bytes`` is searched in blocks, each in its own pass; repeated ids then give one row.
+    ``query_bytes`` is searched in blocks, each in its own pass.  Every row gives one row, repeated ids included.
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text")
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")), F.coalesce("text", F.lit("")))
-    found = None
-    for queries in _query_blocks(items, query_bytes):
-        part = _search(docs, rank_terms(docs, queries))
-        found = part if found is None else saved(spark, found.union(part).groupBy("doc_id").agg(
-            F.max("n_words").alias("n_words"), F.flatten(F.collect_list("spans")).alias("spans")), "benchmark-spans")
+    passes = _query_blocks(items, query_bytes)
+    queries, more = next(passes), next(passes, None)
+    if more is None:
+        found = _search(docs, rank_terms(docs, queries))
+    else:
+        docs, found = saved(spark, docs.withColumn("row", F.monotonically_increasing_id()), "numbered-texts"), None
+        for queries in chain([queries, more], passes):
+            part = _search(docs, rank_terms(docs, queries))
+            found = part if found is None else saved(spark, found.unionByName(part).groupBy("row", "doc_id").agg(
+                F.max("n_words").alias("n_words"), F.flatten(F.collect_list("spans")).alias("spans")), "benchmark-spans")
+        found = found.drop("row")
     exact = F.array_sort(F.transform(F.filter("spans", lambda s: s["exact"]),
                                      lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))))
     hit = F.aggregate(exact, F.struct(F.lit(0).cast("long").alias("end"), F.lit(0).cast("long").alias("n")),

@@ -80,12 +80,16 @@ class ByteConvolution:
 
 
 def fit(texts: list[str], languages: list[str], seed: int = 1) -> ByteConvolution:
-    """Fit the network with Adam on random batches of windows, each language drawn equally often."""
+    """Fit the network with Adam on random batches of windows, each language drawn equally often.
+
+    Very short windows say little, so they only count for a language that has no others.
+    """
     rng = np.random.default_rng(seed)
     names = sorted(set(languages))
     windows, text, size = text_windows(pa.array(texts, pa.string()))
     label = np.searchsorted(names, np.array(languages, dtype=object)[text]) if len(text) else np.zeros(0, int)
-    usable = [np.flatnonzero((label == k) & (size >= WINDOW_BYTES // 8)) for k in range(len(names))]
+    long_enough = size >= WINDOW_BYTES // 8
+    usable = [np.flatnonzero((label == k) & (long_enough | ~long_enough[label == k].any())) for k in range(len(names))]
     width = len(WIDTHS) * FILTERS
     model = ByteConvolution(names, [rng.normal(0, 0.1, (FILTERS, w, 256)).astype(np.float32) for w in WIDTHS],
                             rng.normal(0, 0.1, (width + 1, len(names))).astype(np.float32))

@@ -26,8 +26,8 @@ def join_texts(docs: DataFrame, other: DataFrame, on: str | list[str], how: str)
 
 def bounded_sample(frame: DataFrame, key: str, rows: int) -> DataFrame:
     """About ``rows`` rows, the same for any layout of the table: those whose key hashes lowest."""
-    share = min(1.0, rows / max(1, frame.count()))
-    return frame.where(F.pmod(F.xxhash64(F.lit(3), key), F.lit(1_000_000)) < int(share * 1_000_000))
+    share, parts = min(1.0, rows / max(1, frame.count())), 10 ** 15
+    return frame.where(F.pmod(F.xxhash64(F.lit(3), key), F.lit(parts)) < int(share * parts))
 
 
 def sample_each(frame: DataFrame, key: str, label: str, rows: int, least: int) -> DataFrame:
