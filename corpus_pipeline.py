@@ -20,14 +20,24 @@ from txnrisk.llm.tables import join_texts, read_table, saved
 SIMILAR_PERCENT = 80
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and one column with all others, whose names then clash with none that a stage adds."""
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", (F.struct(*others) if others else F.lit(None)).alias("others"))
+
+
+def _unpacked(rows: DataFrame, columns: list[str]) -> DataFrame:
+    return rows.select(*[F.col(c) if c in ("doc_id", "text") else F.col("others").getField(c).alias(c) for c in columns])
+
+
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass every quality rule."""
-    return judge_quality(docs).where("quality.kept").select(*docs.columns)
+    return _unpacked(judge_quality(_packed(docs)).where("quality.kept"), docs.columns)
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, without the lines that another document keeps."""
-    kept = remove_repeated_lines(docs)
+    kept = _unpacked(remove_repeated_lines(_packed(docs)), docs.columns)
     return kept.select(*[F.length("text").cast(docs.schema[c].dataType).alias(c) if c == "n_chars" else F.col(c)
                          for c in docs.columns])
 
@@ -57,17 +67,17 @@ def _keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near-duplicates."""
-    rows = _one_row_per_text(spark, docs)
-    return _keep_rows(rows, near_duplicates(rows, percent=SIMILAR_PERCENT, id_column="row_id").where("kept")) \
-        .select(*docs.columns)
+    rows = _one_row_per_text(spark, _packed(docs))
+    kept = near_duplicates(rows, percent=SIMILAR_PERCENT, id_column="row_id").where("kept")
+    return _unpacked(_keep_rows(rows, kept), docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that are not contaminated with benchmark passages."""
-    rows = docs.withColumn("row_id", F.xxhash64("doc_id", "text"))
+    rows = _packed(docs).withColumn("row_id", F.xxhash64("doc_id", "text"))
     found = find_contamination(rows.select(F.col("row_id").alias("doc_id"), "text"),
                                read_table(spark, data_dir, "benchmark"))
-    return _keep_rows(rows, found.where("not contaminated"))
+    return _unpacked(_keep_rows(rows, found.where("not contaminated")), docs.columns)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
