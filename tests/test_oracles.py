@@ -39,6 +39,8 @@ CASES = {
     "degree_centrality": (graph.degree_centrality, graph.DEGREE_CENTRALITY_SQL),
     "weighted_clustering": (graph.weighted_clustering, graph.WEIGHTED_CLUSTERING_SQL),
     "collusion_rings": (graph.collusion_rings, graph.COLLUSION_RINGS_SQL),
+    "network_expansion": (graph.network_expansion, graph.NETWORK_EXPANSION_SQL),
+    "tag_model_versions": (audit.tag_model_versions, audit.TAG_MODEL_VERSIONS_SQL),
     "pair_density": (graph.pair_density, graph.PAIR_DENSITY_SQL),
     "attach_identity": (sources.attach_identity, sources.ATTACH_IDENTITY_SQL),
     "attach_classes": (sources.attach_classes, sources.ATTACH_CLASSES_SQL),

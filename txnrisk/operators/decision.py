@@ -20,9 +20,10 @@ ANOMALY_NOTE = "behaviour: statistically rare"
 MAX_REASONS = 6
 
 
-def fused_score(classifier: Column, anomaly: Column, duplicate: Column, graph: Column) -> Column:
-    """clip(0.58 classifier + 0.17 anomaly + 0.15 duplicate + 0.10 graph, 0, 1), unrounded."""
-    w = FUSION_WEIGHTS
+def fused_score(classifier: Column, anomaly: Column, duplicate: Column, graph: Column,
+                weights: dict[str, float | Column] | None = None) -> Column:
+    """clip(0.58 classifier + 0.17 anomaly + 0.15 duplicate + 0.10 graph, 0, 1), unrounded, or with other weights."""
+    w = weights or FUSION_WEIGHTS
     raw = (F.lit(w["classifier"]) * classifier + F.lit(w["anomaly"]) * anomaly
            + F.lit(w["duplicate"]) * duplicate + F.lit(w["graph"]) * graph)
     return clip(raw, 0.0, 1.0)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txnrisk.sources import audit as A
 from txnrisk.plans.inputs import read_table
+from txnrisk.session import scratch_path
 
 
 def recent_training_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +33,20 @@ def score_drift_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.score_drift_by_source(read_table(spark, data_dir, "prediction_log"))
 
 
+def tag_model_versions(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """Job: write the prediction log with the training run behind each row, and return the tags."""
+    path = output_path or scratch_path(spark, "tagged_predictions")
+    A.tag_model_versions(read_table(spark, data_dir, "prediction_log"), read_table(spark, data_dir, "training_runs")) \
+        .write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).select("id", "created_at", "run_id", "source_name", "model_path", "model_age_hours")
+
+
+TAG_MODEL_VERSIONS_SQL = """
+WITH r AS (SELECT created_at, max(id) AS id FROM training_runs GROUP BY created_at)
+SELECT p.id, p.created_at, t.id AS run_id, t.source_name, t.model_path,
+  (epoch_us(p.created_at) - epoch_us(t.created_at)) / 3600000000 AS model_age_hours
+FROM prediction_log p ASOF LEFT JOIN r ON p.created_at >= r.created_at LEFT JOIN training_runs t ON t.id = r.id"""
+
 SCORE_DRIFT_BY_SOURCE_SQL = """
 WITH p AS (SELECT CAST(created_at AT TIME ZONE 'UTC' AS DATE) AS day, risk_band,
   CASE WHEN json_valid(request_json) THEN request_json END AS payload FROM prediction_log)

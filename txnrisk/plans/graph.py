@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from txnrisk.operators import graph as G
 from txnrisk.operators import rings as R
+from txnrisk.operators.expansion import network_expansion as expansion
 from txnrisk.operators.normalize import normalize_transactions
 from txnrisk.plans.history import CONFORM_HISTORY_SQL, with_history
-from txnrisk.plans.inputs import load_history, load_requests, table_path
+from txnrisk.plans.inputs import load_history, load_requests, read_table, table_path
 from txnrisk.schema import CANONICAL_SCHEMA
 from txnrisk.sources.tables import read_parquet
 
@@ -93,6 +94,25 @@ def collusion_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.collusion_rings(normalize_transactions(named))
 
 
+def network_expansion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New partners of both sides around the opening of every buyer-supplier relation."""
+    return expansion(read_table(spark, data_dir, "financing_requests"))
+
+
+_RECENT = "o.opened_at > r.opened_at - INTERVAL 14 DAY AND o.opened_at <= r.opened_at"
+_EARLIER = "o.opened_at <= r.opened_at - INTERVAL 14 DAY"
+NETWORK_EXPANSION_SQL = f"""
+WITH r AS (SELECT buyer_id, supplier_id, min(invoice_date) AS opened_at FROM financing_requests
+  WHERE buyer_id IS NOT NULL AND supplier_id IS NOT NULL AND invoice_date IS NOT NULL GROUP BY 1, 2)
+, s AS (SELECT r.buyer_id, r.supplier_id, count(*) FILTER (WHERE {_RECENT}) AS new, count(*) FILTER (WHERE {_EARLIER}) AS prior
+  FROM r JOIN r o USING (supplier_id) GROUP BY 1, 2)
+, b AS (SELECT r.buyer_id, r.supplier_id, count(*) FILTER (WHERE {_RECENT}) AS new, count(*) FILTER (WHERE {_EARLIER}) AS prior
+  FROM r JOIN r o USING (buyer_id) GROUP BY 1, 2)
+SELECT buyer_id, supplier_id, opened_at, s.new AS supplier_new_buyers, s.prior AS supplier_prior_buyers,
+  b.new AS buyer_new_suppliers, b.prior AS buyer_prior_suppliers
+FROM r JOIN s USING (buyer_id, supplier_id) JOIN b USING (buyer_id, supplier_id)"""
+
+
 _NAMED_HISTORY_SQL = CONFORM_HISTORY_SQL.replace(
     "FROM financing_requests", "FROM financing_requests WHERE buyer_id IS NOT NULL AND supplier_id IS NOT NULL")
 COLLUSION_RINGS_SQL = f"""

@@ -111,6 +111,8 @@ NUMERIC = S.MODEL_NUMERIC_FEATURES
 
 
 MODEL_INPUTS = [*C.ENCODED, *NUMERIC]
+#: The unrounded classifier, anomaly, duplicate and graph score, in the order in which they are fused.
+COMPONENTS = ["classifier_raw", "anomaly_raw_score", "duplicate_score_raw", "graph_rule_score"]
 
 
 class Classifier:
@@ -214,18 +216,22 @@ class RiskModel:
         return cls(path, state, Classifier.load(spark, f"{path}/classifier", meta["classifier"]), nodes, meta["psi"], meta["lo"],
                    meta["hi"], meta)
 
-    def score(self, requests: DataFrame, with_matches: bool = True) -> DataFrame:
-        """One prediction per request (``requests`` has one row per ``request_id``)."""
-        feats = self.state.features(requests)
-        scored = self.classifier.probability(feats)
+    def components(self, requests: DataFrame, neighbours: DataFrame) -> DataFrame:
+        """Add the features and the four component scores, unrounded, named as in ``COMPONENTS``.
+
+        ``neighbours`` holds the most similar past trades of the requests.
+        """
+        scored = self.classifier.probability(self.state.features(requests))
         scored = AN.raw_anomaly_scores(scored, self.forest_nodes, self.psi, NUMERIC)
         scored = scored.withColumn("anomaly_raw_score", AN.calibrated(F.col("anomaly_raw"), self.lo, self.hi))
-        neighbours = D.nearest_trades(requests, self.state.history)
         scored = FE.with_cross_lender_reuse(scored, self.state.invoices, self.state.invoice_lenders)
-        scored = D.with_duplicate_score(scored, neighbours)
-        scored = scored.withColumn("_fused", X.fused_score(
-            F.col("classifier_raw"), F.col("anomaly_raw_score"), F.col("duplicate_score_raw"),
-            F.col("graph_rule_score")))
+        return D.with_duplicate_score(scored, neighbours)
+
+    def score(self, requests: DataFrame, with_matches: bool = True) -> DataFrame:
+        """One prediction per request (``requests`` has one row per ``request_id``)."""
+        neighbours = D.nearest_trades(requests, self.state.history)
+        scored = self.components(requests, neighbours).withColumn(
+            "_fused", X.fused_score(*[F.col(c) for c in COMPONENTS]))
         fused = F.col("_fused")
         signals = X.rule_signals(F.col("loan_to_invoice_ratio"), F.col("pair_transaction_count"),
                                  F.col("duplicate_invoice_hint"), F.col("graph_rule_score"))

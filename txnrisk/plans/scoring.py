@@ -58,10 +58,14 @@ def rule_reason_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("graph_rule_score")))
 
 
+def split_rows(rows: DataFrame, seed: int = 42) -> DataFrame:
+    """Write keyed, labelled rows with the ``split`` that each belongs to: 80 % ``train`` and 20 % ``test``."""
+    folder = scratch_path(rows.sparkSession, "split")
+    return _write(stratified_split(_write(rows, f"{folder}/keyed"), "is_fraud", seed=seed), f"{folder}/split")
+
+
 def _split_history(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    folder = scratch_path(spark, "split")
-    keyed = _write(load_history(spark, data_dir, with_row_key=True), f"{folder}/keyed")
-    return _write(stratified_split(keyed, "is_fraud", seed=seed), f"{folder}/split")
+    return split_rows(load_history(spark, data_dir, with_row_key=True), seed)
 
 
 def _fit_classifier_on_split(spark: SparkSession, data_dir: str, kind: str, **kwargs) -> DataFrame:
@@ -198,6 +202,29 @@ def score_requests(spark: SparkSession, data_dir: str, log_path: str | None = No
                                batch_key or uuid.uuid4().hex)
 
 
+def labelled_requests(rows: DataFrame) -> DataFrame:
+    """Labelled history rows as requests to score, each under its row key."""
+    return rows.withColumn("request_id", F.col("row_key"))
+
+
+def fit_on_split(split: DataFrame) -> tuple[RiskModel, DataFrame]:
+    """A model fitted on the ``train`` rows, and the ``test`` rows as requests for it."""
+    part = {name: split.where(F.col("split") == name).drop("split") for name in ("train", "test")}
+    return fit_model(part["train"].select(*S.CANONICAL_COLUMNS, "row_key"), split.sparkSession, "validation_model"), \
+        labelled_requests(part["test"])
+
+
+def refit_and_log(split: DataFrame, metrics: dict, log_path: str | None, source_name: str) -> tuple[RiskModel, int]:
+    """Fit and save the final model on all rows, log the run, and return the model with its number of fraud rows."""
+    spark = split.sparkSession
+    final = fit_model(split.select(*S.CANONICAL_COLUMNS, "row_key"), spark, "risk_model")
+    final.record_metrics(metrics)
+    fraud_rows = split.where("is_fraud = 1").count()
+    A.log_training_run(spark, log_path or scratch_path(spark, "training_runs"), source_name, final.path,
+                       final.meta["rows"], fraud_rows, metrics)
+    return final, fraud_rows
+
+
 def train_and_validate(spark: SparkSession, data_dir: str, seed: int = 42, log_path: str | None = None,
                        source_name: str = "hybrid") -> DataFrame:
     """Split 80/20, fit, score the holdout, measure, refit on everything, save and log the run.
@@ -205,19 +232,9 @@ def train_and_validate(spark: SparkSession, data_dir: str, seed: int = 42, log_p
     Runs that name the same ``log_path`` append to one log, each under its ``source_name``.
     """
     split = _split_history(spark, data_dir, seed)
-    train = split.where(F.col("split") == "train").drop("split")
-    test = split.where(F.col("split") == "test").drop("split")
-    model = fit_model(train, spark, "validation_model")
-    holdout = test.withColumn("request_id", F.col("row_key"))
-    scored = model.score(holdout, with_matches=False).select("request_id", "final_score") \
-        .join(holdout.select("request_id", "is_fraud"), "request_id")
-    metrics = M.validation_metrics(scored, "final_score", "is_fraud")
-    full = split.drop("split")
-    final = fit_model(full, spark, "risk_model")
-    final.record_metrics(metrics)
-    counts = full.agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("is_fraud") == 1).alias("fraud")).first()
-    A.log_training_run(spark, log_path or scratch_path(spark, "training_runs"), source_name, final.path, counts["rows"],
-                       counts["fraud"], metrics)
+    model, test = fit_on_split(split)
+    metrics = M.validation_metrics(model.score(test, with_matches=False), "final_score", "is_fraud")
+    final, fraud_rows = refit_and_log(split, metrics, log_path, source_name)
     cols = ["roc_auc", "average_precision", "precision_at_top_10pct", "recall_at_top_10pct", "fraud_rate"]
-    return spark.createDataFrame([(int(counts["rows"]), int(counts["fraud"]), *[float(metrics[c]) for c in cols])],
+    return spark.createDataFrame([(int(final.meta["rows"]), fraud_rows, *[float(metrics[c]) for c in cols])],
                                  "rows bigint, fraud_rows bigint, " + ", ".join(f"{c} double" for c in cols))

@@ -163,21 +163,42 @@ def blend_sources(sources: dict, quotas: dict, ratios: dict, seed: int = DEFAULT
         .drop(ROW_KEY, "position")
 
 
-def blend_training_sources(spark: SparkSession, data_dir: str, total_rows: int | None = None,
-                           seed: int = DEFAULT_SEED) -> DataFrame:
-    """Job: prepare crypto, card and mobile-money layouts, blend them with the labelled history
-    by weighted quotas and fraud ratios, tag sources, shuffle and write."""
-    work = scratch_path(spark, "blend")
+def prepare_open_sources(spark: SparkSession, data_dir: str, work: str) -> dict[str, DataFrame]:
+    """The crypto, card and mobile-money layouts as canonical tables with row keys, written below ``work``."""
     for key, tables, name in [("ellipticplusplus", ["chain_tx_features", "chain_tx_classes"], "crypto"),
                               ("creditcardfraud", ["card_payments"], "card"),
                               ("paysim", ["wallet_transfers"], "mobile_money")]:
         prepare_dataset(spark, key, [table_path(data_dir, t) for t in tables], f"{work}/{name}",
                         f"{work}/dataset_imports")
-    sources = {"hybrid": _keyed_history(spark, data_dir)}
-    for name in ("crypto", "card", "mobile_money"):
-        sources[name] = _keyed(read_parquet(spark, f"{work}/{name}", with_row_key=True))
+    return {name: _keyed(read_parquet(spark, f"{work}/{name}", with_row_key=True))
+            for name in ("crypto", "card", "mobile_money")}
+
+
+def blend_training_sources(spark: SparkSession, data_dir: str, total_rows: int | None = None,
+                           seed: int = DEFAULT_SEED) -> DataFrame:
+    """Job: prepare crypto, card and mobile-money layouts, blend them with the labelled history
+    by weighted quotas and fraud ratios, tag sources, shuffle and write."""
+    work = scratch_path(spark, "blend")
+    sources = {"hybrid": _keyed_history(spark, data_dir), **prepare_open_sources(spark, data_dir, work)}
     total = total_rows if total_rows is not None else sources["hybrid"].count()
     quotas = allocate_rows(total, BLEND_PLAN)
     ratios = {n: r for n, _, r in BLEND_PLAN}
     blended = blend_sources(sources, quotas, ratios, seed)
     return _write(blended, f"{work}/blended")
+
+
+def blend_open_sources(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Blend the open data sets alone, without any financing history, into as many rows as they hold together.
+
+    Supply orders carry no labels; they take the hybrid set's place with the three fraud patterns injected.
+    """
+    work = scratch_path(spark, "open_blend")
+    prepare_dataset(spark, "dataco", [table_path(data_dir, "supply_orders")], f"{work}/orders", f"{work}/dataset_imports")
+    orders = _keyed(read_parquet(spark, f"{work}/orders", with_row_key=True))
+    total = sum(read_table(spark, data_dir, t).count()
+                for t in ("supply_orders", "chain_tx_features", "card_payments", "wallet_transfers"))
+    hybrid = _write(AG.build_hybrid(orders, max(orders.count() // 2, 1), seed=seed).drop("position"), f"{work}/hybrid")
+    sources = {"hybrid": hybrid, **prepare_open_sources(spark, data_dir, work)}
+    blended = blend_sources(sources, allocate_rows(total, BLEND_PLAN), {n: r for n, _, r in BLEND_PLAN}, seed)
+    blended.write.parquet(f"{work}/blended")
+    return _keyed(read_parquet(spark, f"{work}/blended", with_row_key=True))

@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from txnrisk.operators.ranking import running_totals
+from txnrisk.schema import REQUEST_COLUMNS
+
 TRAINING_RUNS = T.StructType([
     T.StructField("id", T.LongType()), T.StructField("created_at", T.TimestampType()),
     T.StructField("source_name", T.StringType()), T.StructField("model_path", T.StringType()),
@@ -175,3 +178,34 @@ def score_drift_by_source(predictions: DataFrame) -> DataFrame:
           for band in ("critical", "high")])
     alerts = F.col("critical_share") + F.col("high_share")
     return shares.withColumn("alert_share_change", alerts - F.lag(alerts).over(Window.partitionBy(*source).orderBy("day")))
+
+
+def tag_model_versions(predictions: DataFrame, runs: DataFrame) -> DataFrame:
+    """Add to each prediction the training run whose model was in force when it was made, and the model's age.
+
+    Runs are numbered in time; the number of runs up to a moment is the number of the run in force then.  So
+    predictions and runs meet by number, whatever the length of either log.  Predictions made before the first
+    run get nulls.
+    """
+    numbered = running_totals(runs.withColumn("one", F.lit(1)), ["created_at", "id"], {"number": "one"}).select(
+        "number", F.col("created_at").alias("trained_at"), F.col("id").alias("run_id"), "source_name", "model_path")
+    moments = predictions.select("created_at", F.lit(0).alias("n")).union(runs.select("created_at", F.lit(1))) \
+        .groupBy("created_at").agg(F.sum("n").alias("n"))
+    in_force = running_totals(moments, ["created_at"], {"number": "n"}).join(numbered, "number")
+    age = (F.unix_micros("created_at") - F.unix_micros("trained_at")) / F.lit(3_600_000_000)
+    return predictions.join(in_force.select(
+        "created_at", "run_id", "source_name", "model_path", age.alias("model_age_hours")), "created_at", "left")
+
+
+def logged_requests(predictions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The requests behind logged predictions, as raw text fields, and the log rows whose payload is no JSON object.
+
+    Each log row is a request of its own, with the log's ``id`` as ``request_id``.
+    """
+    parsed = predictions.withColumn("is_object", F.coalesce(
+        F.schema_of_variant(F.try_parse_json("request_json")).startswith("OBJECT"), F.lit(False)))
+    fields = F.from_json("request_json", ", ".join(f"{c} string" for c in REQUEST_COLUMNS))
+    requests = parsed.where("is_object").select(
+        F.col("id").cast("string").alias("request_id"), F.col("created_at").alias("received_at"), fields.alias("r")) \
+        .select("request_id", "received_at", "r.*")
+    return requests, parsed.where("not is_object").drop("is_object")
