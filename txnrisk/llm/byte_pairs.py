@@ -74,9 +74,10 @@ def _boundaries(chunk_size: int, overlap: int):
 
 def _pieces(long_texts: DataFrame, chunk_size: int, overlap: int) -> DataFrame:
     """``row, piece, text``: each long text, cut only where neighbouring chunks agree on a boundary."""
-    chunks = long_texts.select("row", F.posexplode(F.transform(
-        F.sequence(F.lit(0), F.length("text") - 1, F.lit(chunk_size)),
-        lambda at: F.substring("text", at + 1, F.lit(chunk_size + overlap)))).alias("chunk", "part"))
+    # One pass cuts the text; cutting each chunk by its position would count from the start of the text every time.
+    parts = long_texts.select("row", F.regexp_extract_all("text", F.lit(f"(?s).{{1,{chunk_size}}}+"), F.lit(0)).alias("parts"))
+    chunks = parts.select("row", F.posexplode(F.transform("parts", lambda part, i: F.concat(
+        part, F.coalesce(F.substring(F.get("parts", i + 1), 1, overlap), F.lit(""))))).alias("chunk", "part"))
     in_order = Window.partitionBy("row").orderBy("chunk")
     cut = chunks.withColumn("b", _boundaries(chunk_size, overlap)("part")) \
         .withColumn("agreed", F.array_min(F.array_intersect("b.tail", F.lead("b.head").over(in_order)))) \
@@ -91,7 +92,7 @@ def _pieces(long_texts: DataFrame, chunk_size: int, overlap: int) -> DataFrame:
 
 def encode(docs: DataFrame, rank_file: str | None = None, text_column: str = "text",
            id_column: str = "doc_id", chunk_size: int = CHUNK, overlap: int = OVERLAP) -> DataFrame:
-    """Token ids of each whole text: ``doc_id, n_tokens, ids``.
+    """Token ids of each whole text: ``doc_id, n_tokens, ids``.  ``overlap`` is at most ``chunk_size``.
 
     ``ids`` holds little-endian unsigned 32-bit numbers.  A null text counts as empty and has no ids.
     Every row of the input gives one row, repeated ids included; other columns are ignored.
