@@ -43,6 +43,15 @@ def test_matches_comparison_of_all_rows(spark, kind, monkeypatch):
     assert sorted(map(tuple, got.collect())) == _brute_force(rows)
 
 
+def test_anchors_and_trees_are_shuffled_not_broadcast(spark):
+    trees = spark.range(4).select(F.col("id").alias("block"), F.array(F.lit(1.0)).alias("vector"))
+    anchors = spark.range(6).select(F.col("id").alias("row"), F.lit(1).alias("label"), F.array(F.lit(1.0)).alias("vector"),
+                                    F.array(F.lit(0)).alias("scores"), (F.col("id") % 2).alias("anchor_block"))
+    pairs = hard_negatives._pairs(trees, anchors, 4)
+    assert len(pairs.collect()) == 8
+    assert "BroadcastExchange" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_no_rows(spark):
     vectors = spark.createDataFrame([], "vec_id long, label int, vector array<double>")
     assert hard_negatives.mine_hard_negatives(vectors, F.col("vec_id") % 5 == 0).count() == 0

@@ -218,13 +218,20 @@ def _searcher(same_label: bool, k: int, window: tuple[int, int]):
     return search
 
 
+def _pairs(trees: DataFrame, anchors: DataFrame, blocks: int) -> DataFrame:
+    """Each group of anchors beside each tree.
+
+    The copies of a group grow with the number of trees, so both sides are shuffled and neither is ever broadcast.
+    """
+    groups = anchors.groupBy("anchor_block").agg(F.collect_list(F.struct("row", "label", "vector", "scores")).alias("anchors"))
+    return groups.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))) \
+        .join(trees.hint("merge"), "block").drop("anchor_block", "block").repartition(blocks)
+
+
 def _best(trees: DataFrame, anchors: DataFrame, blocks: int, same_label: bool, k: int,
           window: tuple[int, int]) -> DataFrame:
     """``anchor, for_score, found_id, score, rank``: the best ``k`` candidates for each of an anchor's ``scores``."""
-    groups = anchors.groupBy("anchor_block").agg(F.collect_list(F.struct("row", "label", "vector", "scores")).alias("anchors"))
-    pairs = groups.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))) \
-        .join(trees, "block").drop("anchor_block", "block").repartition(blocks)
-    found = pairs.mapInArrow(_searcher(same_label, k, window), "anchor long, for_score long, found_id long, score long")
+    found = _pairs(trees, anchors, blocks).mapInArrow(_searcher(same_label, k, window), "anchor long, for_score long, found_id long, score long")
     order = Window.partitionBy("anchor", "for_score").orderBy(F.desc("score"), "found_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
