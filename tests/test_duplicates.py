@@ -1,6 +1,7 @@
 """Exact nearest trades equal a brute-force scan; scores and match lists follow from them."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -88,6 +89,23 @@ def test_ties_of_large_amounts_and_many_equal_trades(spark):
     assert np.allclose(got[got.request_id == "far"].similarity, [c for _, c in want], rtol=0, atol=1e-12)
 
 
+def test_only_the_best_trades_of_a_cell_leave_the_comparison():
+    # Made-up trades; every third one repeats the numbers and texts of another.
+    rng = np.random.default_rng(5)
+    h, h_texts = rng.integers(1, 9, (90, 5)).astype(float), rng.integers(3, size=(90, 7))
+    h[60:], h_texts[60:] = h[:30], h_texts[:30]
+    q, q_texts = rng.integers(1, 9, (20, 5)).astype(float), rng.integers(3, size=(20, 7))
+    q_norm, h_norm = np.sqrt(7 + (q * q).sum(axis=1)), np.sqrt(7 + (h * h).sum(axis=1))
+    requests = pa.table({"q_row": np.arange(20), "radius": np.zeros(20), "kth": pa.nulls(20, pa.float64()), "q_norm": q_norm,
+                         "q_values": list(q), "q_texts": list(q_texts)})
+    trades = pa.table({"h_row": np.arange(90), "h_norm": h_norm, "h_values": list(h), "h_texts": list(h_texts)})
+    got = D._closest_in_cell(3)(requests, trades).to_pandas()
+    assert len(got) == 3 * 20
+    cos = ((q_texts[:, None] == h_texts).sum(axis=2) + q @ h.T) / np.outer(q_norm, h_norm)
+    want = [sorted(range(90), key=lambda j: (-round(cos[i, j], 11), j))[:3] for i in range(20)]
+    assert got.groupby("q_row")["h_row"].apply(list).tolist() == want
+
+
 def test_duplicate_score_and_matches(spark, sf0001):
     from txnrisk.plans import duplicates as DP
     scores = DP.duplicate_score(spark, sf0001).toPandas()
