@@ -49,3 +49,8 @@ def test_any_arrival_order_gives_the_result_of_the_whole_table(spark, tmp_path,
         whole.mkdir()
         _write(arrived, whole / "incoming_requests.parquet")
         assert_same(ST.concurrent_financing_view(spark, str(tmp_path / "out")), CONCURRENT_FINANCING_SQL, str(whole))
+
+
+def test_requests_are_remembered_without_a_python_call_each(spark, tmp_path):
+    stream = ST.first_deliveries(ST.request_stream(spark, str(tmp_path)))
+    assert "InPandas" not in stream._jdf.queryExecution().toString()

@@ -11,13 +11,10 @@ do not compare new requests with each other, which ``run_concurrent_financing_st
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from txnrisk import schema as S
 from txnrisk.operators import features as FE
@@ -62,28 +59,20 @@ def write_batch(rows: DataFrame, path: str, *partitions: str) -> None:
 def first_deliveries(requests: DataFrame) -> DataFrame:
     """Deliveries of a request stream that are the earliest of their request so far.
 
-    State is kept per request: the earliest ``received_at``, the batch that brought it and its invoice.  A batch
-    reads the state of its own requests only.  ``batch`` numbers the batch, by its start in microseconds, and stays
-    the same when it is retried.  If a delivery takes the place of a later one that arrived before it,
-    ``replaced_batch`` and ``replaced_invoice_id`` describe that one.
+    State is kept per request: its earliest delivery, and time, batch and invoice of each different one.  ``batch``
+    numbers the batch, by its start in microseconds, and stays the same when it is retried.  If a delivery takes the
+    place of a later one that arrived before it, ``replaced_batch`` and ``replaced_invoice_id`` describe that one.
     """
-    def earliest(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        first = None
-        for frame in frames:
-            row = frame.loc[[frame["received_at"].idxmin()]]
-            if first is None or row["received_at"].iloc[0] < first["received_at"].iloc[0]:
-                first = row
-        received, batch = first["received_at"].iloc[0].value, int(first["batch"].iloc[0])
-        known, known_batch, known_invoice = state.get if state.exists else (None, None, None)
-        if known is None or received < known:
-            state.update((received, batch, first["invoice_id"].iloc[0]))
-            yield first.assign(replaced_batch=pd.array([known_batch], "Int64"), replaced_invoice_id=[known_invoice])
-
-    numbered = requests.withColumn("batch", F.unix_micros(F.current_timestamp()))
-    out = T.StructType([*numbered.schema, T.StructField("replaced_batch", T.LongType()),
-                        T.StructField("replaced_invoice_id", T.StringType())])
-    return numbered.groupBy("request_id").applyInPandasWithState(
-        earliest, out, "received long, batch long, invoice_id string", "update", GroupStateTimeout.NoTimeout)
+    now = F.unix_micros(F.current_timestamp())
+    numbered = requests.withColumn("batch", now)
+    others = [c for c in numbered.columns if c not in ("request_id", "received_at", "batch")]
+    known = numbered.groupBy("request_id").agg(
+        F.min(F.struct("received_at", "batch", *others)).alias("first"),
+        F.collect_set(F.struct("received_at", "batch", "invoice_id")).alias("seen"))
+    replaced = F.array_min(F.filter("seen", lambda d: d["batch"] < F.col("first.batch")))
+    return known.where(F.col("first.batch") == now).select(
+        *["request_id" if c == "request_id" else F.col(f"first.{c}").alias(c) for c in numbered.columns],
+        replaced["batch"].alias("replaced_batch"), replaced["invoice_id"].alias("replaced_invoice_id"))
 
 
 def run_invoice_reuse_stream(spark: SparkSession, source: str, history: DataFrame, output: str,
@@ -245,7 +234,8 @@ def run_concurrent_financing_stream(spark: SparkSession, source: str, output: st
             write_batch(flag_concurrent_requests(standing, since).union(gone).withColumn("batch", F.lit(number[0])), output)
         batch.unpersist()
 
-    writer = first_deliveries(request_stream(spark, source, files_per_trigger)).writeStream \
+    asked = request_stream(spark, source, files_per_trigger).select("request_id", "received_at", "invoice_id", "lender_id")
+    writer = first_deliveries(asked).writeStream \
         .outputMode("update").foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
