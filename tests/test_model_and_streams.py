@@ -7,10 +7,11 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from txnrisk.operators.features import with_relation_lookups
 from txnrisk.operators.normalize import earliest_delivery, normalize_requests, split_valid_requests
 from txnrisk.plans import requests as R
 from txnrisk.plans.inputs import load_history, load_raw_requests, table_path
-from txnrisk.plans.model import RiskModel
+from txnrisk.plans.model import Classifier, HistoryState, RiskModel
 from txnrisk.streaming import requests as ST
 
 
@@ -190,3 +191,21 @@ def test_far_due_dates_are_scored(spark):
     far = numbers.withColumn("due_date", F.expr("timestamp_ntz '9999-12-31 00:00:00'"))
     scores = AN.raw_anomaly_scores(far, nodes, psi, ["a", "b"]).select("anomaly_raw").toPandas().anomaly_raw
     assert np.isfinite(scores).all() and scores.between(0, 1).all()
+
+
+def test_only_sampled_rows_get_features_for_the_trees(spark, sf0001, tmp_path):
+    state = HistoryState.fit(load_history(spark, sf0001, with_row_key=True), str(tmp_path / "state"))
+    asked = []
+    features = state.features
+    state.features = lambda rows: asked.append(rows.count()) or features(rows)
+    Classifier.fit(state, str(tmp_path / "classifier"), most_rows=200, trees=2)
+    assert len(asked) == 1 and 100 < asked[0] < 300
+
+
+def test_relations_are_joined_once_and_missing_names_keep_their_row(spark):
+    rows = spark.createDataFrame([(1, "b", "s"), (2, "b", "s"), (3, None, "s"), (4, "b", None)], "id int, buyer_id string, supplier_id string") \
+        .withColumn("buyer_supplier_pair", F.concat_ws("::", "buyer_id", "supplier_id"))
+    buyers = spark.createDataFrame([("b", 10)], "buyer_id string, of_buyer int")
+    suppliers = spark.createDataFrame([("s", 20)], "supplier_id string, of_supplier int")
+    got = with_relation_lookups(rows, {"buyer_id": buyers, "supplier_id": suppliers}).select("id", "of_buyer", "of_supplier")
+    assert sorted(map(tuple, got.collect())) == [(1, 10, 20), (2, 10, 20), (3, None, 20), (4, 10, None)]
