@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from txnrisk.operators import duplicates as D
 from txnrisk.operators.normalize import normalize_transactions
 from txnrisk.plans.inputs import load_history, load_requests
+from txnrisk.session import scratch_path
 
 
 def brute_force(spark, requests, history, k=3):
@@ -142,3 +143,30 @@ def test_many_trades_with_equal_numbers(spark):
                                           "lender_id string, quantity string, unit_price string")
     req = normalize_transactions(req)
     check_exact(D.nearest_trades(req, hist).toPandas(), brute_force(spark, req, hist))
+
+
+def test_requests_far_from_all_trades_visit_few_cells(spark, monkeypatch):
+    """Trades made up for the test, and requests whose missing amounts set them apart from every trade."""
+    rng = np.random.default_rng(8)
+    rows = [(f"t{i:04d}", f"i{i}", f"B{i % 90}", f"S{i % 70}", "L", str(n), str(p))
+            for i, (n, p) in enumerate(zip(rng.integers(5, 150, 4000), rng.uniform(5, 90, 4000).round(2)))]
+    hist = _canonical(spark, rows)
+    req = hist.limit(30).withColumn("request_id", F.col("transaction_id")).withColumns(
+        {"invoice_amount": F.lit(None).cast("double"), "buyer_id": F.lit("new"), "supplier_id": F.lit("new")})
+    visited, meet = [], D._meet
+
+    def counted(visits, *rest):
+        visited.append(visits.count())
+        return meet(visits, *rest)
+
+    monkeypatch.setattr(D, "_meet", counted)
+    got = D.nearest_trades(req, hist, leaf_rows=16).toPandas()
+    check_exact(got, brute_force(spark, req, hist))
+    assert sum(visited) < 30 * 40  # of more than 250 cells
+
+
+def test_cells_stay_small_where_most_trades_share_the_largest_numbers(spark):
+    points = spark.createDataFrame([([0.5] * 5,)] * 990 + [([0.5 - i / 1000] * 5,) for i in range(1, 31)], "point array<double>")
+    levels = D._search_tree(points, scratch_path(spark, "tree"), 20)
+    cells = D._descend(points, levels).groupBy("cell").agg(F.count("*").alias("n"), F.count_distinct("point").alias("points"))
+    assert cells.where("n > 20 and points > 1").isEmpty()
