@@ -112,3 +112,11 @@ def test_clustering_of_a_hub(spark):
         want[v] = 2 * total / (len(others) * (len(others) - 1)) if len(others) > 1 else 0.0
     got = G.weighted_clustering(spark.createDataFrame(rows, "node_a string, node_b string, weight double"))
     assert {r.node: r.clustering for r in got.collect()} == pytest.approx(want)
+
+
+def test_neighbours_of_one_role_are_paired_only_where_edges_join_them(spark):
+    """A graph made up for the test: a buyer with six suppliers and two lenders."""
+    ends = [(0, i, "supplier", 1.0) for i in range(1, 7)] + [(0, i, "lender", 1.0) for i in (7, 8)]
+    out = spark.createDataFrame(ends, "low long, high long, role string, w double")
+    assert G._paired_neighbours(out, within_roles=False).count() == 6 * 2
+    assert G._paired_neighbours(out, within_roles=True).count() == 8 * 7 // 2
